@@ -1,0 +1,2 @@
+-- Distinct person rows, every column unchanged.
+SELECT DISTINCT * FROM respondents

@@ -7,14 +7,14 @@ from pathlib import Path
 import pytest
 
 import surveytab.plans as plans_pkg
-from surveytab.plans import audits, design_checks, digital, discouraged, employment, job_search, labour, population
+from surveytab.plans import audits, design_checks, digital, discouraged, employment, job_search, labour, population, publish
 from surveytab.sources import fixed_width, report, respondents, shapes, store
 from surveytab.streaming import ingest, parse
 from tests.compare import assert_same_rows, duckdb_over, rows_of_duckdb, rows_of_spark
 
 SQL_DIR = Path(plans_pkg.__file__).parent / "sql"
 MODULES = [
-    audits, design_checks, digital, discouraged, employment, job_search, labour, population,
+    audits, design_checks, digital, discouraged, employment, job_search, labour, population, publish,
     fixed_width, report, respondents, shapes, store, ingest, parse,
 ]
 SQL_FILES = sorted(SQL_DIR.glob("*.sql"))
