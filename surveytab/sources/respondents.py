@@ -43,20 +43,32 @@ def in_period(df: DataFrame, year: int | None, quarter: int | None) -> DataFrame
     return df
 
 
-def _hash_inputs(schema: T.StructType) -> list[Column]:
+def _hash_inputs(schema: T.StructType, with_nulls: bool) -> list[Column]:
     parts: list[Column] = []
     for field in schema.fields:
         c = F.col(f"`{field.name}`")
-        parts += [c, c.isNull()]
+        parts.append(c)
+        if not with_nulls:
+            continue
+        parts.append(c.isNull())
         if isinstance(field.dataType, T.ArrayType):
-            parts.append(F.transform(c, lambda x: x.isNull()))
+            has_null = F.exists(c, lambda x: x.isNull())
+            parts.append(F.when(has_null, F.transform(c, lambda x: x.isNull())))
     return parts
 
 
 def row_fingerprint(df: DataFrame) -> list[Column]:
-    """Two independent 64-bit hashes of every column of ``df``."""
-    parts = _hash_inputs(df.schema)
-    return [F.xxhash64(F.lit(seed), *parts).alias(name) for seed, name in zip(_FP_SEEDS, _FP)]
+    """Two independent 64-bit hashes of every column of ``df``.
+
+    Spark's hash skips nulls, so the first hash also takes where the nulls
+    are: a marker per column and, for an array holding a null, the null
+    position of each element.  Rows count as equal only when both hashes
+    agree, so the second hash needs no markers.
+    """
+    return [
+        F.xxhash64(F.lit(_FP_SEEDS[0]), *_hash_inputs(df.schema, True)).alias(_FP[0]),
+        F.xxhash64(F.lit(_FP_SEEDS[1]), *_hash_inputs(df.schema, False)).alias(_FP[1]),
+    ]
 
 
 def distinct_rows(df: DataFrame, keep: Iterable[str | Column]) -> DataFrame:

@@ -44,3 +44,8 @@ def root() -> str:
 @pytest.fixture(scope="session")
 def small_root() -> str:
     return os.path.join(data_dir(), "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def odd_root() -> str:
+    return os.path.join(data_dir(), "odd")

@@ -32,9 +32,23 @@ def con(root):
     return duckdb_over(root)
 
 
+@pytest.fixture(scope="module")
+def odd_con(odd_root):
+    return duckdb_over(odd_root)
+
+
 @pytest.mark.parametrize("sql_file", SQL_FILES, ids=[p.stem for p in SQL_FILES])
 def test_matches_reference_sql(spark, root, con, sql_file):
     df = _function(sql_file.stem)(spark, root)
     columns, expected = rows_of_duckdb(con, sql_file.read_text())
     assert df.columns == columns
     assert_same_rows(rows_of_spark(df), expected)
+
+
+@pytest.mark.parametrize("sql_file", SQL_FILES, ids=[p.stem for p in SQL_FILES])
+def test_matches_reference_sql_on_odd_rows(spark, odd_root, odd_con, sql_file):
+    """The same on tables with nulls, repeated rows and repeated keys."""
+    df = _function(sql_file.stem)(spark, odd_root)
+    columns, expected = rows_of_duckdb(odd_con, sql_file.read_text())
+    assert df.columns == columns
+    assert_same_rows(rows_of_spark(df), expected)
