@@ -48,10 +48,16 @@ class Design:
         root: str,
         year: int | None = DEFAULT_YEAR,
         quarter: int | None = DEFAULT_QUARTER,
+        respondents: DataFrame | None = None,
         **roles,
     ) -> "Design":
-        """Design over the person rows of one quarter (every quarter when both are None)."""
-        return cls(in_period(read_respondents(spark, root), year, quarter), **roles)
+        """Design over the person rows of one quarter (every quarter when both are None).
+
+        ``respondents`` replaces the root's ``respondents`` table, for example
+        with rows read from the person store.
+        """
+        rows = read_respondents(spark, root) if respondents is None else respondents
+        return cls(in_period(rows, year, quarter), **roles)
 
     def subset(self, predicate: Column) -> "Design":
         """Restrict estimates to a domain; a null predicate counts as outside."""

@@ -21,13 +21,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from surveytab.operators.design import Design
 
 
-
 def tally(design: Design, by: Sequence[str], name: str = "n") -> DataFrame:
     rows = design.rows([*by, design.weight])
     return rows.groupBy(*by).agg(F.sum(design.weight).alias(name))
@@ -53,34 +52,62 @@ def tally_wide(
     return rows.groupBy(*by).agg(*aggs)
 
 
-def replicate_sums(rows: DataFrame, by: Sequence[str], weight: Column, reps: Column, count: int) -> DataFrame:
-    """Per group: ``n`` and ``n_reps``, the array of replicate totals ``n_1 .. n_R``.
+def replicate_long(
+    rows: DataFrame,
+    by: Sequence[str],
+    weight: Column,
+    reps: Column,
+    count: int,
+    measures: dict[str, Column | None],
+) -> DataFrame:
+    """Totals per group and replicate in long form: ``(by..., _r, measure...)``.
 
-    One aggregation with ``R + 1`` sums; only the groups are shuffled.
+    ``_r`` is 0 for the full-sample weight and 1..R for the replicates.  Each
+    row is exploded into its R + 1 weights and summed per (group, replicate);
+    the partial aggregate holds groups x (R + 1) entries per task, so only
+    that is shuffled.  A measure is the sum of the weights of rows where its
+    condition holds (every row when the condition is None).
     """
-    sums = [F.sum(F.try_element_at(reps, F.lit(r + 1))).alias(f"_r{r}") for r in range(count)]
-    out = rows.groupBy(*by).agg(F.sum(weight).alias("n"), *sums)
-    return out.select(*by, "n", F.array(*[F.col(f"_r{r}") for r in range(count)]).alias("n_reps"))
+    arr = F.concat(
+        F.array(weight.cast("double")),
+        F.slice(F.coalesce(reps, F.array().cast("array<double>")), 1, count),
+    )
+    conds = {k: (F.lit(True) if c is None else c) for k, c in measures.items()}
+    exploded = rows.select(
+        *by, *[c.alias(f"_c_{k}") for k, c in conds.items()], F.posexplode(arr).alias("_r", "_w")
+    )
+    return exploded.groupBy(*by, "_r").agg(
+        *[F.sum(F.when(F.col(f"_c_{k}"), F.col("_w")).otherwise(0.0)).alias(k) for k in conds]
+    )
 
 
-def replicate_se(estimate: Column, replicates: Column, count: int) -> Column:
-    """``sqrt(sum_r (x_r - x)^2 / (R - 1))``; null when the estimate or any replicate is null."""
-    sq = F.aggregate(
-        replicates,
-        F.lit(0.0),
-        lambda acc, x: acc + (x - estimate) * (x - estimate),
+def replicate_estimate(long: DataFrame, by: Sequence[str], value: Column, count: int, name: str) -> DataFrame:
+    """Full-sample estimate ``name`` and ``name_se = sqrt(sum_r (x_r - x)^2 / (R - 1))`` per group.
+
+    ``value`` is computed per (group, replicate) row of ``long``.  The error is
+    null when the estimate or any replicate value is null.  The window and the
+    aggregate share one partitioning by group.
+    """
+    x = long.select(*by, "_r", value.alias("_x"))
+    full = F.max(F.when(F.col("_r") == 0, F.col("_x"))).over(Window.partitionBy(*by))
+    dev = F.when(F.col("_r") > 0, (F.col("_x") - F.col("_full")) * (F.col("_x") - F.col("_full")))
+    agg = x.withColumn("_full", full).groupBy(*by).agg(
+        F.max(F.when(F.col("_r") == 0, F.col("_x"))).alias(name),
+        F.sum(dev).alias("_ss"),
+        F.count(dev).alias("_k"),
     )
-    return F.sqrt(sq / F.lit(float(count - 1)))
+    se = F.when(F.col("_k") == count, F.sqrt(F.col("_ss") / F.lit(float(count - 1))))
+    return agg.select(*by, name, se.alias(f"{name}_se"))
 
 
 def tally_replicate_se(design: Design, by: Sequence[str]) -> DataFrame:
     if not design.replicates:
         raise ValueError("the design has no replicate weights")
     rows = design.rows([*by, design.weight, design.replicates])
-    sums = replicate_sums(rows, by, F.col(design.weight), F.col(design.replicates), design.replicate_count)
-    return sums.select(
-        *by, "n", replicate_se(F.col("n"), F.col("n_reps"), design.replicate_count).alias("n_se")
+    long = replicate_long(
+        rows, by, F.col(design.weight), F.col(design.replicates), design.replicate_count, {"_t": None}
     )
+    return replicate_estimate(long, by, F.col("_t"), design.replicate_count, "n")
 
 
 def _stratum_variance(cell_units: DataFrame, by: Sequence[str], design: Design, lonely: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from surveytab.functions.recode import DISCOURAGEMENT_REASONS, in_set
@@ -29,5 +29,7 @@ def with_benefit(design: Design) -> Design:
     )
 
 
-def period_design(spark: SparkSession, root: str, year: int | None, quarter: int | None) -> Design:
-    return Design.of_period(spark, root, year, quarter)
+def period_design(
+    spark: SparkSession, root: str, year: int | None, quarter: int | None, respondents: DataFrame | None = None
+) -> Design:
+    return Design.of_period(spark, root, year, quarter, respondents)

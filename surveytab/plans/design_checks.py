@@ -11,8 +11,8 @@ from surveytab.operators.design import Design
 from surveytab.operators.estimate import (
     _stratum_variance,
     post_stratification,
-    replicate_se,
-    replicate_sums,
+    replicate_estimate,
+    replicate_long,
     tally,
     tally_linearized_se,
     tally_post_stratified_se,
@@ -71,26 +71,21 @@ def post_stratified_tally_se(spark: SparkSession, root: str, year: int = DEFAULT
     return tally_post_stratified_se(period_design(spark, root, year, quarter), ["UF", "V2007"])
 
 
-def _ratio_se(num: str, den: str, count: int):
-    """Ratio of two replicate-summed totals and its bootstrap standard error."""
-    ratio = F.try_divide(F.col(f"{num}"), F.col(f"{den}"))
-    reps = F.zip_with(F.col(f"{num}_reps"), F.col(f"{den}_reps"), lambda a, b: F.try_divide(a, b))
-    return ratio, replicate_se(ratio, reps, count)
-
-
 def occupation_mix_se(spark: SparkSession, root: str, year: int = DEFAULT_YEAR, quarter: int = DEFAULT_QUARTER) -> DataFrame:
-    """Occupation-group shares per state with bootstrap standard errors of the shares."""
+    """Occupation-group shares per state with bootstrap standard errors of the shares.
+
+    Cell and state totals are taken per replicate in long form; state totals
+    are sums of the cells, so person rows are aggregated once.
+    """
     d = period_design(spark, root, year, quarter).subset(F.col("V4010").isNotNull())
     d = d.with_columns({"grp": occupation_group(F.col("V4010"))})
-    rows = d.rows(["UF", "grp", d.weight, d.replicates])
-    cells = replicate_sums(rows, ["UF", "grp"], F.col(d.weight), F.col(d.replicates), d.replicate_count)
     r = d.replicate_count
-    state = cells.groupBy("UF").agg(
-        F.sum("n").alias("state_n"), *[F.sum(F.col("n_reps")[i]).alias(f"_s{i}") for i in range(r)]
-    ).select("UF", "state_n", F.array(*[F.col(f"_s{i}") for i in range(r)]).alias("state_n_reps"))
-    joined = cells.join(state, "UF", "inner")
-    share, se = _ratio_se("n", "state_n", r)
-    return joined.select(F.col("UF").alias("uf"), "grp", share.alias("share"), se.alias("share_se"))
+    rows = d.rows(["UF", "grp", d.weight, d.replicates])
+    cells = replicate_long(rows, ["UF", "grp"], F.col(d.weight), F.col(d.replicates), r, {"_t": None})
+    states = cells.groupBy("UF", "_r").agg(F.sum("_t").alias("_s"))
+    joined = cells.join(states, ["UF", "_r"], "inner")
+    est = replicate_estimate(joined, ["UF", "grp"], F.try_divide(F.col("_t"), F.col("_s")), r, "share")
+    return est.select(F.col("UF").alias("uf"), "grp", "share", "share_se")
 
 
 def formal_contract_rate_se(spark: SparkSession, root: str, year: int = DEFAULT_YEAR, quarter: int = DEFAULT_QUARTER) -> DataFrame:
@@ -100,20 +95,13 @@ def formal_contract_rate_se(spark: SparkSession, root: str, year: int = DEFAULT_
     """
     d = with_benefit(period_design(spark, root, year, quarter)).subset(F.col("V4029").isin("1", "2"))
     r = d.replicate_count
-    rows = d.rows(["UF", "benefit", "V4029", d.weight, d.replicates])
-    yes = F.col("V4029") == "1"
-    w, reps = F.col(d.weight), F.col(d.replicates)
-    aggs = [F.sum(F.when(yes, w).otherwise(0.0)).alias("y"), F.sum(w).alias("t")]
-    for i in range(r):
-        rep = F.try_element_at(reps, F.lit(i + 1))
-        aggs += [F.sum(F.when(yes, rep).otherwise(0.0)).alias(f"_y{i}"), F.sum(rep).alias(f"_t{i}")]
-    cells = rows.groupBy(F.col("UF").alias("uf"), "benefit").agg(*aggs).select(
-        "uf", "benefit", "y", "t",
-        F.array(*[F.col(f"_y{i}") for i in range(r)]).alias("y_reps"),
-        F.array(*[F.col(f"_t{i}") for i in range(r)]).alias("t_reps"),
+    rows = d.rows([F.col("UF").alias("uf"), "benefit", "V4029", d.weight, d.replicates])
+    long = replicate_long(
+        rows, ["uf", "benefit"], F.col(d.weight), F.col(d.replicates), r,
+        {"_y": F.col("V4029") == "1", "_t": None},
     )
-    rate, se = _ratio_se("y", "t", r)
-    return cells.select("uf", "benefit", rate.alias("rate"), se.alias("rate_se"))
+    est = replicate_estimate(long, ["uf", "benefit"], F.try_divide(F.col("_y"), F.col("_t")), r, "rate")
+    return est.select("uf", "benefit", "rate", "rate_se")
 
 
 def quarter_change_se(

@@ -31,9 +31,15 @@ def _item_share(item: str):
     return F.try_divide(F.coalesce(F.col(f"_yes_{item}"), F.lit(0.0)), F.col(f"_ans_{item}"))
 
 
-def digital_inclusion(spark: SparkSession, root: str, year: int = DEFAULT_YEAR, quarter: int = DEFAULT_QUARTER) -> DataFrame:
+def digital_inclusion(
+    spark: SparkSession,
+    root: str,
+    year: int = DEFAULT_YEAR,
+    quarter: int = DEFAULT_QUARTER,
+    respondents: DataFrame | None = None,
+) -> DataFrame:
     """Share answering yes to each digital-inclusion item, by state and benefit status."""
-    d = with_benefit(period_design(spark, root, year, quarter))
+    d = with_benefit(period_design(spark, root, year, quarter, respondents))
     rows = d.rows(["UF", "benefit", *DIGITAL_ITEMS, "V1028"])
     cells = rows.groupBy(F.col("UF").alias("uf"), "benefit").agg(*_item_aggs(DIGITAL_ITEMS))
     shares = cells.select("uf", "benefit", *[_item_share(i).alias(i) for i in DIGITAL_ITEMS])
@@ -41,9 +47,15 @@ def digital_inclusion(spark: SparkSession, root: str, year: int = DEFAULT_YEAR,
     return named.select("uf", "state", "benefit", *DIGITAL_ITEMS)
 
 
-def internet_frequency(spark: SparkSession, root: str, year: int = DEFAULT_YEAR, quarter: int = DEFAULT_QUARTER) -> DataFrame:
+def internet_frequency(
+    spark: SparkSession,
+    root: str,
+    year: int = DEFAULT_YEAR,
+    quarter: int = DEFAULT_QUARTER,
+    respondents: DataFrame | None = None,
+) -> DataFrame:
     """Share answering 1 (every day) on the internet-use item, per state, one column per benefit status."""
-    d = with_benefit(period_design(spark, root, year, quarter)).subset(F.col("S07001A").isNotNull())
+    d = with_benefit(period_design(spark, root, year, quarter, respondents)).subset(F.col("S07001A").isNotNull())
     rows = d.rows(["UF", "benefit", "S07001A", "V1028"])
     w = F.col("V1028")
     aggs = []

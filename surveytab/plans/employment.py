@@ -42,15 +42,27 @@ def _mix(spark: SparkSession, root: str, design, column: str, levels) -> DataFra
     return with_state_name(shares, state_names(spark, root)).select("uf", "state", *levels)
 
 
-def occupation_mix(spark: SparkSession, root: str, year: int = DEFAULT_YEAR, quarter: int = DEFAULT_QUARTER) -> DataFrame:
+def occupation_mix(
+    spark: SparkSession,
+    root: str,
+    year: int = DEFAULT_YEAR,
+    quarter: int = DEFAULT_QUARTER,
+    respondents: DataFrame | None = None,
+) -> DataFrame:
     """Share of each occupation major group among people with an occupation code, per state (wide)."""
-    d = period_design(spark, root, year, quarter).subset(F.col("V4010").isNotNull()).with_columns(_occ())
+    d = period_design(spark, root, year, quarter, respondents).subset(F.col("V4010").isNotNull()).with_columns(_occ())
     return _mix(spark, root, d, "grp", OCCUPATION_LEVELS)
 
 
-def sector_mix(spark: SparkSession, root: str, year: int = DEFAULT_YEAR, quarter: int = DEFAULT_QUARTER) -> DataFrame:
+def sector_mix(
+    spark: SparkSession,
+    root: str,
+    year: int = DEFAULT_YEAR,
+    quarter: int = DEFAULT_QUARTER,
+    respondents: DataFrame | None = None,
+) -> DataFrame:
     """Share of each economic sector among people with a classifiable activity code, per state (wide)."""
-    d = period_design(spark, root, year, quarter).with_columns(_sector())
+    d = period_design(spark, root, year, quarter, respondents).with_columns(_sector())
     d = d.subset(F.col("sector").isNotNull())
     return _mix(spark, root, d, "sector", SECTOR_LEVELS)
 
@@ -60,12 +72,18 @@ def _yes_no(value: str, yes: str = "1", no: str = "2"):
     return F.sum(F.when(F.col(value) == yes, w)), F.sum(F.when(F.col(value) == no, w))
 
 
-def formal_contract_rate(spark: SparkSession, root: str, year: int = DEFAULT_YEAR, quarter: int = DEFAULT_QUARTER) -> DataFrame:
+def formal_contract_rate(
+    spark: SparkSession,
+    root: str,
+    year: int = DEFAULT_YEAR,
+    quarter: int = DEFAULT_QUARTER,
+    respondents: DataFrame | None = None,
+) -> DataFrame:
     """Signed work-card rate yes / (yes + no) per state, one column per benefit status.
 
     A rate is null when either answer has no rows in the group.
     """
-    d = with_benefit(period_design(spark, root, year, quarter))
+    d = with_benefit(period_design(spark, root, year, quarter, respondents))
     rows = d.rows(["UF", "benefit", "V4029", "V1028"])
     w = F.col("V1028")
     aggs = []

@@ -10,6 +10,7 @@ from surveytab.plans.digital import digital_inclusion, internet_frequency
 from surveytab.plans.employment import formal_contract_rate, occupation_mix, sector_mix
 from surveytab.plans.job_search import job_search_methods
 from surveytab.session import new_run_dir
+from surveytab.sources.respondents import load_period
 from surveytab.sources.sinks import write_result
 
 REPORT_TABLES = {
@@ -27,15 +28,20 @@ def publish_report_tables(
 ) -> DataFrame:
     """Write each tabulation of the quarter as Parquet and as CSV with a header.
 
-    Output lives under ``out/<table>/{parquet,csv}/Ano=<year>/Trimestre=<quarter>``;
+    The quarter's distinct person rows are written once under ``out`` and all
+    six tabulations read them, so the raw table is scanned and de-duplicated
+    once.  Output lives under ``out/<table>/{parquet,csv}/Ano=<year>/Trimestre=<quarter>``;
     a rerun replaces that quarter's folders and leaves other quarters alone.
     Returns one row per table with the number of rows written, read back from
     the written Parquet.
     """
     out = out or new_run_dir(spark, "reports")
+    staged = f"{out}/_quarter_rows"
+    load_period(spark, root, year, quarter).write.mode("overwrite").parquet(staged)
+    rows = spark.read.parquet(staged)
     counts = None
     for name, build in REPORT_TABLES.items():
-        path = write_result(build(spark, root, year, quarter), f"{out}/{name}", year, quarter)
+        path = write_result(build(spark, root, year, quarter, rows), f"{out}/{name}", year, quarter)
         written = spark.read.parquet(path).where((F.col("Ano") == year) & (F.col("Trimestre") == quarter))
         n = written.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table"), "rows")
         counts = n if counts is None else counts.unionByName(n)

@@ -19,8 +19,11 @@ def write_result(df: DataFrame, path: str, year: int, quarter: int) -> str:
         tagged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy("Ano", "Trimestre").parquet(parquet)
     )
-    text = tagged.select(
-        *[F.hex(c).alias(c) if t == "binary" else F.col(c) for c, t in tagged.dtypes]
+    written = df.sparkSession.read.parquet(parquet).where(
+        (F.col("Ano") == F.lit(year)) & (F.col("Trimestre") == F.lit(quarter))
+    )
+    text = written.select(
+        *[F.hex(c).alias(c) if t == "binary" else F.col(c) for c, t in written.dtypes]
     )
     (
         text.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
