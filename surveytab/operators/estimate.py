@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from surveytab.operators.design import Design
+from surveytab.operators.tables import join_null_safe
 
 
 def tally(design: Design, by: Sequence[str], name: str = "n") -> DataFrame:
@@ -150,19 +151,6 @@ def tally_linearized_se(design: Design, by: Sequence[str], lonely: str = "adjust
     return var.select(*by, F.col("_zsum").alias("n"), F.sqrt(F.greatest(F.col("_var"), F.lit(0.0))).alias("n_se"))
 
 
-def _join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join on ``keys`` where null keys match each other; the key columns come from ``left``."""
-    if not keys:
-        one = F.lit(1).alias("_one")
-        return left.select("*", one).join(right.select("*", one), "_one", how).drop("_one")
-    r = right.select(*[F.col(c).alias(f"_rk_{c}") for c in keys], *[c for c in right.columns if c not in keys])
-    cond = None
-    for c in keys:
-        term = F.col(c).eqNullSafe(F.col(f"_rk_{c}"))
-        cond = term if cond is None else cond & term
-    return left.join(r, cond, how).drop(*[f"_rk_{c}" for c in keys])
-
-
 def post_stratification(design: Design) -> DataFrame:
     """Per post-stratum: population, base-weight sum, calibration factor and delivered final-weight sum."""
     p = design.post
@@ -214,4 +202,4 @@ def tally_post_stratified_se(design: Design, by: Sequence[str], lonely: str = "a
     cell_units = own.unionByName(spread).groupBy(*by, st, psu).agg(F.sum("_z").alias("_z"))
     var = _stratum_variance(cell_units, by, design, lonely)
     n = cell_post.groupBy(*by).agg(F.sum("_a").alias("n"))
-    return _join_null_safe(n, var.drop("_zsum"), by).select(*by, "n", F.sqrt(F.greatest(F.col("_var"), F.lit(0.0))).alias("n_se"))
+    return join_null_safe(n, var.drop("_zsum"), by).select(*by, "n", F.sqrt(F.greatest(F.col("_var"), F.lit(0.0))).alias("n_se"))

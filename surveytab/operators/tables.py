@@ -6,7 +6,7 @@ person rows, so their shuffles move a few rows per group.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -88,3 +88,62 @@ def unpivot_long(df: DataFrame, ids: Sequence[str], values: Sequence[str], name:
 def slice_rows(df: DataFrame, order: Sequence[Column], first: int, last: int) -> DataFrame:
     """Rows ``first`` to ``last`` (1-based, inclusive) in the given order."""
     return df.orderBy(*order).offset(first - 1).limit(last - first + 1)
+
+
+def columns_matching(
+    columns: Sequence[str],
+    prefixes: Sequence[str] = (),
+    names: Sequence[str] = (),
+    between: tuple[str, str] | None = None,
+    exclude: Sequence[str] = (),
+) -> list[str]:
+    """Column names picked by prefix, by name, by an inclusive position range, minus ``exclude``.
+
+    Names are returned once each, in the order of ``columns``.
+    """
+    picked = set(names)
+    picked |= {c for c in columns if any(c.startswith(p) for p in prefixes)}
+    if between is not None:
+        lo, hi = columns.index(between[0]), columns.index(between[1])
+        picked |= set(columns[lo : hi + 1])
+    return [c for c in columns if c in picked and c not in set(exclude)]
+
+
+def map_columns(df: DataFrame, columns: Sequence[str], fn: Callable[[Column], Column]) -> DataFrame:
+    """Apply one Column expression to many columns in a single projection."""
+    return df.withColumns({c: fn(F.col(c)) for c in columns})
+
+
+def summarize_columns(
+    df: DataFrame, by: Sequence[str], columns: Sequence[str], fn: Callable[[Column], Column] = F.sum
+) -> DataFrame:
+    """One aggregate over each of ``columns`` per ``by`` group, keeping the column names."""
+    return df.groupBy(*by).agg(*[fn(F.col(c)).alias(c) for c in columns])
+
+
+def order_levels_by_measure(df: DataFrame, column: str, measure: str, name: str = "position") -> DataFrame:
+    """Levels of ``column`` numbered 1..k by the mean of ``measure`` (ties by reader order of the level).
+
+    Works on aggregated cells: one ordered window over the distinct levels.
+    """
+    means = df.groupBy(column).agg(F.avg(measure).alias("_mean"))
+    order = Window.orderBy(F.col("_mean").asc_nulls_first(), reader_order(F.col(column)), F.col(column))
+    return means.select(column, F.row_number().over(order).cast("int").alias(name))
+
+
+def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Join on the shared ``keys`` where null keys match each other; key columns come from ``left``
+    (from ``right`` for a right join)."""
+    if not keys:
+        one = F.lit(1).alias("_one")
+        return left.select("*", one).join(right.select("*", one), "_one", how).drop("_one")
+    r = right.select(*[F.col(c).alias(f"_rk_{c}") for c in keys], *[c for c in right.columns if c not in keys])
+    cond = None
+    for c in keys:
+        term = F.col(c).eqNullSafe(F.col(f"_rk_{c}"))
+        cond = term if cond is None else cond & term
+    joined = left.join(r, cond, how)
+    if how == "right":
+        joined = joined.drop(*keys).select(*[F.col(f"_rk_{c}").alias(c) for c in keys], "*")
+        return joined.drop(*[f"_rk_{c}" for c in keys])
+    return joined.drop(*[f"_rk_{c}" for c in keys])

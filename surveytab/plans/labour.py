@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from surveytab.functions.dates import quarter_start_date
 from surveytab.functions.numeric import lenient_number, subtract_if_present
 from surveytab.functions.recode import label_codes
+from surveytab.functions.text import substring_range
 from surveytab.operators.tables import stacked_offsets, unpivot_long
 from surveytab.sources.report import parse_report_series
 
@@ -30,7 +31,8 @@ def _series_values(spark: SparkSession, root: str) -> DataFrame:
         "source",
         "region",
         quarter_start_date(
-            F.substring("period", 14, 6).try_cast("int"), F.substring("period", 1, 1).try_cast("int")
+            substring_range(F.col("period"), 14, 19).try_cast("int"),
+            substring_range(F.col("period"), 1, 1).try_cast("int"),
         ).alias("date"),
         lenient_number(F.col("populacao")).alias("population"),
         subtract_if_present(employed, informal).alias("ocupadas_formais"),

@@ -118,3 +118,32 @@ def test_shares_and_widen_and_stacking(spark):
     got = sorted((r["o"], r["start"], r["end"]) for r in stacked_offsets(seg, ["p"], [F.col("o")], "v").collect())
     assert got == [(1, 0.0, 1.0), (2, 1.0, None), (3, 1.0, 3.0)]
     assert not math.isnan(got[2][2])
+
+
+def test_column_picking_and_mapping(spark):
+    from surveytab.operators.tables import columns_matching, map_columns, summarize_columns
+
+    cols = ["UF", "S070021", "S070041", "S07004A1", "S07006", "S07007", "V4010"]
+    assert columns_matching(cols, prefixes=["S07002", "S07004", "S07004A"], names=["S07006", "S07007"]) == cols[1:6]
+    assert columns_matching(cols, between=("S070041", "S07006"), exclude=["S07004A1"]) == ["S070041", "S07006"]
+    df = spark.createDataFrame([("a", " 1", "x"), ("a", "2 ", None)], "k string, u string, v string")
+    mapped = map_columns(df, ["u", "v"], F.trim).collect()
+    assert [(r["u"], r["v"]) for r in mapped] == [("1", "x"), ("2", None)]
+    nums = spark.createDataFrame([("a", 1.0, 2.0), ("a", 3.0, None)], "k string, x double, y double")
+    assert summarize_columns(nums, ["k"], ["x", "y"]).collect()[0].asDict() == {"k": "a", "x": 4.0, "y": 2.0}
+
+
+def test_levels_by_measure_and_null_safe_join(spark):
+    from surveytab.functions.text import substring_range
+    from surveytab.operators.tables import join_null_safe, order_levels_by_measure
+
+    cells = spark.createDataFrame([("b", 1.0), ("a", 3.0), ("a", 1.0), ("c", 2.0)], "s string, v double")
+    got = {r["s"]: r["position"] for r in order_levels_by_measure(cells, "s", "v").collect()}
+    assert got == {"b": 1, "a": 2, "c": 3}
+    left = spark.createDataFrame([(None, 1.0), ("x", 2.0)], "k string, a double")
+    right = spark.createDataFrame([(None, 10.0), ("y", 20.0)], "k string, b double")
+    joined = sorted((r["k"] or "", r["a"], r["b"]) for r in join_null_safe(left, right, ["k"]).collect())
+    assert joined == [("", 1.0, 10.0), ("x", 2.0, None)]
+    right_join = sorted((r["k"] or "", r["b"]) for r in join_null_safe(left, right, ["k"], "right").collect())
+    assert right_join == [("", 10.0), ("y", 20.0)]
+    assert _values(spark, ["1º trimestre 2012"], lambda c: substring_range(c, 14, 19)) == ["2012"]
