@@ -81,3 +81,15 @@ def digital_inclusion_by_age(spark: SparkSession, root: str, year: int = DEFAULT
     return long.where(F.col("_ans").isNotNull()).select(
         "age_band", "item", F.try_divide(F.coalesce(F.col("_yes"), F.lit(0.0)), F.col("_ans")).alias("share")
     )
+
+
+def digital_inclusion_by_year(spark: SparkSession, root: str) -> DataFrame:
+    """National share answering yes to each digital-inclusion item, by benefit status, for every fourth quarter."""
+    d = with_benefit(period_design(spark, root, None, 4))
+    rows = d.rows([F.col("Ano").alias("ano"), "benefit", *DIGITAL_ITEMS, "V1028"])
+    cells = rows.groupBy("ano", "benefit").agg(*_item_aggs(DIGITAL_ITEMS))
+    stacked = ", ".join(f"'{i}', _yes_{i}, _ans_{i}" for i in DIGITAL_ITEMS)
+    long = cells.selectExpr("ano", "benefit", f"stack({len(DIGITAL_ITEMS)}, {stacked}) AS (item, _yes, _ans)")
+    return long.where(F.col("_ans").isNotNull()).select(
+        "ano", "benefit", "item", F.try_divide(F.coalesce(F.col("_yes"), F.lit(0.0)), F.col("_ans")).alias("share")
+    )

@@ -45,3 +45,15 @@ def education_by_race(spark: SparkSession, root: str, year: int = DEFAULT_YEAR,
     cells = tally(d, ["race", "education"])
     return share_within(cells, "n", ["race"]).select("race", "education", "n", "share")
 
+
+
+def benefit_receipt_by_quarter(spark: SparkSession, root: str) -> DataFrame:
+    """Share of people in households that get the cash-transfer benefit, per state and quarter."""
+    d = period_design(spark, root, None, None)
+    rows = d.rows([F.col("Ano").alias("ano"), F.col("Trimestre").alias("trimestre"), F.col("UF").alias("uf"), "VI5002A", "V1028"])
+    w = F.col("V1028")
+    cells = rows.groupBy("ano", "trimestre", "uf").agg(
+        F.coalesce(F.sum(F.when(F.col("VI5002A") == "1", w)), F.lit(0.0)).alias("yes"),
+        F.coalesce(F.sum(F.when(F.col("VI5002A") == "2", w)), F.lit(0.0)).alias("no"),
+    )
+    return cells.withColumn("share", F.try_divide(F.col("yes"), F.col("yes") + F.col("no")))
