@@ -6,6 +6,10 @@ unit and post-stratum columns.  It keeps no data of its own; each estimator
 asks it for the distinct rows of the few columns it needs, so the scan reads
 and the shuffle moves only those columns plus a row fingerprint.
 
+Rows that are known to hold no exact copies (the person store, or a quarter
+staged from it) are marked ``distinct``; estimators then read them directly and
+only partial aggregates are shuffled.
+
 A domain (subpopulation) is a predicate kept next to the rows.  Totals use
 only rows inside the domain; design-based standard errors still count every
 sampling unit of the period, which is what keeps them right for small domains.
@@ -40,6 +44,7 @@ class Design:
     post: str = "posest"
     population: str = "V1029"
     domain: Column | None = None
+    distinct: bool = False
 
     @classmethod
     def of_period(
@@ -49,15 +54,17 @@ class Design:
         year: int | None = DEFAULT_YEAR,
         quarter: int | None = DEFAULT_QUARTER,
         respondents: DataFrame | None = None,
+        distinct: bool = False,
         **roles,
     ) -> "Design":
         """Design over the person rows of one quarter (every quarter when both are None).
 
         ``respondents`` replaces the root's ``respondents`` table, for example
-        with rows read from the person store.
+        with rows read from the person store; ``distinct`` says those rows hold
+        no exact copies, which saves the de-duplicating shuffle.
         """
         rows = read_respondents(spark, root) if respondents is None else respondents
-        return cls(in_period(rows, year, quarter), **roles)
+        return cls(in_period(rows, year, quarter), distinct=distinct, **roles)
 
     def subset(self, predicate: Column) -> "Design":
         """Restrict estimates to a domain; a null predicate counts as outside."""
@@ -73,6 +80,8 @@ class Design:
         frame = self.frame
         if in_domain and self.domain is not None:
             frame = frame.where(self.domain)
+        if self.distinct:
+            return frame.select(*columns)
         return distinct_rows(frame, columns)
 
     def units(self) -> DataFrame:

@@ -30,6 +30,11 @@ def with_benefit(design: Design) -> Design:
 
 
 def period_design(
-    spark: SparkSession, root: str, year: int | None, quarter: int | None, respondents: DataFrame | None = None
+    spark: SparkSession,
+    root: str,
+    year: int | None,
+    quarter: int | None,
+    respondents: DataFrame | None = None,
+    distinct: bool = False,
 ) -> Design:
-    return Design.of_period(spark, root, year, quarter, respondents)
+    return Design.of_period(spark, root, year, quarter, respondents, distinct)

@@ -37,9 +37,10 @@ def digital_inclusion(
     year: int = DEFAULT_YEAR,
     quarter: int = DEFAULT_QUARTER,
     respondents: DataFrame | None = None,
+    distinct: bool = False,
 ) -> DataFrame:
     """Share answering yes to each digital-inclusion item, by state and benefit status."""
-    d = with_benefit(period_design(spark, root, year, quarter, respondents))
+    d = with_benefit(period_design(spark, root, year, quarter, respondents, distinct))
     rows = d.rows(["UF", "benefit", *DIGITAL_ITEMS, "V1028"])
     cells = rows.groupBy(F.col("UF").alias("uf"), "benefit").agg(*_item_aggs(DIGITAL_ITEMS))
     shares = cells.select("uf", "benefit", *[_item_share(i).alias(i) for i in DIGITAL_ITEMS])
@@ -53,9 +54,10 @@ def internet_frequency(
     year: int = DEFAULT_YEAR,
     quarter: int = DEFAULT_QUARTER,
     respondents: DataFrame | None = None,
+    distinct: bool = False,
 ) -> DataFrame:
     """Share answering 1 (every day) on the internet-use item, per state, one column per benefit status."""
-    d = with_benefit(period_design(spark, root, year, quarter, respondents)).subset(F.col("S07001A").isNotNull())
+    d = with_benefit(period_design(spark, root, year, quarter, respondents, distinct)).subset(F.col("S07001A").isNotNull())
     rows = d.rows(["UF", "benefit", "S07001A", "V1028"])
     w = F.col("V1028")
     aggs = []

@@ -48,9 +48,10 @@ def occupation_mix(
     year: int = DEFAULT_YEAR,
     quarter: int = DEFAULT_QUARTER,
     respondents: DataFrame | None = None,
+    distinct: bool = False,
 ) -> DataFrame:
     """Share of each occupation major group among people with an occupation code, per state (wide)."""
-    d = period_design(spark, root, year, quarter, respondents).subset(F.col("V4010").isNotNull()).with_columns(_occ())
+    d = period_design(spark, root, year, quarter, respondents, distinct).subset(F.col("V4010").isNotNull()).with_columns(_occ())
     return _mix(spark, root, d, "grp", OCCUPATION_LEVELS)
 
 
@@ -60,9 +61,10 @@ def sector_mix(
     year: int = DEFAULT_YEAR,
     quarter: int = DEFAULT_QUARTER,
     respondents: DataFrame | None = None,
+    distinct: bool = False,
 ) -> DataFrame:
     """Share of each economic sector among people with a classifiable activity code, per state (wide)."""
-    d = period_design(spark, root, year, quarter, respondents).with_columns(_sector())
+    d = period_design(spark, root, year, quarter, respondents, distinct).with_columns(_sector())
     d = d.subset(F.col("sector").isNotNull())
     return _mix(spark, root, d, "sector", SECTOR_LEVELS)
 
@@ -78,12 +80,13 @@ def formal_contract_rate(
     year: int = DEFAULT_YEAR,
     quarter: int = DEFAULT_QUARTER,
     respondents: DataFrame | None = None,
+    distinct: bool = False,
 ) -> DataFrame:
     """Signed work-card rate yes / (yes + no) per state, one column per benefit status.
 
     A rate is null when either answer has no rows in the group.
     """
-    d = with_benefit(period_design(spark, root, year, quarter, respondents))
+    d = with_benefit(period_design(spark, root, year, quarter, respondents, distinct))
     rows = d.rows(["UF", "benefit", "V4029", "V1028"])
     w = F.col("V1028")
     aggs = []

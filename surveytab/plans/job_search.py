@@ -42,8 +42,8 @@ def _method_cells(spark: SparkSession, root: str, design, keys: dict) -> DataFra
     return labelled.groupBy(*keys, "method").agg(F.sum("n").alias("n"))
 
 
-def _state_benefit_shares(spark, root, year, quarter, respondents=None) -> DataFrame:
-    d = with_benefit(period_design(spark, root, year, quarter, respondents))
+def _state_benefit_shares(spark, root, year, quarter, respondents=None, distinct=False) -> DataFrame:
+    d = with_benefit(period_design(spark, root, year, quarter, respondents, distinct))
     cells = _method_cells(spark, root, d, {"uf": F.col("UF"), "benefit": F.col("benefit")})
     return share_within(cells, "n", ["uf", "benefit"])
 
@@ -54,9 +54,10 @@ def job_search_methods(
     year: int = DEFAULT_YEAR,
     quarter: int = DEFAULT_QUARTER,
     respondents: DataFrame | None = None,
+    distinct: bool = False,
 ) -> DataFrame:
     """Share of each merged search method within state and benefit status, rounded to 3 places, zero-filled."""
-    shares = _state_benefit_shares(spark, root, year, quarter, respondents).withColumn("share", F.bround("share", 3))
+    shares = _state_benefit_shares(spark, root, year, quarter, respondents, distinct).withColumn("share", F.bround("share", 3))
     wide = widen(shares, ["uf", "method"], "benefit", "share", BENEFIT_LEVELS, fill=0.0)
     return with_state_name(wide, state_names(spark, root)).select("uf", "state", "method", *BENEFIT_LEVELS)
 

@@ -41,7 +41,7 @@ def publish_report_tables(
     rows = spark.read.parquet(staged)
     counts = None
     for name, build in REPORT_TABLES.items():
-        path = write_result(build(spark, root, year, quarter, rows), f"{out}/{name}", year, quarter)
+        path = write_result(build(spark, root, year, quarter, rows, distinct=True), f"{out}/{name}", year, quarter)
         written = spark.read.parquet(path).where((F.col("Ano") == year) & (F.col("Trimestre") == quarter))
         n = written.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table"), "rows")
         counts = n if counts is None else counts.unionByName(n)

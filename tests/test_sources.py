@@ -160,3 +160,18 @@ def test_publish_replaces_the_quarter(spark, root):
     assert csv.count() == first["occupation_mix"]
     for name in ("digital_inclusion", "job_search_methods"):
         assert first[name] == REPORT_TABLES[name](spark, root).count()
+
+
+def test_tabulation_on_the_store_equals_the_raw_table(spark, root):
+    from surveytab.plans.digital import digital_inclusion
+    from surveytab.plans.employment import occupation_mix
+
+    out = tempfile.mkdtemp(prefix="store-tab-")
+    stored = build_person_store(spark, root, out)
+    for build in (occupation_mix, digital_inclusion):
+        raw = sorted(build(spark, root).collect())
+        from_store = sorted(build(spark, root, respondents=stored, distinct=True).collect())
+        assert len(raw) == len(from_store)
+        for a, b in zip(raw, from_store):
+            for x, y in zip(a, b):
+                assert x == y or (isinstance(x, float) and abs(x - y) <= 1e-9 * max(1.0, abs(x)))
