@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from surveytab.session import new_run_dir
 from surveytab.sources.respondents import PERIOD, read_respondents
-from surveytab.sources.store import append_new_rows, read_store
+from surveytab.sources.store import append_new_rows, quarters_filter, read_store, touched_quarters
 from surveytab.sources.tables import table_path
 
 
@@ -40,9 +40,9 @@ def stream_files(spark: SparkSession, folder: str, schema, pattern: str | None =
     return reader.parquet(folder)
 
 
-def tally_quarters(spark: SparkSession, store: str, quarters: DataFrame, tallies: str) -> None:
+def tally_quarters(spark: SparkSession, store: str, quarters: list[tuple[int, int]], tallies: str) -> None:
     """Rows and estimated population per (quarter, state) for ``quarters``, replacing their partitions."""
-    rows = spark.read.parquet(store).select(*PERIOD, "UF", "V1028").join(F.broadcast(quarters), PERIOD, "left_semi")
+    rows = spark.read.parquet(store).where(quarters_filter(quarters)).select(*PERIOD, "UF", "V1028")
     agg = rows.groupBy(
         F.col("Ano").alias("ano"), F.col("Trimestre").alias("trimestre"), F.col("UF").alias("uf")
     ).agg(F.count(F.lit(1)).alias("rows"), F.sum("V1028").alias("n"))
@@ -56,13 +56,12 @@ def tally_quarters(spark: SparkSession, store: str, quarters: DataFrame, tallies
 
 def ingest_batch(spark: SparkSession, batch: DataFrame, store: str, tallies: str | None = None) -> None:
     """One micro-batch: append new distinct rows, then refresh the tallies of the quarters touched."""
-    quarters = batch.select(*PERIOD).distinct().cache()
-    try:
-        append_new_rows(spark, batch, store, _has_data(spark, store))
-        if tallies:
-            tally_quarters(spark, store, quarters, tallies)
-    finally:
-        quarters.unpersist()
+    quarters = touched_quarters(batch)
+    if not quarters:
+        return
+    append_new_rows(spark, batch, store, _has_data(spark, store), quarters)
+    if tallies:
+        tally_quarters(spark, store, quarters, tallies)
 
 
 def start_ingest(
@@ -76,7 +75,11 @@ def start_ingest(
     """Start the ingest stream; returns the running ``StreamingQuery``."""
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        ingest_batch(spark, batch, store, tallies)
+        batch.persist()
+        try:
+            ingest_batch(spark, batch, store, tallies)
+        finally:
+            batch.unpersist()
 
     writer = source.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
