@@ -20,6 +20,7 @@ state or stratum holding a large share of the rows does not overload one task.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -189,6 +190,9 @@ def tally_post_stratified_se(design: Design, by: Sequence[str], lonely: str = "a
     """
     if design.domain is not None:
         raise ValueError("post-stratified standard errors of a domain are not supported")
+    if not by:
+        whole = replace(design, frame=design.frame.withColumn("_all", F.lit(1)))
+        return tally_post_stratified_se(whole, ["_all"], lonely).drop("_all")
     st, psu, p = design.stratum, design.psu, design.post
     rows = calibrated_rows(design, [*by, st, psu])
     cell_post = rows.groupBy(*by, p).agg(F.sum("_wc").alias("_a"))

@@ -21,12 +21,11 @@ def share_within(df: DataFrame, value: str, within: Sequence[str], name: str = "
 def share_of_total(df: DataFrame, value: str, name: str = "prop") -> DataFrame:
     """``value`` over the total of ``value`` across all rows of ``df``.
 
-    The total is a global aggregate (partial sums per partition, one row out)
-    joined back by broadcast, so no task receives all cells.
+    The total is a scalar subquery (partial sums per partition, one value out),
+    so no task receives all cells and no join is needed.
     """
-    total = df.agg(F.sum(value).alias("_total")).select("_total", F.lit(1).alias("_one"))
-    out = df.select("*", F.lit(1).alias("_one")).join(F.broadcast(total), "_one", "inner")
-    return out.withColumn(name, F.try_divide(F.col(value), F.col("_total"))).drop("_one", "_total")
+    total = df.agg(F.sum(value)).scalar()
+    return df.withColumn(name, F.try_divide(F.col(value), total))
 
 
 def widen(
@@ -135,8 +134,7 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     """Join on the shared ``keys`` where null keys match each other; key columns come from ``left``
     (from ``right`` for a right join)."""
     if not keys:
-        one = F.lit(1).alias("_one")
-        return left.select("*", one).join(right.select("*", one), "_one", how).drop("_one")
+        raise ValueError("join_null_safe needs at least one key")
     r = right.select(*[F.col(c).alias(f"_rk_{c}") for c in keys], *[c for c in right.columns if c not in keys])
     cond = None
     for c in keys:
