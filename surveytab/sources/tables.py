@@ -5,8 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
+def table_file(name: str) -> str:
+    """File name of a table inside the root folder."""
+    return f"{name}.parquet"
+
+
 def table_path(root: str, name: str) -> str:
-    return f"{root.rstrip('/')}/{name}.parquet"
+    return f"{root.rstrip('/')}/{table_file(name)}"
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:

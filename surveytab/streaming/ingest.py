@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from surveytab.session import new_run_dir
 from surveytab.sources.respondents import PERIOD, read_respondents
 from surveytab.sources.store import append_new_rows, quarters_filter, read_store, touched_quarters
-from surveytab.sources.tables import table_path
+from surveytab.sources.tables import table_file
 
 
 def _has_data(spark: SparkSession, path: str) -> bool:
@@ -88,7 +88,7 @@ def start_ingest(
 
 def _respondent_stream(spark: SparkSession, root: str) -> DataFrame:
     schema = read_respondents(spark, root).schema
-    return stream_files(spark, root.rstrip("/"), schema, pattern=table_path("", "respondents").lstrip("/"))
+    return stream_files(spark, root.rstrip("/"), schema, pattern=table_file("respondents"))
 
 
 def stream_release_ingest(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
