@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from surveytab import DEFAULT_QUARTER, DEFAULT_YEAR
 from surveytab.functions.recode import BENEFIT_LEVELS, SEARCH_METHOD_MERGES
-from surveytab.operators.dims import state_names, with_state_name
+from surveytab.operators.dims import broadcast_if_small, state_names, with_state_name
 from surveytab.operators.tables import order_levels, share_within, stacked_offsets, widen
 from surveytab.plans.common import period_design, with_benefit
 from surveytab.sources.tables import read_table
@@ -37,7 +37,7 @@ def _method_cells(spark: SparkSession, root: str, design, keys: dict) -> DataFra
     keys = list(keys)
     by_code = rows.groupBy(*keys, "V4072A").agg(F.sum("V1028").alias("n"))
     labelled = by_code.join(
-        F.broadcast(search_codebook(spark, root)), by_code["V4072A"] == F.col("code"), "left"
+        broadcast_if_small(search_codebook(spark, root)), by_code["V4072A"] == F.col("code"), "left"
     ).withColumn("method", search_method(F.col("V4072A"), F.col("label")))
     return labelled.groupBy(*keys, "method").agg(F.sum("n").alias("n"))
 

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from surveytab.operators.dims import broadcast_if_small
 from surveytab.session import new_run_dir
 from surveytab.sources.tables import read_table
 
@@ -59,9 +60,10 @@ def _field(record: Column, spec: Column, kind: str) -> Column:
 def with_layouts(records: DataFrame, layouts: DataFrame) -> DataFrame:
     """Records with their release's layout and ``_rec``, the record without a trailing carriage return.
 
-    Layouts are one row per release, a small fixed table, so they are broadcast.
+    Layouts are one row per release, a small table, so they are broadcast once
+    their row count is checked.
     """
-    joined = records.join(F.broadcast(layouts), "release", "left")
+    joined = records.join(broadcast_if_small(layouts), "release", "left")
     return joined.withColumn("_rec", _without_trailing_cr(F.col("record")))
 
 

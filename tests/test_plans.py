@@ -43,3 +43,20 @@ def test_store_backed_tabulation_reads_no_replicates(spark, small_root):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "V1028_reps" not in plan
     assert "Ano" in plan and "PartitionFilters" in plan
+
+
+def test_lookup_beyond_its_bound_is_not_broadcast(spark):
+    from surveytab.operators.dims import broadcast_if_small
+
+    big = spark.range(50).withColumnRenamed("id", "k")
+    lookup = spark.range(20).withColumnRenamed("id", "k")
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        small = big.join(broadcast_if_small(lookup, max_rows=20), "k")
+        large = big.join(broadcast_if_small(lookup, max_rows=19), "k")
+        assert "BroadcastHashJoin" in _plan(small)
+        assert "BroadcastHashJoin" not in _plan(large)
+        assert small.count() == large.count() == 20
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
