@@ -112,6 +112,17 @@ def tally_replicate_se(design: Design, by: Sequence[str]) -> DataFrame:
     return replicate_estimate(long, by, F.col("_t"), design.replicate_count, "n")
 
 
+def _lonely_term(s: Column, stratum: Column, lonely: str) -> Column:
+    """Contribution of a stratum with one sampling unit whose total is ``s``."""
+    if lonely == "adjust":
+        return s * s
+    if lonely == "remove":
+        return F.lit(0.0)
+    if lonely == "fail":
+        return F.raise_error(F.concat(F.lit("stratum with one sampling unit: "), stratum.cast("string")))
+    raise ValueError(f"lonely must be 'adjust', 'remove' or 'fail', not {lonely!r}")
+
+
 def _stratum_variance(cell_units: DataFrame, by: Sequence[str], design: Design, lonely: str) -> DataFrame:
     """Linearised variance from unit totals ``z`` per (cell, stratum, unit).
 
@@ -121,6 +132,7 @@ def _stratum_variance(cell_units: DataFrame, by: Sequence[str], design: Design,
     unit totals are large and close together.
     """
     st = design.stratum
+    single = _lonely_term(F.col("_s"), F.col(st), lonely)
     per_stratum = cell_units.groupBy(*by, st).agg(
         F.count(F.lit(1)).alias("_k"),
         F.sum("_z").alias("_s"),
@@ -131,14 +143,6 @@ def _stratum_variance(cell_units: DataFrame, by: Sequence[str], design: Design,
     mean_m = s / m
     mean_k = s / k
     ssd = v * k + k * (mean_k - mean_m) * (mean_k - mean_m) + (m - k) * mean_m * mean_m
-    if lonely == "adjust":
-        single = s * s
-    elif lonely == "remove":
-        single = F.lit(0.0)
-    elif lonely == "fail":
-        single = F.raise_error(F.concat(F.lit("stratum with one sampling unit: "), F.col(st).cast("string")))
-    else:
-        raise ValueError(f"lonely must be 'adjust', 'remove' or 'fail', not {lonely!r}")
     contrib = F.when(m > 1, m / (m - 1) * ssd).otherwise(single)
     return joined.groupBy(*by).agg(F.sum(s).alias("_zsum"), F.sum(contrib).alias("_var"))
 
@@ -183,27 +187,73 @@ def calibrated_rows(design: Design, columns: Sequence[str]) -> DataFrame:
 def tally_post_stratified_se(design: Design, by: Sequence[str], lonely: str = "adjust") -> DataFrame:
     """Calibrated totals per cell and the linearised standard error of ``sum w'(y - ybar_p)``.
 
-    The residual of a row outside the cell is ``-w' * ybar_p``.  Rather than
-    pairing people with cells, unit totals per post-stratum are joined to the
-    cell means of the same post-stratum, so the work grows with units times
-    the cells present in each post-stratum.
+    The residual total of unit ``j`` for cell ``c`` is
+    ``z_j = a_j(c) - sum_p ybar_cp W_jp``: its calibrated weight in the cell
+    minus the cell means of its post-strata times its weight in each.  A unit
+    outside the cell still has a residual, so the per-stratum sums
+    ``sum_j z_j`` and ``sum_j z_j^2`` are expanded into parts that never pair
+    units with cells:
+
+    * ``sum_j a_j(c)`` and ``sum_j a_j(c)^2``  per cell and stratum;
+    * ``W_hp = sum_j W_jp``                     per stratum and post-stratum;
+    * ``X_chp = sum_j a_j(c) W_jp``             from each unit's own cells and post-strata;
+    * ``G_hpq = sum_j W_jp W_jq``               from each unit's own post-strata.
+
+    The last two join rows of the same unit only, so they grow with the rows
+    and not with units times cells; everything combined with the cell means
+    ``ybar_cp`` is a table of cells, strata and post-strata.
     """
     if design.domain is not None:
         raise ValueError("post-stratified standard errors of a domain are not supported")
     if not by:
         whole = replace(design, frame=design.frame.withColumn("_all", F.lit(1)))
         return tally_post_stratified_se(whole, ["_all"], lonely).drop("_all")
+    by = list(by)
     st, psu, p = design.stratum, design.psu, design.post
     rows = calibrated_rows(design, [*by, st, psu])
     cell_post = rows.groupBy(*by, p).agg(F.sum("_wc").alias("_a"))
     post_tot = rows.groupBy(p).agg(F.sum("_wc").alias("_wp"))
-    ybar = cell_post.join(post_tot, p, "inner").select(*by, p, F.try_divide(F.col("_a"), F.col("_wp")).alias("_ybar"))
-    unit_post = rows.groupBy(st, psu, p).agg(F.sum("_wc").alias("_wjp"))
-    own = rows.groupBy(*by, st, psu).agg(F.sum("_wc").alias("_z"))
-    spread = unit_post.join(ybar, p, "inner").select(
-        *by, st, psu, (-F.coalesce(F.col("_ybar"), F.lit(0.0)) * F.col("_wjp")).alias("_z")
+    ybar = cell_post.join(post_tot, p, "inner").select(
+        *by, p, F.coalesce(F.try_divide(F.col("_a"), F.col("_wp")), F.lit(0.0)).alias("_ybar")
     )
-    cell_units = own.unionByName(spread).groupBy(*by, st, psu).agg(F.sum("_z").alias("_z"))
-    var = _stratum_variance(cell_units, by, design, lonely)
+    unit_post = rows.where(F.col(p).isNotNull()).groupBy(st, psu, p).agg(
+        F.coalesce(F.sum("_wc"), F.lit(0.0)).alias("_wjp")
+    )
+    own = rows.groupBy(*by, st, psu).agg(F.coalesce(F.sum("_wc"), F.lit(0.0)).alias("_aj"))
+
+    own_sums = own.groupBy(*by, st).agg(
+        F.sum("_aj").alias("_s1"), F.sum(F.col("_aj") * F.col("_aj")).alias("_s2")
+    )
+    post_sums = unit_post.groupBy(st, p).agg(F.sum("_wjp").alias("_whp"))
+    spread_sums = ybar.join(post_sums, p, "inner").select(
+        *by, st, (-F.col("_ybar") * F.col("_whp")).alias("_s1"), F.lit(0.0).alias("_s2")
+    )
+    cross = (
+        join_null_safe(own, unit_post, [st, psu], "inner")
+        .groupBy(*by, st, p)
+        .agg(F.sum(F.col("_aj") * F.col("_wjp")).alias("_x"))
+    )
+    cross_sums = join_null_safe(cross, ybar, [*by, p], "inner").select(
+        *by, st, F.lit(0.0).alias("_s1"), (-2.0 * F.col("_ybar") * F.col("_x")).alias("_s2")
+    )
+    other = unit_post.select(st, psu, F.col(p).alias("_q"), F.col("_wjp").alias("_wjq"))
+    gram = (
+        join_null_safe(unit_post, other, [st, psu], "inner")
+        .groupBy(st, p, "_q")
+        .agg(F.sum(F.col("_wjp") * F.col("_wjq")).alias("_g"))
+    )
+    ybar_q = ybar.select(*by, F.col(p).alias("_q"), F.col("_ybar").alias("_ybar_q"))
+    gram_sums = join_null_safe(gram.join(ybar, p, "inner"), ybar_q, [*by, "_q"], "inner").select(
+        *by, st, F.lit(0.0).alias("_s1"), (F.col("_ybar") * F.col("_ybar_q") * F.col("_g")).alias("_s2")
+    )
+
+    per_stratum = (
+        own_sums.unionByName(spread_sums).unionByName(cross_sums).unionByName(gram_sums)
+        .groupBy(*by, st)
+        .agg(F.sum("_s1").alias("_s"), F.sum("_s2").alias("_ss"))
+    )
+    s, ss, m = F.col("_s"), F.col("_ss"), F.col("_m")
+    contrib = F.when(m > 1, m / (m - 1) * (ss - s * s / m)).otherwise(_lonely_term(s, F.col(st), lonely))
+    var = per_stratum.join(design.units(), st, "inner").groupBy(*by).agg(F.sum(contrib).alias("_var"))
     n = cell_post.groupBy(*by).agg(F.sum("_a").alias("n"))
-    return join_null_safe(n, var.drop("_zsum"), by).select(*by, "n", F.sqrt(F.greatest(F.col("_var"), F.lit(0.0))).alias("n_se"))
+    return join_null_safe(n, var, by).select(*by, "n", F.sqrt(F.greatest(F.col("_var"), F.lit(0.0))).alias("n_se"))
