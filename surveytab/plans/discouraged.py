@@ -47,6 +47,7 @@ def _by_reason(rows):
 
 def _by_state(spark, root, rows):
     cells = with_state_name(_split(rows, F.col("UF"), "uf"), state_names(spark, root))
+    # One row per state code here, so the single ordered window numbers a few rows.
     order = Window.orderBy(F.col("prop").asc_nulls_first(), F.col("state").asc_nulls_first(), F.col("uf"))
     return cells.select("uf", "state", "n", "prop", F.row_number().over(order).cast("int").alias("position"))
 
