@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from surveytab import DEFAULT_QUARTER, DEFAULT_YEAR
 from surveytab.functions.recode import BENEFIT_LEVELS, age_band
 from surveytab.operators.dims import state_names, with_state_name
+from surveytab.operators.estimate import replicate_estimate, replicate_long
 from surveytab.plans.common import period_design, with_benefit
 
 # Digital-inclusion items, each answered 1 yes, 2 no, 9 unknown.
@@ -48,6 +49,41 @@ def digital_inclusion(
     return named.select("uf", "state", "benefit", *DIGITAL_ITEMS)
 
 
+def digital_inclusion_se(
+    spark: SparkSession,
+    root: str,
+    year: int = DEFAULT_YEAR,
+    quarter: int = DEFAULT_QUARTER,
+    respondents: DataFrame | None = None,
+    distinct: bool = False,
+) -> DataFrame:
+    """Share answering yes to each digital-inclusion item with its bootstrap standard error, long form.
+
+    One row per state, benefit status and item, for every state and status
+    with someone answering an item; the share is over the item's own
+    respondents (null when nobody answered it).  Each person row is exploded
+    into its full-sample and replicate weights once, and the yes and answered
+    weights of all items are summed per (state, status, replicate) in that
+    one aggregation, so only cells times replicates are shuffled.
+    """
+    d = with_benefit(period_design(spark, root, year, quarter, respondents, distinct))
+    d = d.subset(F.coalesce(*[F.col(i) for i in DIGITAL_ITEMS]).isNotNull())
+    r = d.replicate_count
+    rows = d.rows([F.col("UF").alias("uf"), "benefit", *DIGITAL_ITEMS, d.weight, d.replicates])
+    measures = {}
+    for item in DIGITAL_ITEMS:
+        measures[f"_yes_{item}"] = F.col(item) == "1"
+        measures[f"_ans_{item}"] = F.col(item).isNotNull()
+    long = replicate_long(rows, ["uf", "benefit"], F.col(d.weight), F.col(d.replicates), r, measures)
+    per_item = long.select(
+        "uf", "benefit", "_r",
+        *[F.try_divide(F.col(f"_yes_{i}"), F.col(f"_ans_{i}")).alias(i) for i in DIGITAL_ITEMS],
+    ).unpivot(["uf", "benefit", "_r"], DIGITAL_ITEMS, "item", "_share")
+    est = replicate_estimate(per_item, ["uf", "benefit", "item"], F.col("_share"), r, "share")
+    named = with_state_name(est, state_names(spark, root)).where(F.col("state").isNotNull())
+    return named.select("uf", "state", "benefit", "item", "share", "share_se")
+
+
 def internet_frequency(
     spark: SparkSession,
     root: str,
