@@ -14,6 +14,7 @@ recompute reads four narrow columns and makes the upsert idempotent.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,10 +25,12 @@ from surveytab.sources.tables import table_file
 
 
 def _has_data(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+    """Whether the store at ``path`` holds any Parquet data yet (reading it finds its files)."""
+    try:
+        spark.read.parquet(path)
+    except AnalysisException:
+        return False
+    return True
 
 
 def stream_files(spark: SparkSession, folder: str, schema, pattern: str | None = None, max_files: int | None = None) -> DataFrame:
