@@ -6,6 +6,7 @@ Unit ids repeat across strata on purpose; post-stratum populations are p = 160,
 from __future__ import annotations
 
 import math
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -115,3 +116,66 @@ def test_exact_copies_count_once_but_rows_differing_in_null_position_do_not(spar
         "k string, u string, v string, weight double",
     )
     assert tally(Design(df, weight="weight"), ["k"]).collect()[0]["n"] == 2.0
+
+
+def _brute_force_post_stratified(rows):
+    """Calibrated totals and linearised variances computed directly from unit residuals per cell."""
+    base_sum, pop = {}, {}
+    for _, h, j, p, base, g in rows:
+        base_sum[p] = base_sum.get(p, 0.0) + base
+        pop[p] = POPULATIONS_BY_POST[p]
+    wc = [(h, j, p, base * pop[p] / base_sum[p], g) for _, h, j, p, base, g in rows]
+    cells = {g for *_, g in wc}
+    post_total = {}
+    for _, _, p, w, _ in wc:
+        post_total[p] = post_total.get(p, 0.0) + w
+    units = {}
+    for h, j, *_ in wc:
+        units.setdefault(h, set()).add(j)
+    out = {}
+    for c in cells:
+        in_cell = {}
+        for _, _, p, w, g in wc:
+            if g == c:
+                in_cell[p] = in_cell.get(p, 0.0) + w
+        ybar = {p: in_cell.get(p, 0.0) / post_total[p] for p in post_total}
+        z = {}
+        for h, j, p, w, g in wc:
+            z[(h, j)] = z.get((h, j), 0.0) + (w if g == c else 0.0) - ybar[p] * w
+        var = 0.0
+        for h, js in units.items():
+            zs = [z[(h, j)] for j in js]
+            m = len(zs)
+            if m == 1:
+                var += zs[0] ** 2
+            else:
+                mean = sum(zs) / m
+                var += m / (m - 1) * sum((x - mean) ** 2 for x in zs)
+        out[c] = (sum(in_cell.values()), var)
+    return out
+
+
+POPULATIONS_BY_POST = {"p1": 900, "p2": 1500, "p3": 400}
+
+
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_post_stratified_se_matches_brute_force(spark, seed):
+    rng = random.Random(seed)
+    rows = []
+    for i in range(80):
+        h = rng.choice(["A", "B", "C", "D"])
+        j = 1 if h == "D" else rng.randint(1, 4)
+        rows.append((i, h, j, rng.choice(list(POPULATIONS_BY_POST)), round(rng.uniform(1, 50), 3),
+                     rng.choice(["x", "y", "z", None])))
+    df = spark.createDataFrame(
+        [(i, h, j, p, w, w, POPULATIONS_BY_POST[p], g) for i, h, j, p, w, g in rows],
+        "id int, stratum string, psu bigint, post string, base double, weight double, pop bigint, grp string",
+    )
+    d = Design(df, weight="weight", replicates=None, stratum="stratum", psu="psu",
+               base_weight="base", post="post", population="pop")
+    got = {r["grp"]: (r["n"], r["n_se"]) for r in tally_post_stratified_se(d, ["grp"]).collect()}
+    want = _brute_force_post_stratified(rows)
+    assert got.keys() == want.keys()
+    for g, (n, var) in want.items():
+        assert math.isclose(got[g][0], n, rel_tol=1e-9)
+        assert math.isclose(got[g][1] ** 2, var, rel_tol=1e-7, abs_tol=1e-6)
