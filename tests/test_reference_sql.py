@@ -12,12 +12,13 @@ from surveytab.sources import fixed_width, report, respondents, shapes, store
 from surveytab.streaming import ingest, parse
 from tests.compare import assert_same_rows, duckdb_over, rows_of_duckdb, rows_of_spark
 
-SQL_DIR = Path(plans_pkg.__file__).parent / "sql"
+PACKAGE = Path(plans_pkg.__file__).parent.parent
+SQL_DIRS = [PACKAGE / "plans" / "sql", PACKAGE / "sources" / "sql", PACKAGE / "streaming" / "sql"]
 MODULES = [
     audits, design_checks, digital, discouraged, employment, job_search, labour, population, publish,
     fixed_width, report, respondents, shapes, store, ingest, parse,
 ]
-SQL_FILES = sorted(SQL_DIR.glob("*.sql"))
+SQL_FILES = sorted((p for d in SQL_DIRS for p in d.glob("*.sql")), key=lambda p: p.stem)
 
 
 def _function(name: str):
