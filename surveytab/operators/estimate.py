@@ -9,6 +9,8 @@
 * ``tally_linearized_se`` design-based standard error from strata and sampling
                           units: ``sum_h m_h/(m_h-1) * sum_j (z_hj - zbar_h)^2``
                           over all ``m_h`` units of stratum ``h``.
+* ``stratum_variance``    the linearised variance per cell from unit totals,
+                          shared by the linearised errors of levels and changes.
 * ``post_stratification`` and ``tally_post_stratified_se``: base weights
                           calibrated to known post-stratum populations, and
                           the linearised standard error of calibrated totals.
@@ -123,7 +125,7 @@ def _lonely_term(s: Column, stratum: Column, lonely: str) -> Column:
     raise ValueError(f"lonely must be 'adjust', 'remove' or 'fail', not {lonely!r}")
 
 
-def _stratum_variance(cell_units: DataFrame, by: Sequence[str], design: Design, lonely: str) -> DataFrame:
+def stratum_variance(cell_units: DataFrame, by: Sequence[str], design: Design, lonely: str) -> DataFrame:
     """Linearised variance from unit totals ``z`` per (cell, stratum, unit).
 
     Units of the stratum without rows in the cell have ``z = 0``; they enter
@@ -152,7 +154,7 @@ def tally_linearized_se(design: Design, by: Sequence[str], lonely: str = "adjust
     st, psu, w = design.stratum, design.psu, design.weight
     rows = design.rows([*by, st, psu, w])
     cell_units = rows.groupBy(*by, st, psu).agg(F.sum(w).alias("_z"))
-    var = _stratum_variance(cell_units, by, design, lonely)
+    var = stratum_variance(cell_units, by, design, lonely)
     return var.select(*by, F.col("_zsum").alias("n"), F.sqrt(F.greatest(F.col("_var"), F.lit(0.0))).alias("n_se"))
 
 

@@ -9,7 +9,7 @@ from surveytab import DEFAULT_QUARTER, DEFAULT_YEAR
 from surveytab.functions.recode import occupation_group
 from surveytab.operators.design import Design
 from surveytab.operators.estimate import (
-    _stratum_variance,
+    stratum_variance,
     post_stratification,
     replicate_estimate,
     replicate_long,
@@ -134,7 +134,7 @@ def quarter_change_se(
     employed = rows.where(F.col("V4010").isNotNull())
     signed = F.when(F.col("_after"), F.col("V1028")).otherwise(-F.col("V1028"))
     cell_units = employed.groupBy("UF", "Estrato", "UPA").agg(F.sum(signed).alias("_z"))
-    var = _stratum_variance(cell_units, ["UF"], d, "adjust")
+    var = stratum_variance(cell_units, ["UF"], d, "adjust")
     levels = employed.groupBy("UF").agg(
         F.sum(F.when(~F.col("_after"), F.col("V1028"))).alias("n_before"),
         F.sum(F.when(F.col("_after"), F.col("V1028"))).alias("n_after"),
