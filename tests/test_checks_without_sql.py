@@ -8,13 +8,22 @@ import os
 import numpy as np
 import pandas as pd
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from surveytab.plans.design_checks import approx_units_per_stratum, quarter_change_se
 from surveytab.sources.shapes import load_state_shapes
+from tests.conftest import data_dir
 
 
-def test_approx_units_within_five_percent(spark, root):
+@pytest.fixture(params=["sf0.01", "odd"])
+def tables(request) -> str:
+    """The sf0.01 tables, and the small tables with nulls, repeated rows and repeated keys."""
+    return os.path.join(data_dir(), request.param)
+
+
+def test_approx_units_within_five_percent(spark, tables):
+    root = tables
     got = {r["estrato"]: (r["rows"], r["units"]) for r in approx_units_per_stratum(spark, root).collect()}
     df = spark.read.parquet(os.path.join(root, "respondents.parquet"))
     exact = {
@@ -50,7 +59,8 @@ def _brute_change(root: str, year: int, quarter: int, py: int, pq_: int) -> dict
     return out
 
 
-def test_quarter_change_matches_brute_force(spark, root):
+def test_quarter_change_matches_brute_force(spark, tables):
+    root = tables
     got = {r["uf"]: (r["change"], r["change_se"]) for r in quarter_change_se(spark, root).collect()}
     want = _brute_change(root, 2022, 4, 2022, 3)
     assert got.keys() == want.keys()
@@ -59,7 +69,8 @@ def test_quarter_change_matches_brute_force(spark, root):
         assert math.isclose(got[uf][1], se, rel_tol=1e-7, abs_tol=1e-6)
 
 
-def test_state_shapes_fold_case_and_accents(spark, root):
+def test_state_shapes_fold_case_and_accents(spark, tables):
+    root = tables
     shapes = load_state_shapes(spark, root, 2020)
     raw = spark.read.parquet(os.path.join(root, "state_shapes.parquet")).where("year = 2020")
     assert shapes.count() == raw.count()

@@ -6,6 +6,7 @@ import os
 import tempfile
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from surveytab.plans.publish import REPORT_TABLES, publish_report_tables
@@ -19,6 +20,7 @@ from surveytab.sources.fixed_width import (
 )
 from surveytab.sources.report import parse_series_lines, read_report_files
 from surveytab.sources.store import build_person_store, merge_delivery, read_store
+from tests.conftest import data_dir
 
 NUMERIC = {name: kind for name, kind in PARSED_FIELDS if kind != "string"}
 
@@ -82,7 +84,9 @@ def test_cut_matches_plain_python_on_odd_records(spark):
     assert short == {3: 7, 4: 4, 5: 0}
 
 
-def test_parse_release_matches_plain_python_on_whole_table(spark, root):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_parse_release_matches_plain_python_on_whole_table(spark, folder):
+    root = os.path.join(data_dir(), folder)
     out = tempfile.mkdtemp(prefix="parse-")
     parsed = {r["line_no"]: r.asDict() for r in parse_microdata_release(spark, root, out).collect()}
     lines = pq.read_table(os.path.join(root, "microdata_lines.parquet")).to_pylist()
