@@ -130,6 +130,16 @@ def order_levels_by_measure(df: DataFrame, column: str, measure: str, name: str
     return means.select(column, F.row_number().over(order).cast("int").alias(name))
 
 
+def one_row_per(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per ``keys``: the smallest by the other columns, so repeated keys resolve the same way every run.
+
+    Meant for small lookup tables whose key should be unique; the row is picked
+    by one aggregation, not by arrival order.
+    """
+    rest = [c for c in df.columns if c not in keys]
+    return df.groupBy(*keys).agg(F.min(F.struct(*rest)).alias("_row")).select(*keys, "_row.*")
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join on the shared ``keys`` where null keys match each other; key columns come from ``left``
     (from ``right`` for a right join)."""

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from surveytab.operators.dims import broadcast_if_small
+from surveytab.operators.tables import one_row_per
 from surveytab.session import new_run_dir
 from surveytab.sources.tables import read_table
 
@@ -40,7 +41,7 @@ CARRIAGE_RETURN = "0D"
 
 def layouts_by_release(layout_fields: DataFrame, fields=PARSED_FIELDS) -> DataFrame:
     """One row per release: ``_w`` (the layout's total width) and a ``(start, width)`` struct per field."""
-    layout = layout_fields.dropDuplicates(["release", "name"])
+    layout = one_row_per(layout_fields, ["release", "name"])
     spec = F.struct(F.col("start").alias("start"), F.col("width").alias("width"))
     aggs = [F.max(F.when(F.col("name") == F.lit(name), spec)).alias(f"_f_{name}") for name, _ in fields]
     return layout.groupBy("release").agg(F.max(F.col("start") + F.col("width") - 1).alias("_w"), *aggs)

@@ -147,3 +147,13 @@ def test_levels_by_measure_and_null_safe_join(spark):
     right_join = sorted((r["k"] or "", r["b"]) for r in join_null_safe(left, right, ["k"], "right").collect())
     assert right_join == [("", 10.0), ("y", 20.0)]
     assert _values(spark, ["1º trimestre 2012"], lambda c: substring_range(c, 14, 19)) == ["2012"]
+
+
+def test_one_row_per_key_is_the_smallest_whatever_the_order(spark):
+    from surveytab.operators.tables import one_row_per
+
+    rows = [("r1", "UF", 5, 2), ("r1", "UF", 1, 2), ("r1", "V2009", 9, 3), ("r2", "UF", 1, 2)]
+    for ordered in (rows, list(reversed(rows))):
+        df = spark.createDataFrame(ordered, "release string, name string, start int, width int").repartition(3)
+        got = sorted(tuple(r) for r in one_row_per(df, ["release", "name"]).collect())
+        assert got == [("r1", "UF", 1, 2), ("r1", "V2009", 9, 3), ("r2", "UF", 1, 2)]
