@@ -1,9 +1,9 @@
 """Discouraged workers: people who wanted work and were available but did not search,
 for one of the four discouragement reasons.
 
-Every split of one quarter is computed from one set of distinct domain rows, so
-when the splits are combined (``discouraged_profile``) Spark scans and
-de-duplicates once and reuses that shuffle for each split.
+Every split of one quarter is computed from one set of distinct domain rows;
+``discouraged_profile`` sums all splits in one aggregation over those rows, so
+the quarter is scanned and de-duplicated once.
 """
 
 from __future__ import annotations
@@ -20,9 +20,9 @@ from surveytab.functions.recode import (
     age_band,
     label_codes,
 )
-from surveytab.operators.dims import state_names, with_state_name
+from surveytab.operators.dims import broadcast_if_small, state_names, with_state_name
 from surveytab.operators.estimate import tally_linearized_se, tally_replicate_se
-from surveytab.operators.tables import share_of_total
+from surveytab.operators.tables import share_of_total, share_within
 from surveytab.plans.common import discouraged, period_design
 
 _SPLIT_COLUMNS = ["UF", "V4074A", "V2007", "V2010", "V3009A", "V2009", "V1028"]
@@ -97,21 +97,40 @@ def discouraged_by_age(spark: SparkSession, root: str, year: int = DEFAULT_YEAR,
 
 
 def discouraged_profile(spark: SparkSession, root: str, year: int = DEFAULT_YEAR, quarter: int = DEFAULT_QUARTER) -> DataFrame:
-    """All discouraged-worker splits of one quarter in one long table."""
+    """All discouraged-worker splits of one quarter in one long table.
+
+    Each distinct row is expanded into one (dimension, key) pair per split and
+    every split is summed in the same aggregation, so the quarter is scanned
+    and de-duplicated once and only partial sums per key are shuffled.  Reason
+    codes and state codes are labelled after the sums; people without a
+    schooling answer or an age band leave those two splits' denominators.
+    """
     rows = discouraged_rows(spark, root, year, quarter)
-    parts = [
-        ("reason", _by_reason(rows), F.col("reason")),
-        ("state", _by_state(spark, root, rows), F.coalesce(F.col("state"), F.col("uf"))),
-        ("sex", _by_sex(rows), F.col("sex")),
-        ("race", _by_race(rows), F.col("race")),
-        ("education", _by_education(rows), F.col("education")),
-        ("age", _by_age(rows), F.col("age_band")),
+    keys = [
+        ("reason", F.col("V4074A")),
+        ("state", F.col("UF")),
+        ("sex", label_codes(F.col("V2007"), SEX_LABELS)),
+        ("race", label_codes(F.col("V2010"), RACE_LABELS)),
+        ("education", label_codes(F.col("V3009A"), SCHOOLING_LABELS)),
+        ("age", age_band(F.col("V2009"))),
     ]
-    out = None
-    for dim, df, category in parts:
-        part = df.select(F.lit(dim).alias("dimension"), category.alias("category"), "n", "prop")
-        out = part if out is None else out.unionByName(part)
-    return out
+    pairs = F.explode(F.array(*[F.struct(F.lit(d).alias("dimension"), k.cast("string").alias("key")) for d, k in keys]))
+    cells = (
+        rows.select(pairs.alias("_pair"), "V1028")
+        .select("_pair.dimension", "_pair.key", "V1028")
+        .groupBy("dimension", "key")
+        .agg(F.sum("V1028").alias("n"))
+        .where(~(F.col("dimension").isin("education", "age") & F.col("key").isNull()))
+    )
+    names = broadcast_if_small(state_names(spark, root))
+    named = cells.join(names, (F.col("dimension") == F.lit("state")) & (F.col("key") == F.col("uf")), "left")
+    category = (
+        F.when(F.col("dimension") == "reason", label_codes(F.col("key"), DISCOURAGEMENT_REASONS))
+        .when(F.col("dimension") == "state", F.coalesce(F.col("state"), F.col("key")))
+        .otherwise(F.col("key"))
+    )
+    out = share_within(named.select("dimension", category.alias("category"), "n"), "n", ["dimension"], "prop")
+    return out.select("dimension", "category", "n", "prop")
 
 
 def _rate_aggs():
