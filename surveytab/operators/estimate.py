@@ -140,7 +140,7 @@ def stratum_variance(cell_units: DataFrame, by: Sequence[str], design: Design, l
         F.sum("_z").alias("_s"),
         F.var_pop("_z").alias("_v"),
     )
-    joined = per_stratum.join(design.units(), st, "inner")
+    joined = join_null_safe(per_stratum, design.units(), [st], "inner")
     k, s, v, m = F.col("_k"), F.col("_s"), F.col("_v"), F.col("_m")
     mean_m = s / m
     mean_k = s / k
@@ -178,12 +178,20 @@ def post_stratification(design: Design) -> DataFrame:
 def calibrated_rows(design: Design, columns: Sequence[str]) -> DataFrame:
     """Distinct rows with ``_wc``, the base weight times its post-stratum's calibration factor.
 
-    The factors come from all rows of the period, whatever the domain.
+    The factors come from all rows of the period, whatever the domain; rows
+    without a post-stratum have no known population and get no calibrated
+    weight, so they are left out.  The factors are summed from the same
+    distinct rows that receive them, so the period is scanned and
+    de-duplicated once.
     """
-    p = design.post
-    rows = design.rows(list(dict.fromkeys([*columns, p, design.base_weight])), in_domain=False)
-    factors = post_stratification(design).select(p, "factor")
-    return rows.join(factors, p, "left").withColumn("_wc", F.col(design.base_weight) * F.col("factor")).drop("factor")
+    p, pop, base = design.post, design.population, design.base_weight
+    frame = replace(design, frame=design.frame.where(F.col(p).isNotNull()))
+    rows = frame.rows(list(dict.fromkeys([*columns, p, pop, base])), in_domain=False)
+    factors = rows.groupBy(p).agg(
+        F.try_divide(F.max(pop).cast("double"), F.sum(base)).alias("factor")
+    )
+    out = rows.join(factors, p, "left").withColumn("_wc", F.col(base) * F.col("factor")).drop("factor")
+    return out.drop(pop) if pop not in columns else out
 
 
 def tally_post_stratified_se(design: Design, by: Sequence[str], lonely: str = "adjust") -> DataFrame:
@@ -256,6 +264,6 @@ def tally_post_stratified_se(design: Design, by: Sequence[str], lonely: str = "a
     )
     s, ss, m = F.col("_s"), F.col("_ss"), F.col("_m")
     contrib = F.when(m > 1, m / (m - 1) * (ss - s * s / m)).otherwise(_lonely_term(s, F.col(st), lonely))
-    var = per_stratum.join(design.units(), st, "inner").groupBy(*by).agg(F.sum(contrib).alias("_var"))
+    var = join_null_safe(per_stratum, design.units(), [st], "inner").groupBy(*by).agg(F.sum(contrib).alias("_var"))
     n = cell_post.groupBy(*by).agg(F.sum("_a").alias("n"))
     return join_null_safe(n, var, by).select(*by, "n", F.sqrt(F.greatest(F.col("_var"), F.lit(0.0))).alias("n_se"))

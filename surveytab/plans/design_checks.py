@@ -18,6 +18,7 @@ from surveytab.operators.estimate import (
     tally_post_stratified_se,
     tally_replicate_se,
 )
+from surveytab.operators.tables import join_null_safe
 from surveytab.plans.common import period_design, with_benefit
 from surveytab.sources.respondents import read_respondents
 
@@ -131,13 +132,26 @@ def quarter_change_se(
     both = df.where(after | before).withColumn("_after", after)
     d = Design(both)
     rows = d.rows(["UF", "Estrato", "UPA", "V1008", "V1014", "_after", "V4010", "V1028"])
-    employed = rows.where(F.col("V4010").isNotNull())
+    # Employment is a condition inside the sums, not a filter, so every branch
+    # below reads the same distinct rows and the quarters are scanned once.
+    employed = F.col("V4010").isNotNull()
     signed = F.when(F.col("_after"), F.col("V1028")).otherwise(-F.col("V1028"))
-    cell_units = employed.groupBy("UF", "Estrato", "UPA").agg(F.sum(signed).alias("_z"))
+    cell_units = (
+        rows.groupBy("UF", "Estrato", "UPA")
+        .agg(F.sum(F.when(employed, signed)).alias("_z"), F.count_if(employed).alias("_e"))
+        .where(F.col("_e") > 0)
+        .drop("_e")
+    )
     var = stratum_variance(cell_units, ["UF"], d, "adjust")
-    levels = employed.groupBy("UF").agg(
-        F.sum(F.when(~F.col("_after"), F.col("V1028"))).alias("n_before"),
-        F.sum(F.when(F.col("_after"), F.col("V1028"))).alias("n_after"),
+    levels = (
+        rows.groupBy("UF")
+        .agg(
+            F.sum(F.when(employed & ~F.col("_after"), F.col("V1028"))).alias("n_before"),
+            F.sum(F.when(employed & F.col("_after"), F.col("V1028"))).alias("n_after"),
+            F.count_if(employed).alias("_e"),
+        )
+        .where(F.col("_e") > 0)
+        .drop("_e")
     )
     shared = (
         rows.groupBy("UF", "UPA", "V1008", "V1014")
@@ -145,7 +159,7 @@ def quarter_change_se(
         .groupBy("UF")
         .agg(F.count_if(F.col("_q") == 2).alias("shared_households"))
     )
-    out = levels.join(var, "UF", "left").join(shared, "UF", "left")
+    out = join_null_safe(join_null_safe(levels, var, ["UF"]), shared, ["UF"])
     return out.select(
         F.col("UF").alias("uf"),
         F.lit(previous_year * 10 + previous_quarter).alias("before"),

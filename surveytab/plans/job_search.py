@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from surveytab import DEFAULT_QUARTER, DEFAULT_YEAR
 from surveytab.functions.recode import BENEFIT_LEVELS, SEARCH_METHOD_MERGES
 from surveytab.operators.dims import broadcast_if_small, state_names, with_state_name
-from surveytab.operators.tables import order_levels, share_within, stacked_offsets, widen
+from surveytab.operators.tables import reader_order, share_within, stacked_offsets, widen
 from surveytab.plans.common import period_design, with_benefit
 from surveytab.sources.tables import read_table
 
@@ -67,9 +67,11 @@ def job_search_chart_data(spark: SparkSession, root: str, year: int = DEFAULT_YE
     shares = with_state_name(_state_benefit_shares(spark, root, year, quarter), state_names(spark, root))
     shares = shares.where(F.col("state").isNotNull())
     stacked = stacked_offsets(shares, ["benefit", "uf"], [F.col("method").desc()], "share")
-    positions = order_levels(shares, "state", "state_position")
-    return stacked.join(positions, "state", "left").select(
-        "benefit", "uf", "state", "method", "share", "start", "end", "state_position"
+    # States numbered in reader order over the segment rows (states x panels x
+    # methods), so the shares are computed once rather than joined to themselves.
+    position = F.dense_rank().over(Window.orderBy(reader_order(F.col("state")), F.col("state")))
+    return stacked.select(
+        "benefit", "uf", "state", "method", "share", "start", "end", position.cast("int").alias("state_position")
     )
 
 
