@@ -60,3 +60,21 @@ def test_lookup_beyond_its_bound_is_not_broadcast(spark):
         assert small.count() == large.count() == 20
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+
+
+def _static_plan(spark, df) -> str:
+    """The physical plan without adaptive execution, where reused shuffles are visible."""
+    previous = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        return df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", previous)
+
+
+@pytest.mark.parametrize("name,fn", ANALYSES, ids=[n for n, _ in ANALYSES])
+def test_person_rows_are_read_whole_at_most_once(spark, small_root, name, fn):
+    """Branches of one analysis share one scan of whole person rows (narrow scans may be added)."""
+    plan = _static_plan(spark, fn(spark, small_root))
+    wide = [l for l in plan.splitlines() if "FileScan" in l and "respondents.parquet" in l and "V2007" in l]
+    assert len(wide) <= 1
