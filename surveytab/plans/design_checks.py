@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from surveytab import DEFAULT_QUARTER, DEFAULT_YEAR
-from surveytab.functions.recode import occupation_group
+from surveytab.functions.recode import occupation_group, sector_of
 from surveytab.operators.design import Design
 from surveytab.operators.estimate import (
     stratum_variance,
@@ -72,21 +72,31 @@ def post_stratified_tally_se(spark: SparkSession, root: str, year: int = DEFAULT
     return tally_post_stratified_se(period_design(spark, root, year, quarter), ["UF", "V2007"])
 
 
-def occupation_mix_se(spark: SparkSession, root: str, year: int = DEFAULT_YEAR, quarter: int = DEFAULT_QUARTER) -> DataFrame:
-    """Occupation-group shares per state with bootstrap standard errors of the shares.
+def _group_shares_se(design: Design, name: str) -> DataFrame:
+    """Shares of the levels of ``name`` within each state, with bootstrap standard errors.
 
-    Cell and state totals are taken per replicate in long form; state totals
-    are sums of the cells, so person rows are aggregated once.
+    Cell totals are taken per replicate in long form; state totals are sums of
+    the cells, so person rows are aggregated once.
     """
-    d = period_design(spark, root, year, quarter).subset(F.col("V4010").isNotNull())
-    d = d.with_columns({"grp": occupation_group(F.col("V4010"))})
-    r = d.replicate_count
-    rows = d.rows(["UF", "grp", d.weight, d.replicates])
-    cells = replicate_long(rows, ["UF", "grp"], F.col(d.weight), F.col(d.replicates), r, {"_t": None})
+    r = design.replicate_count
+    rows = design.rows(["UF", name, design.weight, design.replicates])
+    cells = replicate_long(rows, ["UF", name], F.col(design.weight), F.col(design.replicates), r, {"_t": None})
     states = cells.groupBy("UF", "_r").agg(F.sum("_t").alias("_s"))
     joined = cells.join(states, ["UF", "_r"], "inner")
-    est = replicate_estimate(joined, ["UF", "grp"], F.try_divide(F.col("_t"), F.col("_s")), r, "share")
-    return est.select(F.col("UF").alias("uf"), "grp", "share", "share_se")
+    est = replicate_estimate(joined, ["UF", name], F.try_divide(F.col("_t"), F.col("_s")), r, "share")
+    return est.select(F.col("UF").alias("uf"), name, "share", "share_se")
+
+
+def occupation_mix_se(spark: SparkSession, root: str, year: int = DEFAULT_YEAR, quarter: int = DEFAULT_QUARTER) -> DataFrame:
+    """Occupation-group shares per state with bootstrap standard errors of the shares."""
+    d = period_design(spark, root, year, quarter).subset(F.col("V4010").isNotNull())
+    return _group_shares_se(d.with_columns({"grp": occupation_group(F.col("V4010"))}), "grp")
+
+
+def sector_mix_se(spark: SparkSession, root: str, year: int = DEFAULT_YEAR, quarter: int = DEFAULT_QUARTER) -> DataFrame:
+    """Economic-sector shares per state with bootstrap standard errors, over classifiable activity codes."""
+    d = period_design(spark, root, year, quarter).with_columns({"sector": sector_of(F.col("V4013"))})
+    return _group_shares_se(d.subset(F.col("sector").isNotNull()), "sector")
 
 
 def formal_contract_rate_se(spark: SparkSession, root: str, year: int = DEFAULT_YEAR, quarter: int = DEFAULT_QUARTER) -> DataFrame:
