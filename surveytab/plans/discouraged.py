@@ -21,7 +21,7 @@ from surveytab.functions.recode import (
     label_codes,
 )
 from surveytab.operators.dims import broadcast_if_small, state_names, with_state_name
-from surveytab.operators.estimate import tally_linearized_se, tally_replicate_se
+from surveytab.operators.estimate import replicate_estimate, replicate_long, tally_linearized_se, tally_replicate_se
 from surveytab.operators.tables import share_of_total, share_within
 from surveytab.plans.common import discouraged, period_design
 
@@ -150,6 +150,29 @@ def discouraged_rate_by_state(spark: SparkSession, root: str, year: int = DEFAUL
     return with_state_name(cells, state_names(spark, root)).select("uf", "state", "discouraged", "base", "rate")
 
 
+def discouraged_rate_by_state_se(
+    spark: SparkSession, root: str, year: int = DEFAULT_YEAR, quarter: int = DEFAULT_QUARTER
+) -> DataFrame:
+    """Discouraged people over each state's population aged 14 or more, with its bootstrap standard error.
+
+    Only rows that enter the numerator or the denominator are expanded into
+    their full-sample and replicate weights; both sums are taken per (state,
+    replicate) in one aggregation, and the rate of every replicate is set
+    against the full-sample rate.
+    """
+    d = period_design(spark, root, year, quarter).with_columns({"_disc": discouraged()})
+    d = d.subset(F.col("_disc") | (F.col("V2009") >= 14))
+    r = d.replicate_count
+    rows = d.rows(["UF", "_disc", "V2009", d.weight, d.replicates])
+    long = replicate_long(
+        rows, ["UF"], F.col(d.weight), F.col(d.replicates), r,
+        {"_d": F.col("_disc"), "_b": F.coalesce(F.col("V2009") >= 14, F.lit(False))},
+    )
+    est = replicate_estimate(long, ["UF"], F.try_divide(F.col("_d"), F.col("_b")), r, "rate")
+    named = with_state_name(est.withColumnRenamed("UF", "uf"), state_names(spark, root))
+    return named.select("uf", "state", "rate", "rate_se")
+
+
 def discouraged_by_quarter(spark: SparkSession, root: str) -> DataFrame:
     """Estimated discouraged people and their rate in the population aged 14 or more, every quarter."""
     d = period_design(spark, root, None, None).with_columns({"_disc": discouraged()})
