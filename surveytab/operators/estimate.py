@@ -226,7 +226,7 @@ def tally_post_stratified_se(design: Design, by: Sequence[str], lonely: str = "a
     ybar = cell_post.join(post_tot, p, "inner").select(
         *by, p, F.coalesce(F.try_divide(F.col("_a"), F.col("_wp")), F.lit(0.0)).alias("_ybar")
     )
-    unit_post = rows.where(F.col(p).isNotNull()).groupBy(st, psu, p).agg(
+    unit_post = rows.groupBy(st, psu, p).agg(
         F.coalesce(F.sum("_wc"), F.lit(0.0)).alias("_wjp")
     )
     own = rows.groupBy(*by, st, psu).agg(F.coalesce(F.sum("_wc"), F.lit(0.0)).alias("_aj"))
