@@ -23,9 +23,17 @@ from surveytab.plans.common import period_design, with_benefit
 from surveytab.sources.respondents import read_respondents
 
 
-def survey_design_summary(spark: SparkSession, root: str, year: int = DEFAULT_YEAR, quarter: int = DEFAULT_QUARTER) -> DataFrame:
+def survey_design_summary(
+    spark: SparkSession,
+    root: str,
+    year: int = DEFAULT_YEAR,
+    quarter: int = DEFAULT_QUARTER,
+    respondents: DataFrame | None = None,
+    distinct: bool = False,
+) -> DataFrame:
     """Per stratum of one quarter: rows, distinct sampling units, final and base weight totals."""
-    rows = period_design(spark, root, year, quarter).rows(["Estrato", "UPA", "V1028", "V1027"])
+    design = period_design(spark, root, year, quarter, respondents, distinct)
+    rows = design.rows(["Estrato", "UPA", "V1028", "V1027"])
     return rows.groupBy(F.col("Estrato").alias("estrato")).agg(
         F.count(F.lit(1)).alias("rows"),
         F.countDistinct("UPA").alias("units"),
@@ -47,29 +55,67 @@ def approx_units_per_stratum(spark: SparkSession, root: str, relative_sd: float
     )
 
 
-def weighted_tally(spark: SparkSession, root: str, year: int = DEFAULT_YEAR, quarter: int = DEFAULT_QUARTER) -> DataFrame:
+def weighted_tally(
+    spark: SparkSession,
+    root: str,
+    year: int = DEFAULT_YEAR,
+    quarter: int = DEFAULT_QUARTER,
+    respondents: DataFrame | None = None,
+    distinct: bool = False,
+) -> DataFrame:
     """Estimated population per observed (state, colour or race)."""
-    return tally(period_design(spark, root, year, quarter), ["UF", "V2010"])
+    return tally(period_design(spark, root, year, quarter, respondents, distinct), ["UF", "V2010"])
 
 
-def tally_se_replicate(spark: SparkSession, root: str, year: int = DEFAULT_YEAR, quarter: int = DEFAULT_QUARTER) -> DataFrame:
+def tally_se_replicate(
+    spark: SparkSession,
+    root: str,
+    year: int = DEFAULT_YEAR,
+    quarter: int = DEFAULT_QUARTER,
+    respondents: DataFrame | None = None,
+    distinct: bool = False,
+) -> DataFrame:
     """Estimated population per state and sex with bootstrap standard errors."""
-    return tally_replicate_se(period_design(spark, root, year, quarter), ["UF", "V2007"])
+    design = period_design(spark, root, year, quarter, respondents, distinct)
+    return tally_replicate_se(design, ["UF", "V2007"])
 
 
-def tally_se_linearized(spark: SparkSession, root: str, year: int = DEFAULT_YEAR, quarter: int = DEFAULT_QUARTER) -> DataFrame:
+def tally_se_linearized(
+    spark: SparkSession,
+    root: str,
+    year: int = DEFAULT_YEAR,
+    quarter: int = DEFAULT_QUARTER,
+    respondents: DataFrame | None = None,
+    distinct: bool = False,
+) -> DataFrame:
     """Estimated population per state and sex with design-based (linearised) standard errors."""
-    return tally_linearized_se(period_design(spark, root, year, quarter), ["UF", "V2007"])
+    design = period_design(spark, root, year, quarter, respondents, distinct)
+    return tally_linearized_se(design, ["UF", "V2007"])
 
 
-def post_stratify(spark: SparkSession, root: str, year: int = DEFAULT_YEAR, quarter: int = DEFAULT_QUARTER) -> DataFrame:
+def post_stratify(
+    spark: SparkSession,
+    root: str,
+    year: int = DEFAULT_YEAR,
+    quarter: int = DEFAULT_QUARTER,
+    respondents: DataFrame | None = None,
+    distinct: bool = False,
+) -> DataFrame:
     """Calibration factor of base weights to the known population of each post-stratum."""
-    return post_stratification(period_design(spark, root, year, quarter))
+    return post_stratification(period_design(spark, root, year, quarter, respondents, distinct))
 
 
-def post_stratified_tally_se(spark: SparkSession, root: str, year: int = DEFAULT_YEAR, quarter: int = DEFAULT_QUARTER) -> DataFrame:
+def post_stratified_tally_se(
+    spark: SparkSession,
+    root: str,
+    year: int = DEFAULT_YEAR,
+    quarter: int = DEFAULT_QUARTER,
+    respondents: DataFrame | None = None,
+    distinct: bool = False,
+) -> DataFrame:
     """Calibrated population per state and sex with linearised standard errors."""
-    return tally_post_stratified_se(period_design(spark, root, year, quarter), ["UF", "V2007"])
+    design = period_design(spark, root, year, quarter, respondents, distinct)
+    return tally_post_stratified_se(design, ["UF", "V2007"])
 
 
 def _group_shares_se(design: Design, name: str) -> DataFrame:
@@ -87,24 +133,47 @@ def _group_shares_se(design: Design, name: str) -> DataFrame:
     return est.select(F.col("UF").alias("uf"), name, "share", "share_se")
 
 
-def occupation_mix_se(spark: SparkSession, root: str, year: int = DEFAULT_YEAR, quarter: int = DEFAULT_QUARTER) -> DataFrame:
+def occupation_mix_se(
+    spark: SparkSession,
+    root: str,
+    year: int = DEFAULT_YEAR,
+    quarter: int = DEFAULT_QUARTER,
+    respondents: DataFrame | None = None,
+    distinct: bool = False,
+) -> DataFrame:
     """Occupation-group shares per state with bootstrap standard errors of the shares."""
-    d = period_design(spark, root, year, quarter).subset(F.col("V4010").isNotNull())
+    d = period_design(spark, root, year, quarter, respondents, distinct).subset(F.col("V4010").isNotNull())
     return _group_shares_se(d.with_columns({"grp": occupation_group(F.col("V4010"))}), "grp")
 
 
-def sector_mix_se(spark: SparkSession, root: str, year: int = DEFAULT_YEAR, quarter: int = DEFAULT_QUARTER) -> DataFrame:
+def sector_mix_se(
+    spark: SparkSession,
+    root: str,
+    year: int = DEFAULT_YEAR,
+    quarter: int = DEFAULT_QUARTER,
+    respondents: DataFrame | None = None,
+    distinct: bool = False,
+) -> DataFrame:
     """Economic-sector shares per state with bootstrap standard errors, over classifiable activity codes."""
-    d = period_design(spark, root, year, quarter).with_columns({"sector": sector_of(F.col("V4013"))})
+    design = period_design(spark, root, year, quarter, respondents, distinct)
+    d = design.with_columns({"sector": sector_of(F.col("V4013"))})
     return _group_shares_se(d.subset(F.col("sector").isNotNull()), "sector")
 
 
-def formal_contract_rate_se(spark: SparkSession, root: str, year: int = DEFAULT_YEAR, quarter: int = DEFAULT_QUARTER) -> DataFrame:
+def formal_contract_rate_se(
+    spark: SparkSession,
+    root: str,
+    year: int = DEFAULT_YEAR,
+    quarter: int = DEFAULT_QUARTER,
+    respondents: DataFrame | None = None,
+    distinct: bool = False,
+) -> DataFrame:
     """Signed work-card rate per state and benefit status with its bootstrap standard error.
 
     The rate is taken over rows answering yes or no, so it is 0 or 1 when one answer is absent.
     """
-    d = with_benefit(period_design(spark, root, year, quarter)).subset(F.col("V4029").isin("1", "2"))
+    design = period_design(spark, root, year, quarter, respondents, distinct)
+    d = with_benefit(design).subset(F.col("V4029").isin("1", "2"))
     r = d.replicate_count
     rows = d.rows([F.col("UF").alias("uf"), "benefit", "V4029", d.weight, d.replicates])
     long = replicate_long(

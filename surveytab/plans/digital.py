@@ -93,7 +93,8 @@ def internet_frequency(
     distinct: bool = False,
 ) -> DataFrame:
     """Share answering 1 (every day) on the internet-use item, per state, one column per benefit status."""
-    d = with_benefit(period_design(spark, root, year, quarter, respondents, distinct)).subset(F.col("S07001A").isNotNull())
+    design = period_design(spark, root, year, quarter, respondents, distinct)
+    d = with_benefit(design).subset(F.col("S07001A").isNotNull())
     rows = d.rows(["UF", "benefit", "S07001A", "V1028"])
     w = F.col("V1028")
     aggs = []
@@ -108,9 +109,17 @@ def internet_frequency(
     return with_state_name(shares, state_names(spark, root)).select("uf", "state", *BENEFIT_LEVELS)
 
 
-def digital_inclusion_by_age(spark: SparkSession, root: str, year: int = DEFAULT_YEAR, quarter: int = DEFAULT_QUARTER) -> DataFrame:
+def digital_inclusion_by_age(
+    spark: SparkSession,
+    root: str,
+    year: int = DEFAULT_YEAR,
+    quarter: int = DEFAULT_QUARTER,
+    respondents: DataFrame | None = None,
+    distinct: bool = False,
+) -> DataFrame:
     """Share answering yes to each digital-inclusion item by age band, long form."""
-    d = period_design(spark, root, year, quarter).with_columns({"age_band": age_band(F.col("V2009"))})
+    design = period_design(spark, root, year, quarter, respondents, distinct)
+    d = design.with_columns({"age_band": age_band(F.col("V2009"))})
     d = d.subset(F.col("age_band").isNotNull())
     rows = d.rows(["age_band", *DIGITAL_ITEMS, "V1028"])
     cells = rows.groupBy("age_band").agg(*_item_aggs(DIGITAL_ITEMS))

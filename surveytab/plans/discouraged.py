@@ -28,9 +28,17 @@ from surveytab.plans.common import discouraged, period_design
 _SPLIT_COLUMNS = ["UF", "V4074A", "V2007", "V2010", "V3009A", "V2009", "V1028"]
 
 
-def discouraged_rows(spark: SparkSession, root: str, year: int, quarter: int) -> DataFrame:
+def discouraged_rows(
+    spark: SparkSession,
+    root: str,
+    year: int,
+    quarter: int,
+    respondents: DataFrame | None = None,
+    distinct: bool = False,
+) -> DataFrame:
     """Distinct rows of discouraged people of one quarter, with the columns every split needs."""
-    return period_design(spark, root, year, quarter).subset(discouraged()).rows(_SPLIT_COLUMNS)
+    design = period_design(spark, root, year, quarter, respondents, distinct)
+    return design.subset(discouraged()).rows(_SPLIT_COLUMNS)
 
 
 def _split(rows: DataFrame, key, name: str, drop_null: bool = False) -> DataFrame:
@@ -68,35 +76,84 @@ def _by_age(rows):
     return _split(rows, age_band(F.col("V2009")), "age_band", drop_null=True)
 
 
-def discouraged_by_reason(spark: SparkSession, root: str, year: int = DEFAULT_YEAR, quarter: int = DEFAULT_QUARTER) -> DataFrame:
+def discouraged_by_reason(
+    spark: SparkSession,
+    root: str,
+    year: int = DEFAULT_YEAR,
+    quarter: int = DEFAULT_QUARTER,
+    respondents: DataFrame | None = None,
+    distinct: bool = False,
+) -> DataFrame:
     """Split of discouraged people across the four reasons; shares sum to one."""
-    return _by_reason(discouraged_rows(spark, root, year, quarter))
+    return _by_reason(discouraged_rows(spark, root, year, quarter, respondents, distinct))
 
 
-def discouraged_by_state(spark: SparkSession, root: str, year: int = DEFAULT_YEAR, quarter: int = DEFAULT_QUARTER) -> DataFrame:
+def discouraged_by_state(
+    spark: SparkSession,
+    root: str,
+    year: int = DEFAULT_YEAR,
+    quarter: int = DEFAULT_QUARTER,
+    respondents: DataFrame | None = None,
+    distinct: bool = False,
+) -> DataFrame:
     """Each state's share of all discouraged people, with states numbered by that share."""
-    return _by_state(spark, root, discouraged_rows(spark, root, year, quarter))
+    return _by_state(spark, root, discouraged_rows(spark, root, year, quarter, respondents, distinct))
 
 
-def discouraged_by_sex(spark: SparkSession, root: str, year: int = DEFAULT_YEAR, quarter: int = DEFAULT_QUARTER) -> DataFrame:
-    return _by_sex(discouraged_rows(spark, root, year, quarter))
+def discouraged_by_sex(
+    spark: SparkSession,
+    root: str,
+    year: int = DEFAULT_YEAR,
+    quarter: int = DEFAULT_QUARTER,
+    respondents: DataFrame | None = None,
+    distinct: bool = False,
+) -> DataFrame:
+    return _by_sex(discouraged_rows(spark, root, year, quarter, respondents, distinct))
 
 
-def discouraged_by_race(spark: SparkSession, root: str, year: int = DEFAULT_YEAR, quarter: int = DEFAULT_QUARTER) -> DataFrame:
-    return _by_race(discouraged_rows(spark, root, year, quarter))
+def discouraged_by_race(
+    spark: SparkSession,
+    root: str,
+    year: int = DEFAULT_YEAR,
+    quarter: int = DEFAULT_QUARTER,
+    respondents: DataFrame | None = None,
+    distinct: bool = False,
+) -> DataFrame:
+    return _by_race(discouraged_rows(spark, root, year, quarter, respondents, distinct))
 
 
-def discouraged_by_education(spark: SparkSession, root: str, year: int = DEFAULT_YEAR, quarter: int = DEFAULT_QUARTER) -> DataFrame:
+def discouraged_by_education(
+    spark: SparkSession,
+    root: str,
+    year: int = DEFAULT_YEAR,
+    quarter: int = DEFAULT_QUARTER,
+    respondents: DataFrame | None = None,
+    distinct: bool = False,
+) -> DataFrame:
     """Split by schooling; people without a schooling answer leave the denominator."""
-    return _by_education(discouraged_rows(spark, root, year, quarter))
+    return _by_education(discouraged_rows(spark, root, year, quarter, respondents, distinct))
 
 
-def discouraged_by_age(spark: SparkSession, root: str, year: int = DEFAULT_YEAR, quarter: int = DEFAULT_QUARTER) -> DataFrame:
+def discouraged_by_age(
+    spark: SparkSession,
+    root: str,
+    year: int = DEFAULT_YEAR,
+    quarter: int = DEFAULT_QUARTER,
+    respondents: DataFrame | None = None,
+    distinct: bool = False,
+) -> DataFrame:
     """Split by age band; ages in no band leave the denominator."""
-    return _by_age(discouraged_rows(spark, root, year, quarter))
+    return _by_age(discouraged_rows(spark, root, year, quarter, respondents, distinct))
 
 
-def discouraged_profile(spark: SparkSession, root: str, year: int = DEFAULT_YEAR, quarter: int = DEFAULT_QUARTER) -> DataFrame:
+def discouraged_profile(
+    spark: SparkSession,
+    root: str,
+    year: int = DEFAULT_YEAR,
+    quarter: int = DEFAULT_QUARTER,
+    respondents: DataFrame | None = None,
+    distinct: bool = False,
+) -> DataFrame:
     """All discouraged-worker splits of one quarter in one long table.
 
     Each distinct row is expanded into one (dimension, key) pair per split and
@@ -105,7 +162,7 @@ def discouraged_profile(spark: SparkSession, root: str, year: int = DEFAULT_YEAR
     codes and state codes are labelled after the sums; people without a
     schooling answer or an age band leave those two splits' denominators.
     """
-    rows = discouraged_rows(spark, root, year, quarter)
+    rows = discouraged_rows(spark, root, year, quarter, respondents, distinct)
     keys = [
         ("reason", F.col("V4074A")),
         ("state", F.col("UF")),
@@ -141,9 +198,17 @@ def _rate_aggs():
     )
 
 
-def discouraged_rate_by_state(spark: SparkSession, root: str, year: int = DEFAULT_YEAR, quarter: int = DEFAULT_QUARTER) -> DataFrame:
+def discouraged_rate_by_state(
+    spark: SparkSession,
+    root: str,
+    year: int = DEFAULT_YEAR,
+    quarter: int = DEFAULT_QUARTER,
+    respondents: DataFrame | None = None,
+    distinct: bool = False,
+) -> DataFrame:
     """Discouraged people over each state's population aged 14 or more."""
-    d = period_design(spark, root, year, quarter).with_columns({"_disc": discouraged()})
+    design = period_design(spark, root, year, quarter, respondents, distinct)
+    d = design.with_columns({"_disc": discouraged()})
     rows = d.rows(["UF", "_disc", "V2009", "V1028"])
     cells = rows.groupBy(F.col("UF").alias("uf")).agg(*_rate_aggs())
     cells = cells.withColumn("rate", F.try_divide(F.col("discouraged"), F.col("base")))
@@ -151,7 +216,9 @@ def discouraged_rate_by_state(spark: SparkSession, root: str, year: int = DEFAUL
 
 
 def discouraged_rate_by_state_se(
-    spark: SparkSession, root: str, year: int = DEFAULT_YEAR, quarter: int = DEFAULT_QUARTER
+    spark: SparkSession, root: str, year: int = DEFAULT_YEAR, quarter: int = DEFAULT_QUARTER,
+    respondents: DataFrame | None = None,
+    distinct: bool = False,
 ) -> DataFrame:
     """Discouraged people over each state's population aged 14 or more, with its bootstrap standard error.
 
@@ -160,7 +227,8 @@ def discouraged_rate_by_state_se(
     replicate) in one aggregation, and the rate of every replicate is set
     against the full-sample rate.
     """
-    d = period_design(spark, root, year, quarter).with_columns({"_disc": discouraged()})
+    design = period_design(spark, root, year, quarter, respondents, distinct)
+    d = design.with_columns({"_disc": discouraged()})
     d = d.subset(F.col("_disc") | (F.col("V2009") >= 14))
     r = d.replicate_count
     rows = d.rows(["UF", "_disc", "V2009", d.weight, d.replicates])
@@ -181,15 +249,29 @@ def discouraged_by_quarter(spark: SparkSession, root: str) -> DataFrame:
     return cells.withColumn("rate", F.try_divide(F.col("discouraged"), F.col("base")))
 
 
-def domain_tally_se(spark: SparkSession, root: str, year: int = DEFAULT_YEAR, quarter: int = DEFAULT_QUARTER) -> DataFrame:
+def domain_tally_se(
+    spark: SparkSession,
+    root: str,
+    year: int = DEFAULT_YEAR,
+    quarter: int = DEFAULT_QUARTER,
+    respondents: DataFrame | None = None,
+    distinct: bool = False,
+) -> DataFrame:
     """Discouraged people by sex with linearised standard errors that keep the full sample's units."""
-    d = period_design(spark, root, year, quarter).subset(discouraged())
+    d = period_design(spark, root, year, quarter, respondents, distinct).subset(discouraged())
     return tally_linearized_se(d, ["V2007"])
 
 
-def discouraged_by_state_se(spark: SparkSession, root: str, year: int = DEFAULT_YEAR, quarter: int = DEFAULT_QUARTER) -> DataFrame:
+def discouraged_by_state_se(
+    spark: SparkSession,
+    root: str,
+    year: int = DEFAULT_YEAR,
+    quarter: int = DEFAULT_QUARTER,
+    respondents: DataFrame | None = None,
+    distinct: bool = False,
+) -> DataFrame:
     """Discouraged people per state with bootstrap standard error and coefficient of variation."""
-    d = period_design(spark, root, year, quarter).subset(discouraged())
+    d = period_design(spark, root, year, quarter, respondents, distinct).subset(discouraged())
     est = tally_replicate_se(d, ["UF"])
     return est.select(
         F.col("UF").alias("uf"), "n", "n_se", F.try_divide(F.col("n_se"), F.col("n")).alias("cv")

@@ -51,7 +51,8 @@ def occupation_mix(
     distinct: bool = False,
 ) -> DataFrame:
     """Share of each occupation major group among people with an occupation code, per state (wide)."""
-    d = period_design(spark, root, year, quarter, respondents, distinct).subset(F.col("V4010").isNotNull()).with_columns(_occ())
+    design = period_design(spark, root, year, quarter, respondents, distinct)
+    d = design.subset(F.col("V4010").isNotNull()).with_columns(_occ())
     return _mix(spark, root, d, "grp", OCCUPATION_LEVELS)
 
 
@@ -104,9 +105,16 @@ def formal_contract_rate(
     return with_state_name(rates, state_names(spark, root)).select("uf", "state", *BENEFIT_LEVELS)
 
 
-def formal_contract_rate_long(spark: SparkSession, root: str, year: int, quarter: int) -> DataFrame:
+def formal_contract_rate_long(
+    spark: SparkSession,
+    root: str,
+    year: int,
+    quarter: int,
+    respondents: DataFrame | None = None,
+    distinct: bool = False,
+) -> DataFrame:
     """``(uf, benefit, rate)`` for every state and benefit status present."""
-    d = with_benefit(period_design(spark, root, year, quarter))
+    d = with_benefit(period_design(spark, root, year, quarter, respondents, distinct))
     rows = d.rows(["UF", "benefit", "V4029", "V1028"])
     yes, no = _yes_no("V4029")
     cells = rows.groupBy(F.col("UF").alias("uf"), "benefit").agg(yes.alias("_y"), no.alias("_n"))
@@ -127,9 +135,17 @@ def formal_contract_map(
     )
 
 
-def occupation_by_sector(spark: SparkSession, root: str, year: int = DEFAULT_YEAR, quarter: int = DEFAULT_QUARTER) -> DataFrame:
+def occupation_by_sector(
+    spark: SparkSession,
+    root: str,
+    year: int = DEFAULT_YEAR,
+    quarter: int = DEFAULT_QUARTER,
+    respondents: DataFrame | None = None,
+    distinct: bool = False,
+) -> DataFrame:
     """Occupation group by economic sector (a null sector is its own group), with sector shares within each group."""
-    d = period_design(spark, root, year, quarter).subset(F.col("V4010").isNotNull()).with_columns({**_occ(), **_sector()})
+    design = period_design(spark, root, year, quarter, respondents, distinct)
+    d = design.subset(F.col("V4010").isNotNull()).with_columns({**_occ(), **_sector()})
     cells = tally(d, ["grp", "sector"])
     return share_within(cells, "n", ["grp"]).select("grp", "sector", "n", "share")
 
@@ -148,9 +164,17 @@ def _rate_cells(rows: DataFrame, keys) -> DataFrame:
     )
 
 
-def formal_rate_by_sector(spark: SparkSession, root: str, year: int = DEFAULT_YEAR, quarter: int = DEFAULT_QUARTER) -> DataFrame:
+def formal_rate_by_sector(
+    spark: SparkSession,
+    root: str,
+    year: int = DEFAULT_YEAR,
+    quarter: int = DEFAULT_QUARTER,
+    respondents: DataFrame | None = None,
+    distinct: bool = False,
+) -> DataFrame:
     """Signed work-card rate per economic sector."""
-    d = period_design(spark, root, year, quarter).with_columns(_sector()).subset(F.col("sector").isNotNull())
+    design = period_design(spark, root, year, quarter, respondents, distinct)
+    d = design.with_columns(_sector()).subset(F.col("sector").isNotNull())
     return _rate_cells(d.rows(["sector", "V4029", "V1028"]), ["sector"])
 
 

@@ -16,18 +16,32 @@ from surveytab.plans.common import period_design
 PYRAMID_BREAKS = [0, *AGE_BREAKS]
 
 
-def age_sex_structure(spark: SparkSession, root: str, year: int = DEFAULT_YEAR, quarter: int = DEFAULT_QUARTER) -> DataFrame:
+def age_sex_structure(
+    spark: SparkSession,
+    root: str,
+    year: int = DEFAULT_YEAR,
+    quarter: int = DEFAULT_QUARTER,
+    respondents: DataFrame | None = None,
+    distinct: bool = False,
+) -> DataFrame:
     """Population by age band and sex as shares of the total, for a population pyramid."""
-    d = period_design(spark, root, year, quarter).with_columns(
+    d = period_design(spark, root, year, quarter, respondents, distinct).with_columns(
         {"age_band": bins(F.col("V2009"), PYRAMID_BREAKS, include_lowest=True), "sex": F.col("V2007")}
     )
     cells = tally(d, ["age_band", "sex"])
     return share_of_total(cells, "n", "share").select("age_band", "sex", "n", "share")
 
 
-def benefit_receipt_by_state(spark: SparkSession, root: str, year: int = DEFAULT_YEAR, quarter: int = DEFAULT_QUARTER) -> DataFrame:
+def benefit_receipt_by_state(
+    spark: SparkSession,
+    root: str,
+    year: int = DEFAULT_YEAR,
+    quarter: int = DEFAULT_QUARTER,
+    respondents: DataFrame | None = None,
+    distinct: bool = False,
+) -> DataFrame:
     """Share of people in households that get the cash-transfer benefit, per state."""
-    rows = period_design(spark, root, year, quarter).rows(["UF", "VI5002A", "V1028"])
+    rows = period_design(spark, root, year, quarter, respondents, distinct).rows(["UF", "VI5002A", "V1028"])
     w = F.col("V1028")
     cells = rows.groupBy(F.col("UF").alias("uf")).agg(
         F.coalesce(F.sum(F.when(F.col("VI5002A") == "1", w)), F.lit(0.0)).alias("yes"),
@@ -37,9 +51,17 @@ def benefit_receipt_by_state(spark: SparkSession, root: str, year: int = DEFAULT
     return with_state_name(cells, state_names(spark, root)).select("uf", "state", "yes", "no", "share")
 
 
-def education_by_race(spark: SparkSession, root: str, year: int = DEFAULT_YEAR, quarter: int = DEFAULT_QUARTER) -> DataFrame:
+def education_by_race(
+    spark: SparkSession,
+    root: str,
+    year: int = DEFAULT_YEAR,
+    quarter: int = DEFAULT_QUARTER,
+    respondents: DataFrame | None = None,
+    distinct: bool = False,
+) -> DataFrame:
     """Distribution of schooling levels within each colour or race group (codes as written)."""
-    d = period_design(spark, root, year, quarter).subset(F.col("V3009A").isNotNull()).with_columns(
+    design = period_design(spark, root, year, quarter, respondents, distinct)
+    d = design.subset(F.col("V3009A").isNotNull()).with_columns(
         {"race": F.col("V2010"), "education": F.col("V3009A")}
     )
     cells = tally(d, ["race", "education"])

@@ -179,3 +179,22 @@ def test_tabulation_on_the_store_equals_the_raw_table(spark, root):
         for a, b in zip(raw, from_store):
             for x, y in zip(a, b):
                 assert x == y or (isinstance(x, float) and abs(x - y) <= 1e-9 * max(1.0, abs(x)))
+
+
+def test_standard_errors_on_the_store_equal_the_raw_table(spark, root):
+    from surveytab.plans.design_checks import post_stratified_tally_se, sector_mix_se, tally_se_linearized
+    from surveytab.plans.discouraged import discouraged_rate_by_state_se
+
+    out = tempfile.mkdtemp(prefix="store-se-")
+    stored = build_person_store(spark, root, out)
+    for build in (sector_mix_se, discouraged_rate_by_state_se, tally_se_linearized, post_stratified_tally_se):
+        raw = sorted(build(spark, root).collect(), key=lambda r: tuple(str(v) for v in r))
+        from_store = sorted(
+            build(spark, root, respondents=stored, distinct=True).collect(), key=lambda r: tuple(str(v) for v in r)
+        )
+        assert len(raw) == len(from_store), build.__name__
+        for a, b in zip(raw, from_store):
+            for x, y in zip(a, b):
+                assert x == y or (isinstance(x, float) and abs(x - y) <= 1e-9 * max(1.0, abs(x))), build.__name__
+    plan = sector_mix_se(spark, root, respondents=stored, distinct=True)._jdf.queryExecution().executedPlan().toString()
+    assert "V2007" not in plan and "published_at" not in plan
