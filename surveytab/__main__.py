@@ -6,6 +6,10 @@
 Under ``spark-submit``, pass this file as the application with the package on
 ``--py-files``; the session then comes from the submit settings.
 
+With ``--store PATH`` (the ``rows`` folder written by ``build_person_store``),
+an analysis that accepts delivered rows runs on the store's de-duplicated
+rows instead of the raw table, reading only the quarter and columns it uses.
+
 A one-quarter analysis is written with ``sources.sinks.write_result`` (Parquet
 and CSV, partitioned by year and quarter, replacing that quarter only).  A
 table over all quarters is written as Parquet, replacing ``OUT``.  Jobs that
@@ -29,7 +33,7 @@ from surveytab.sources.report import parse_report_series
 from surveytab.sources.respondents import load_period
 from surveytab.sources.shapes import load_state_shapes
 from surveytab.sources.sinks import write_result
-from surveytab.sources.store import build_person_store, merge_late_deliveries
+from surveytab.sources.store import FINGERPRINT, build_person_store, merge_late_deliveries
 from surveytab.streaming.ingest import stream_release_ingest, stream_state_tallies
 from surveytab.streaming.parse import stream_parse_records
 
@@ -59,11 +63,24 @@ def catalogue() -> dict[str, Callable]:
     return dict(sorted(found.items()))
 
 
-def run(spark: SparkSession, name: str, root: str, out: str, year: int | None = None, quarter: int | None = None) -> str:
+def run(
+    spark: SparkSession,
+    name: str,
+    root: str,
+    out: str,
+    year: int | None = None,
+    quarter: int | None = None,
+    store: str | None = None,
+) -> str:
     """Run ``name`` on the tables under ``root`` and write its result under ``out``; returns the written path."""
     fn = catalogue()[name]
     params = inspect.signature(fn).parameters
     kwargs = {}
+    if store is not None:
+        if "respondents" not in params:
+            raise ValueError(f"{name} does not run on the person store")
+        kwargs["respondents"] = spark.read.parquet(store).drop(*FINGERPRINT)
+        kwargs["distinct"] = True
     for key, value in (("year", year), ("quarter", quarter)):
         if value is not None:
             if key not in params:
@@ -90,6 +107,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("out", nargs="?", help="folder to write the result to")
     parser.add_argument("--year", type=int)
     parser.add_argument("--quarter", type=int, choices=[1, 2, 3, 4])
+    parser.add_argument("--store", help="person store rows folder to read instead of the raw respondents table")
     parser.add_argument("--list", action="store_true", help="print the names that can be run")
     args = parser.parse_args(argv)
     if args.list:
@@ -100,7 +118,7 @@ def main(argv: list[str] | None = None) -> int:
     if args.name not in catalogue():
         parser.error(f"unknown analysis {args.name!r}; see --list")
     spark = SparkSession.builder.appName(f"surveytab-{args.name}").getOrCreate()
-    print(run(spark, args.name, args.root, args.out, args.year, args.quarter))
+    print(run(spark, args.name, args.root, args.out, args.year, args.quarter, args.store))
     return 0
 
 

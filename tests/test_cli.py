@@ -42,3 +42,16 @@ def test_quarter_given_to_a_table_without_quarters_is_refused(spark, small_root)
 def test_unknown_name_is_refused():
     with pytest.raises(SystemExit):
         main(["no_such_analysis", "in", "out"])
+
+
+def test_analysis_runs_on_the_person_store(spark, small_root):
+    from surveytab.sources.store import build_person_store
+
+    work = tempfile.mkdtemp(prefix="cli-store-")
+    build_person_store(spark, small_root, f"{work}/store")
+    path = run(spark, "occupation_mix", small_root, f"{work}/out", store=f"{work}/store/rows")
+    written = spark.read.parquet(path)
+    expected = occupation_mix(spark, small_root)
+    assert_same_rows(rows_of_spark(written.select(*expected.columns)), rows_of_spark(expected))
+    with pytest.raises(ValueError):
+        run(spark, "state_order_by_name", small_root, f"{work}/other", store=f"{work}/store/rows")
