@@ -191,6 +191,8 @@ def quarter_change_se(
     quarter: int = DEFAULT_QUARTER,
     previous_year: int | None = None,
     previous_quarter: int | None = None,
+    respondents: DataFrame | None = None,
+    distinct: bool = False,
 ) -> DataFrame:
     """Change in the employed population of each state between two quarters, with its standard error.
 
@@ -205,11 +207,11 @@ def quarter_change_se(
     if previous_year is None or previous_quarter is None:
         idx = year * 4 + quarter - 2
         previous_year, previous_quarter = idx // 4, idx % 4 + 1
-    df = read_respondents(spark, root)
+    df = read_respondents(spark, root) if respondents is None else respondents
     after = (F.col("Ano") == year) & (F.col("Trimestre") == quarter)
     before = (F.col("Ano") == previous_year) & (F.col("Trimestre") == previous_quarter)
     both = df.where(after | before).withColumn("_after", after)
-    d = Design(both)
+    d = Design(both, distinct=distinct)
     rows = d.rows(["UF", "Estrato", "UPA", "V1008", "V1014", "_after", "V4010", "V1028"])
     # Employment is a condition inside the sums, not a filter, so every branch
     # below reads the same distinct rows and the quarters are scanned once.

@@ -130,9 +130,14 @@ def digital_inclusion_by_age(
     )
 
 
-def digital_inclusion_by_year(spark: SparkSession, root: str) -> DataFrame:
+def digital_inclusion_by_year(
+    spark: SparkSession,
+    root: str,
+    respondents: DataFrame | None = None,
+    distinct: bool = False,
+) -> DataFrame:
     """National share answering yes to each digital-inclusion item, by benefit status, for every fourth quarter."""
-    d = with_benefit(period_design(spark, root, None, 4))
+    d = with_benefit(period_design(spark, root, None, 4, respondents, distinct))
     rows = d.rows([F.col("Ano").alias("ano"), "benefit", *DIGITAL_ITEMS, "V1028"])
     cells = rows.groupBy("ano", "benefit").agg(*_item_aggs(DIGITAL_ITEMS))
     stacked = ", ".join(f"'{i}', _yes_{i}, _ans_{i}" for i in DIGITAL_ITEMS)

@@ -241,9 +241,14 @@ def discouraged_rate_by_state_se(
     return named.select("uf", "state", "rate", "rate_se")
 
 
-def discouraged_by_quarter(spark: SparkSession, root: str) -> DataFrame:
+def discouraged_by_quarter(
+    spark: SparkSession,
+    root: str,
+    respondents: DataFrame | None = None,
+    distinct: bool = False,
+) -> DataFrame:
     """Estimated discouraged people and their rate in the population aged 14 or more, every quarter."""
-    d = period_design(spark, root, None, None).with_columns({"_disc": discouraged()})
+    d = period_design(spark, root, None, None, respondents, distinct).with_columns({"_disc": discouraged()})
     rows = d.rows([F.col("Ano").alias("ano"), F.col("Trimestre").alias("trimestre"), "_disc", "V2009", "V1028"])
     cells = rows.groupBy("ano", "trimestre").agg(*_rate_aggs())
     return cells.withColumn("rate", F.try_divide(F.col("discouraged"), F.col("base")))

@@ -178,9 +178,14 @@ def formal_rate_by_sector(
     return _rate_cells(d.rows(["sector", "V4029", "V1028"]), ["sector"])
 
 
-def formal_contract_rate_by_quarter(spark: SparkSession, root: str) -> DataFrame:
+def formal_contract_rate_by_quarter(
+    spark: SparkSession,
+    root: str,
+    respondents: DataFrame | None = None,
+    distinct: bool = False,
+) -> DataFrame:
     """Signed work-card rate per state for every survey quarter."""
-    d = period_design(spark, root, None, None)
+    d = period_design(spark, root, None, None, respondents, distinct)
     rows = d.rows([F.col("Ano").alias("ano"), F.col("Trimestre").alias("trimestre"), F.col("UF").alias("uf"), "V4029", "V1028"])
     return _rate_cells(rows, ["ano", "trimestre", "uf"])
 
@@ -191,37 +196,65 @@ def _mix_by_quarter(design, column: str) -> DataFrame:
     return share_within(cells, "n", ["ano", "trimestre", "uf"])
 
 
-def occupation_mix_by_quarter(spark: SparkSession, root: str) -> DataFrame:
+def occupation_mix_by_quarter(
+    spark: SparkSession,
+    root: str,
+    respondents: DataFrame | None = None,
+    distinct: bool = False,
+) -> DataFrame:
     """Occupation-group shares within each state for every quarter, long form."""
-    d = period_design(spark, root, None, None).subset(F.col("V4010").isNotNull()).with_columns(_occ())
+    design = period_design(spark, root, None, None, respondents, distinct)
+    d = design.subset(F.col("V4010").isNotNull()).with_columns(_occ())
     return _mix_by_quarter(d, "grp")
 
 
-def sector_mix_by_quarter(spark: SparkSession, root: str) -> DataFrame:
+def sector_mix_by_quarter(
+    spark: SparkSession,
+    root: str,
+    respondents: DataFrame | None = None,
+    distinct: bool = False,
+) -> DataFrame:
     """Economic-sector shares within each state for every quarter, long form."""
-    d = period_design(spark, root, None, None).with_columns(_sector()).subset(F.col("sector").isNotNull())
+    design = period_design(spark, root, None, None, respondents, distinct)
+    d = design.with_columns(_sector()).subset(F.col("sector").isNotNull())
     return _mix_by_quarter(d, "sector")
 
 
-def _code_audit(spark: SparkSession, root: str, code: str, klass) -> DataFrame:
-    rows = period_design(spark, root, None, None).subset(F.col(code).isNotNull()).rows([code, "V1028"])
+def _code_audit(spark: SparkSession, root: str, code: str, respondents, distinct: bool, klass) -> DataFrame:
+    design = period_design(spark, root, None, None, respondents, distinct)
+    rows = design.subset(F.col(code).isNotNull()).rows([code, "V1028"])
     counts = rows.groupBy(F.col(code).alias("code")).agg(F.count(F.lit(1)).alias("rows"), F.sum("V1028").alias("n"))
     return counts.select("code", klass(F.col("code")), "rows", "n")
 
 
-def occupation_code_audit(spark: SparkSession, root: str) -> DataFrame:
+def occupation_code_audit(
+    spark: SparkSession,
+    root: str,
+    respondents: DataFrame | None = None,
+    distinct: bool = False,
+) -> DataFrame:
     """Every occupation code seen, with its major group, row count and estimated population."""
-    return _code_audit(spark, root, "V4010", lambda c: occupation_group(c).alias("grp"))
+    return _code_audit(spark, root, "V4010", respondents, distinct, lambda c: occupation_group(c).alias("grp"))
 
 
-def sector_code_audit(spark: SparkSession, root: str) -> DataFrame:
+def sector_code_audit(
+    spark: SparkSession,
+    root: str,
+    respondents: DataFrame | None = None,
+    distinct: bool = False,
+) -> DataFrame:
     """Every activity code seen, with its sector (null when no rule covers it), row count and estimate."""
-    return _code_audit(spark, root, "V4013", lambda c: sector_of(c).alias("sector"))
+    return _code_audit(spark, root, "V4013", respondents, distinct, lambda c: sector_of(c).alias("sector"))
 
 
-def label_person_records(spark: SparkSession, root: str) -> DataFrame:
+def label_person_records(
+    spark: SparkSession,
+    root: str,
+    respondents: DataFrame | None = None,
+    distinct: bool = False,
+) -> DataFrame:
     """Every distinct person row with readable classes: occupation group, sector, age band, sex, race, benefit."""
-    df = read_respondents(spark, root)
+    df = read_respondents(spark, root) if respondents is None else respondents
     keep = [
         "Ano", "Trimestre", "UPA", "V1008", "V1014", "V2003",
         F.col("V1028").alias("weight"),
@@ -232,4 +265,4 @@ def label_person_records(spark: SparkSession, root: str) -> DataFrame:
         label_codes(F.col("V2010"), RACE_LABELS).alias("race"),
         benefit_status(F.col("VI5002A")).alias("benefit"),
     ]
-    return distinct_rows(df, keep)
+    return df.select(*keep) if distinct else distinct_rows(df, keep)

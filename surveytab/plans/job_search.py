@@ -62,7 +62,12 @@ def job_search_methods(
     return with_state_name(wide, state_names(spark, root)).select("uf", "state", "method", *BENEFIT_LEVELS)
 
 
-def job_search_chart_data(spark: SparkSession, root: str, year: int = DEFAULT_YEAR, quarter: int = DEFAULT_QUARTER) -> DataFrame:
+def job_search_chart_data(
+    spark: SparkSession,
+    root: str,
+    year: int = DEFAULT_YEAR,
+    quarter: int = DEFAULT_QUARTER,
+) -> DataFrame:
     """Stacked-bar segments of method shares per benefit panel and state, states in reader order."""
     shares = with_state_name(_state_benefit_shares(spark, root, year, quarter), state_names(spark, root))
     shares = shares.where(F.col("state").isNotNull())
@@ -75,9 +80,14 @@ def job_search_chart_data(spark: SparkSession, root: str, year: int = DEFAULT_YE
     )
 
 
-def job_search_methods_by_quarter(spark: SparkSession, root: str) -> DataFrame:
+def job_search_methods_by_quarter(
+    spark: SparkSession,
+    root: str,
+    respondents: DataFrame | None = None,
+    distinct: bool = False,
+) -> DataFrame:
     """National share of each merged search method per benefit status, for every quarter."""
-    d = with_benefit(period_design(spark, root, None, None))
+    d = with_benefit(period_design(spark, root, None, None, respondents, distinct))
     keys = {"ano": F.col("Ano"), "trimestre": F.col("Trimestre"), "benefit": F.col("benefit")}
     cells = _method_cells(spark, root, d, keys)
     return share_within(cells, "n", ["ano", "trimestre", "benefit"]).select(
@@ -85,9 +95,15 @@ def job_search_methods_by_quarter(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def search_codebook_coverage(spark: SparkSession, root: str) -> DataFrame:
+def search_codebook_coverage(
+    spark: SparkSession,
+    root: str,
+    respondents: DataFrame | None = None,
+    distinct: bool = False,
+) -> DataFrame:
     """Search-method codes seen in the data or listed in the codebook, with label, method, rows and estimate."""
-    rows = period_design(spark, root, None, None).subset(F.col("V4072A").isNotNull()).rows(["V4072A", "V1028"])
+    design = period_design(spark, root, None, None, respondents, distinct)
+    rows = design.subset(F.col("V4072A").isNotNull()).rows(["V4072A", "V1028"])
     seen = rows.groupBy(F.col("V4072A").alias("code")).agg(
         F.count(F.lit(1)).alias("rows"), F.sum("V1028").alias("n")
     )

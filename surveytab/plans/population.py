@@ -69,9 +69,14 @@ def education_by_race(
 
 
 
-def benefit_receipt_by_quarter(spark: SparkSession, root: str) -> DataFrame:
+def benefit_receipt_by_quarter(
+    spark: SparkSession,
+    root: str,
+    respondents: DataFrame | None = None,
+    distinct: bool = False,
+) -> DataFrame:
     """Share of people in households that get the cash-transfer benefit, per state and quarter."""
-    d = period_design(spark, root, None, None)
+    d = period_design(spark, root, None, None, respondents, distinct)
     rows = d.rows([F.col("Ano").alias("ano"), F.col("Trimestre").alias("trimestre"), F.col("UF").alias("uf"), "VI5002A", "V1028"])
     w = F.col("V1028")
     cells = rows.groupBy("ano", "trimestre", "uf").agg(

@@ -198,3 +198,25 @@ def test_standard_errors_on_the_store_equal_the_raw_table(spark, root):
                 assert x == y or (isinstance(x, float) and abs(x - y) <= 1e-9 * max(1.0, abs(x))), build.__name__
     plan = sector_mix_se(spark, root, respondents=stored, distinct=True)._jdf.queryExecution().executedPlan().toString()
     assert "V2007" not in plan and "published_at" not in plan
+
+
+def test_tables_over_all_quarters_on_the_store_equal_the_raw_table(spark, root):
+    from surveytab.plans.design_checks import quarter_change_se
+    from surveytab.plans.discouraged import discouraged_by_quarter
+    from surveytab.plans.employment import label_person_records, occupation_mix_by_quarter, sector_code_audit
+
+    out = tempfile.mkdtemp(prefix="store-all-")
+    stored = build_person_store(spark, root, out)
+    for build in (occupation_mix_by_quarter, discouraged_by_quarter, sector_code_audit, quarter_change_se):
+        raw = sorted(build(spark, root).collect(), key=lambda r: tuple(str(v) for v in r))
+        from_store = sorted(
+            build(spark, root, respondents=stored, distinct=True).collect(), key=lambda r: tuple(str(v) for v in r)
+        )
+        assert len(raw) == len(from_store), build.__name__
+        for a, b in zip(raw, from_store):
+            for x, y in zip(a, b):
+                assert x == y or (isinstance(x, float) and abs(x - y) <= 1e-9 * max(1.0, abs(x))), build.__name__
+    labelled = label_person_records(spark, root)
+    from_store = label_person_records(spark, root, respondents=stored, distinct=True)
+    assert labelled.count() == from_store.count()
+    assert labelled.exceptAll(from_store).count() == 0
