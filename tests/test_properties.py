@@ -49,3 +49,26 @@ def test_repartitioning_changes_nothing(spark, root):
     for x, y in zip(a, b):
         for p, q in zip(x, y):
             assert p == q or (isinstance(p, float) and math.isclose(p, q, rel_tol=1e-12))
+
+
+def test_shares_with_errors_equal_the_tables_without(spark, root):
+    from surveytab.functions.recode import OCCUPATION_LEVELS
+    from surveytab.plans.design_checks import occupation_mix_se, sector_mix_se
+    from surveytab.plans.digital import DIGITAL_ITEMS, digital_inclusion, digital_inclusion_se
+    from surveytab.plans.discouraged import discouraged_rate_by_state, discouraged_rate_by_state_se
+
+    pairs = [
+        (occupation_mix(spark, root), OCCUPATION_LEVELS, occupation_mix_se(spark, root), ["uf"], "grp"),
+        (sector_mix(spark, root), SECTOR_LEVELS, sector_mix_se(spark, root), ["uf"], "sector"),
+        (digital_inclusion(spark, root), DIGITAL_ITEMS, digital_inclusion_se(spark, root), ["uf", "benefit"], "item"),
+    ]
+    for wide, levels, long, ids, name in pairs:
+        expected = {
+            (*[r[i] for i in ids], lvl): r[lvl] for r in wide.collect() for lvl in levels if r[lvl] is not None
+        }
+        got = {(*[r[i] for i in ids], r[name]): r["share"] for r in long.collect() if r["share"] is not None}
+        assert expected.keys() == got.keys(), name
+        assert all(math.isclose(expected[k], got[k], rel_tol=1e-9) for k in expected), name
+    rates = {r["uf"]: r["rate"] for r in discouraged_rate_by_state(spark, root).collect()}
+    with_se = {r["uf"]: r["rate"] for r in discouraged_rate_by_state_se(spark, root).collect()}
+    assert all(math.isclose(rates[uf], with_se[uf], rel_tol=1e-9, abs_tol=1e-12) for uf in with_se)
