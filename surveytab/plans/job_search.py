@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from surveytab import DEFAULT_QUARTER, DEFAULT_YEAR
 from surveytab.functions.recode import BENEFIT_LEVELS, SEARCH_METHOD_MERGES
 from surveytab.operators.dims import broadcast_if_small, state_names, with_state_name
+from surveytab.operators.estimate import replicate_estimate, replicate_long
 from surveytab.operators.tables import reader_order, share_within, stacked_offsets, widen
 from surveytab.plans.common import period_design, with_benefit
 from surveytab.sources.tables import read_table
@@ -62,6 +63,36 @@ def job_search_methods(
     return with_state_name(wide, state_names(spark, root)).select("uf", "state", "method", *BENEFIT_LEVELS)
 
 
+def job_search_methods_se(
+    spark: SparkSession,
+    root: str,
+    year: int = DEFAULT_YEAR,
+    quarter: int = DEFAULT_QUARTER,
+    respondents: DataFrame | None = None,
+    distinct: bool = False,
+) -> DataFrame:
+    """Share of each merged search method within state and benefit status, with its bootstrap standard error.
+
+    Long form and unrounded.  Codes are tallied per replicate first; the
+    codebook is joined to those tallies (cells times replicates), not to
+    person rows, and the merged methods are summed from them.
+    """
+    d = with_benefit(period_design(spark, root, year, quarter, respondents, distinct))
+    d = d.subset(F.col("V4072A").isNotNull())
+    r = d.replicate_count
+    rows = d.rows([F.col("UF").alias("uf"), "benefit", "V4072A", d.weight, d.replicates])
+    by_code = replicate_long(rows, ["uf", "benefit", "V4072A"], F.col(d.weight), F.col(d.replicates), r, {"_t": None})
+    book = broadcast_if_small(search_codebook(spark, root))
+    labelled = by_code.join(book, by_code["V4072A"] == F.col("code"), "left")
+    cells = labelled.groupBy(
+        "uf", "benefit", search_method(F.col("V4072A"), F.col("label")).alias("method"), "_r"
+    ).agg(F.sum("_t").alias("_t"))
+    totals = cells.groupBy("uf", "benefit", "_r").agg(F.sum("_t").alias("_s"))
+    joined = cells.join(totals, ["uf", "benefit", "_r"], "inner")
+    est = replicate_estimate(joined, ["uf", "benefit", "method"], F.try_divide(F.col("_t"), F.col("_s")), r, "share")
+    return est.select("uf", "benefit", "method", "share", "share_se")
+
+
 def job_search_chart_data(
     spark: SparkSession,
     root: str,
