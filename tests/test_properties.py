@@ -72,3 +72,13 @@ def test_shares_with_errors_equal_the_tables_without(spark, root):
     rates = {r["uf"]: r["rate"] for r in discouraged_rate_by_state(spark, root).collect()}
     with_se = {r["uf"]: r["rate"] for r in discouraged_rate_by_state_se(spark, root).collect()}
     assert all(math.isclose(rates[uf], with_se[uf], rel_tol=1e-9, abs_tol=1e-12) for uf in with_se)
+
+
+def test_search_method_shares_with_errors_round_to_the_published_table(spark, root):
+    from surveytab.plans.job_search import job_search_methods, job_search_methods_se
+
+    published = {(r["uf"], r["method"]): r for r in job_search_methods(spark, root).collect()}
+    for r in job_search_methods_se(spark, root).collect():
+        if r["share"] is not None:
+            # The published table rounds half-even to three places; allow one step for ties.
+            assert abs(round(r["share"], 3) - published[(r["uf"], r["method"])][r["benefit"]]) <= 0.0011
