@@ -146,6 +146,39 @@ def discouraged_by_age(
     return _by_age(discouraged_rows(spark, root, year, quarter, respondents, distinct))
 
 
+def _profile_pairs(rows: DataFrame, *carry: str) -> DataFrame:
+    """Each row once per split as ``(dimension, key, carry...)``.
+
+    Rows without a schooling answer or an age band leave those two splits.
+    """
+    keys = [
+        ("reason", F.col("V4074A")),
+        ("state", F.col("UF")),
+        ("sex", label_codes(F.col("V2007"), SEX_LABELS)),
+        ("race", label_codes(F.col("V2010"), RACE_LABELS)),
+        ("education", label_codes(F.col("V3009A"), SCHOOLING_LABELS)),
+        ("age", age_band(F.col("V2009"))),
+    ]
+    pairs = F.explode(F.array(*[F.struct(F.lit(d).alias("dimension"), k.cast("string").alias("key")) for d, k in keys]))
+    return (
+        rows.select(pairs.alias("_pair"), *carry)
+        .select("_pair.dimension", "_pair.key", *carry)
+        .where(~(F.col("dimension").isin("education", "age") & F.col("key").isNull()))
+    )
+
+
+def _with_profile_category(spark: SparkSession, root: str, cells: DataFrame) -> DataFrame:
+    """``category``: reason codes and state codes labelled after aggregation, other keys as they are."""
+    names = broadcast_if_small(state_names(spark, root))
+    named = cells.join(names, (F.col("dimension") == F.lit("state")) & (F.col("key") == F.col("uf")), "left")
+    category = (
+        F.when(F.col("dimension") == "reason", label_codes(F.col("key"), DISCOURAGEMENT_REASONS))
+        .when(F.col("dimension") == "state", F.coalesce(F.col("state"), F.col("key")))
+        .otherwise(F.col("key"))
+    )
+    return named.withColumn("category", category)
+
+
 def discouraged_profile(
     spark: SparkSession,
     root: str,
@@ -163,33 +196,42 @@ def discouraged_profile(
     schooling answer or an age band leave those two splits' denominators.
     """
     rows = discouraged_rows(spark, root, year, quarter, respondents, distinct)
-    keys = [
-        ("reason", F.col("V4074A")),
-        ("state", F.col("UF")),
-        ("sex", label_codes(F.col("V2007"), SEX_LABELS)),
-        ("race", label_codes(F.col("V2010"), RACE_LABELS)),
-        ("education", label_codes(F.col("V3009A"), SCHOOLING_LABELS)),
-        ("age", age_band(F.col("V2009"))),
-    ]
-    pairs = F.explode(F.array(*[F.struct(F.lit(d).alias("dimension"), k.cast("string").alias("key")) for d, k in keys]))
     cells = (
-        rows.select(pairs.alias("_pair"), "V1028")
-        .select("_pair.dimension", "_pair.key", "V1028")
+        _profile_pairs(rows, "V1028")
         .groupBy("dimension", "key")
         .agg(F.sum("V1028").alias("n"))
-        .where(~(F.col("dimension").isin("education", "age") & F.col("key").isNull()))
-    )
-    names = broadcast_if_small(state_names(spark, root))
-    named = cells.join(names, (F.col("dimension") == F.lit("state")) & (F.col("key") == F.col("uf")), "left")
-    category = (
-        F.when(F.col("dimension") == "reason", label_codes(F.col("key"), DISCOURAGEMENT_REASONS))
-        .when(F.col("dimension") == "state", F.coalesce(F.col("state"), F.col("key")))
-        .otherwise(F.col("key"))
     )
-    out = share_within(named.select("dimension", category.alias("category"), "n"), "n", ["dimension"], "prop")
+    named = _with_profile_category(spark, root, cells)
+    out = share_within(named.select("dimension", "category", "n"), "n", ["dimension"], "prop")
     return out.select("dimension", "category", "n", "prop")
 
 
+def discouraged_profile_se(
+    spark: SparkSession,
+    root: str,
+    year: int = DEFAULT_YEAR,
+    quarter: int = DEFAULT_QUARTER,
+    respondents: DataFrame | None = None,
+    distinct: bool = False,
+) -> DataFrame:
+    """Every discouraged-worker split's shares with bootstrap standard errors, in one long table.
+
+    Each distinct discouraged row is expanded into its (dimension, key) pairs
+    and each pair into its full-sample and replicate weights; all splits and
+    replicates are summed in one aggregation.  The domain is a small part of
+    the quarter, so the expansion stays proportionate.
+    """
+    d = period_design(spark, root, year, quarter, respondents, distinct).subset(discouraged())
+    r = d.replicate_count
+    rows = d.rows([*_SPLIT_COLUMNS, d.replicates])
+    paired = _profile_pairs(rows, d.weight, d.replicates)
+    long = replicate_long(paired, ["dimension", "key"], F.col(d.weight), F.col(d.replicates), r, {"_t": None})
+    totals = long.groupBy("dimension", "_r").agg(F.sum("_t").alias("_s"))
+    joined = long.join(totals, ["dimension", "_r"], "inner")
+    est = replicate_estimate(joined, ["dimension", "key"], F.try_divide(F.col("_t"), F.col("_s")), r, "prop")
+    return _with_profile_category(spark, root, est).select("dimension", "category", "prop", "prop_se")
+
+
 def _rate_aggs():
     w = F.col("V1028")
     return (

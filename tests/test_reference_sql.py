@@ -53,3 +53,28 @@ def test_matches_reference_sql_on_odd_rows(spark, odd_root, odd_con, sql_file):
     columns, expected = rows_of_duckdb(odd_con, sql_file.read_text())
     assert df.columns == columns
     assert_same_rows(rows_of_spark(df), expected)
+
+
+def test_profile_errors_keep_a_null_category_like_the_sql(spark, root, tmp_path):
+    """Race answers blanked on some rows (an alteration made up for this test) stay a group of their own."""
+    import duckdb
+    from pyspark.sql import functions as F
+
+    from surveytab.plans.discouraged import discouraged_profile_se
+
+    altered = spark.read.parquet(f"{root}/respondents.parquet").withColumn(
+        "V2010", F.when(F.col("UPA") % 3 == 0, F.lit(None).cast("string")).otherwise(F.col("V2010"))
+    )
+    path = str(tmp_path / "respondents.parquet")
+    altered.write.parquet(path)
+    df = discouraged_profile_se(spark, root, respondents=spark.read.parquet(path))
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    con.execute(f"CREATE VIEW respondents AS SELECT * FROM read_parquet('{path}/*.parquet')")
+    con.execute(f"CREATE VIEW municipalities AS SELECT * FROM read_parquet('{root}/municipalities.parquet')")
+    sql = (SQL_DIRS[0] / "discouraged_profile_se.sql").read_text()
+    columns, expected = rows_of_duckdb(con, sql)
+    got = rows_of_spark(df)
+    assert df.columns == columns
+    assert any(r[0] == "race" and r[1] is None for r in got)
+    assert_same_rows(got, expected)
