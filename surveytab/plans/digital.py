@@ -109,6 +109,30 @@ def internet_frequency(
     return with_state_name(shares, state_names(spark, root)).select("uf", "state", *BENEFIT_LEVELS)
 
 
+def internet_frequency_se(
+    spark: SparkSession,
+    root: str,
+    year: int = DEFAULT_YEAR,
+    quarter: int = DEFAULT_QUARTER,
+    respondents: DataFrame | None = None,
+    distinct: bool = False,
+) -> DataFrame:
+    """Share answering 1 (every day) on the internet-use item per state and benefit status, with its bootstrap error.
+
+    Long form: one row per state and benefit status with an answer.  Both
+    sums of every replicate come from one aggregation of the answering rows.
+    """
+    d = with_benefit(period_design(spark, root, year, quarter, respondents, distinct))
+    d = d.subset(F.col("S07001A").isNotNull())
+    r = d.replicate_count
+    rows = d.rows([F.col("UF").alias("uf"), "benefit", "S07001A", d.weight, d.replicates])
+    long = replicate_long(
+        rows, ["uf", "benefit"], F.col(d.weight), F.col(d.replicates), r, {"_y": F.col("S07001A") == "1", "_t": None}
+    )
+    est = replicate_estimate(long, ["uf", "benefit"], F.try_divide(F.col("_y"), F.col("_t")), r, "share")
+    return with_state_name(est, state_names(spark, root)).select("uf", "state", "benefit", "share", "share_se")
+
+
 def digital_inclusion_by_age(
     spark: SparkSession,
     root: str,

@@ -82,3 +82,13 @@ def test_search_method_shares_with_errors_round_to_the_published_table(spark, ro
         if r["share"] is not None:
             # The published table rounds half-even to three places; allow one step for ties.
             assert abs(round(r["share"], 3) - published[(r["uf"], r["method"])][r["benefit"]]) <= 0.0011
+
+
+def test_internet_shares_with_errors_equal_the_wide_table(spark, root):
+    from surveytab.functions.recode import BENEFIT_LEVELS
+    from surveytab.plans.digital import internet_frequency, internet_frequency_se
+
+    wide = {(r["uf"], b): r[b] for r in internet_frequency(spark, root).collect() for b in BENEFIT_LEVELS if r[b] is not None}
+    long = {(r["uf"], r["benefit"]): r["share"] for r in internet_frequency_se(spark, root).collect() if r["share"] is not None}
+    assert wide.keys() == long.keys()
+    assert all(math.isclose(wide[k], long[k], rel_tol=1e-9, abs_tol=1e-12) for k in wide)
