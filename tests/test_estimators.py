@@ -179,3 +179,32 @@ def test_post_stratified_se_matches_brute_force(spark, seed):
     for g, (n, var) in want.items():
         assert math.isclose(got[g][0], n, rel_tol=1e-9)
         assert math.isclose(got[g][1] ** 2, var, rel_tol=1e-7, abs_tol=1e-6)
+
+
+@pytest.mark.parametrize("seed", [4, 5])
+def test_replicate_ratio_errors_match_brute_force(spark, seed):
+    from surveytab.operators.estimate import replicate_estimate, replicate_long
+
+    rng = random.Random(seed)
+    reps = 4
+    rows = []
+    for i in range(60):
+        weights = None if i == 0 else [rng.choice([0.0, rng.uniform(1, 40)]) for _ in range(reps)]
+        rows.append((rng.choice(["a", "b", None]), rng.random() < 0.4, round(rng.uniform(1, 30), 3), weights))
+    df = spark.createDataFrame(rows, "g string, y boolean, w double, r array<double>")
+    long = replicate_long(df, ["g"], F.col("w"), F.col("r"), reps, {"_y": F.col("y"), "_t": None})
+    est = replicate_estimate(long, ["g"], F.try_divide(F.col("_y"), F.col("_t")), reps, "rate")
+    got = {r["g"]: (r["rate"], r["rate_se"]) for r in est.collect()}
+    for g in {row[0] for row in rows}:
+        mine = [row for row in rows if row[0] == g]
+        full = sum(w for _, y, w, _ in mine if y) / sum(w for *_, w, _ in mine)
+        ratios = []
+        for k in range(reps):
+            t = sum(r[k] for *_, r in mine if r is not None)
+            ratios.append(None if t == 0 else sum(r[k] for _, y, _, r in mine if y and r is not None) / t)
+        assert math.isclose(got[g][0], full, rel_tol=1e-12)
+        if any(x is None for x in ratios):
+            assert got[g][1] is None
+        else:
+            want = math.sqrt(sum((x - full) ** 2 for x in ratios) / (reps - 1))
+            assert math.isclose(got[g][1], want, rel_tol=1e-9)
