@@ -220,3 +220,25 @@ def test_tables_over_all_quarters_on_the_store_equal_the_raw_table(spark, root):
     from_store = label_person_records(spark, root, respondents=stored, distinct=True)
     assert labelled.count() == from_store.count()
     assert labelled.exceptAll(from_store).count() == 0
+
+
+def test_latest_deliveries_with_one_key_holding_a_third_of_the_rows(spark, root):
+    """A third of the rows moved onto one person key (made up for this test) still keeps exactly the
+    latest delivery of every key, each distinct row once."""
+    import pandas as pd
+
+    from surveytab.sources.respondents import PERSON_KEY
+    from surveytab.sources.store import latest_deliveries
+
+    raw = spark.read.parquet(f"{root}/respondents.parquet").select(*PERSON_KEY, "published_at", "UF", "V1028")
+    hot = F.col("V1008") % 3 == 0
+    skewed = raw.select(
+        *[F.when(hot, F.lit(1)).otherwise(F.col(c)).cast(t).alias(c) for c, t in raw.select(*PERSON_KEY).dtypes],
+        "published_at", "UF", "V1028",
+    )
+    got = sorted(tuple(r) for r in latest_deliveries(skewed).collect())
+    pdf = skewed.toPandas()
+    latest = pdf.groupby(PERSON_KEY, dropna=False)["published_at"].transform("max")
+    want = pdf[pdf["published_at"] == latest].drop_duplicates()
+    assert len(got) == len(want)
+    assert got == sorted(tuple(r) for r in want.itertuples(index=False, name=None))
