@@ -78,3 +78,25 @@ def test_profile_errors_keep_a_null_category_like_the_sql(spark, root, tmp_path)
     assert df.columns == columns
     assert any(r[0] == "race" and r[1] is None for r in got)
     assert_same_rows(got, expected)
+
+
+def test_copies_of_one_row_making_a_third_of_the_table_count_once(spark, root, tmp_path):
+    """One employed person's row repeated until its copies are a third of all rows (an alteration made
+    up for this test) counts once, as in the SQL."""
+    import duckdb
+    from pyspark.sql import functions as F
+
+    raw = spark.read.parquet(f"{root}/respondents.parquet")
+    one = raw.where((F.col("Ano") == 2022) & (F.col("Trimestre") == 4) & F.col("V4010").isNotNull()).limit(1)
+    n = raw.count() // 2
+    copies = one.select("*", F.explode(F.sequence(F.lit(1), F.lit(n))).alias("_copy")).drop("_copy")
+    path = str(tmp_path / "respondents.parquet")
+    raw.unionByName(copies).write.parquet(path)
+    df = employment.occupation_mix(spark, root, respondents=spark.read.parquet(path))
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    con.execute(f"CREATE VIEW respondents AS SELECT * FROM read_parquet('{path}/*.parquet')")
+    con.execute(f"CREATE VIEW municipalities AS SELECT * FROM read_parquet('{root}/municipalities.parquet')")
+    columns, expected = rows_of_duckdb(con, (SQL_DIRS[0] / "occupation_mix.sql").read_text())
+    assert df.columns == columns
+    assert_same_rows(rows_of_spark(df), expected)
