@@ -111,7 +111,9 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--list", action="store_true", help="print the names that can be run")
     args = parser.parse_args(argv)
     if args.list:
-        print("\n".join(catalogue()))
+        for name, fn in catalogue().items():
+            summary = (inspect.getdoc(fn) or "").split("\n")[0]
+            print(f"{name:32} {summary}")
         return 0
     if not (args.name and args.root and args.out):
         parser.error("name, root and out are required")
