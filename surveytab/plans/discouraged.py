@@ -108,6 +108,7 @@ def discouraged_by_sex(
     respondents: DataFrame | None = None,
     distinct: bool = False,
 ) -> DataFrame:
+    """Split of discouraged people by sex; shares sum to one."""
     return _by_sex(discouraged_rows(spark, root, year, quarter, respondents, distinct))
 
 
@@ -119,6 +120,7 @@ def discouraged_by_race(
     respondents: DataFrame | None = None,
     distinct: bool = False,
 ) -> DataFrame:
+    """Split of discouraged people by colour or race; shares sum to one."""
     return _by_race(discouraged_rows(spark, root, year, quarter, respondents, distinct))
 
 
