@@ -9,7 +9,6 @@ number among the pieces of that length.
 
 from __future__ import annotations
 
-import os
 import re
 from bisect import bisect_left, insort
 from collections.abc import Iterator
@@ -21,11 +20,33 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Words whose ids a task remembers; the memory is emptied when it is full.
+#: Words whose ids a Python worker remembers; the memory is emptied when it is full.
 CACHED_WORDS = 1_000_000
 #: Tasks that number the pieces of one length side by side.
 SLICES = 16
-_CHUNK = re.compile(r"[^ \t\n\r]+")
+#: Parts of a text that are tokenised alone: letters before common punctuation, or all up to white space.
+_WORD = re.compile(r"[A-Za-zÀ-ÖØ-öø-ÿ]+(?=[.,!?;:#$%&*\s])|[^ \t\n\r]+")
+
+
+def _word_ids(definition: str) -> dict[str, bytes]:
+    """A table that looks up the ids of a word when it is first asked for.
+
+    It is kept with the tokenizer library, which outlives a task: a Python worker serves many
+    tasks, and later ones find the words of earlier ones.
+    """
+    import tokenizers
+
+    tables = vars(tokenizers).setdefault("_word_ids", {})
+    if definition not in tables:
+        tokenizer = tokenizers.Tokenizer.from_str(definition)
+
+        class WordIds(dict):
+            def __missing__(self, word: str) -> bytes:
+                ids = self[word] = np.array(tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+                return ids
+
+        tables[definition] = WordIds()
+    return tables[definition]
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int) -> DataFrame:
@@ -39,21 +60,11 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: in
     definition, end = Path(tokenizer_file).read_text(encoding="utf-8"), np.uint32(end_id).astype("<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        tokenizer, known = Tokenizer.from_str(definition), {}
-
-        def encode(text: str) -> bytes:
-            words = _CHUNK.findall(text)
-            for word in set(words).difference(known):
-                known[word] = np.array(tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
-            return b"".join(map(known.__getitem__, words))
-
+        known = _word_ids(definition)
         for batch in batches:
             rows, held = [], 0
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = encode(text.as_py() or "") + end
+                ids = b"".join(map(known.__getitem__, _WORD.findall(text.as_py() or ""))) + end
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[at : at + 4 * capacity]
                     rows.append((doc_id, piece, at // 4, len(part) // 4, part))
