@@ -77,7 +77,8 @@ def exact_duplicates(docs: DataFrame, filter_cells: int = FILTER_CELLS) -> DataF
     )
     repeated = marked.where("maybe").select("doc_id", "chars", "digest", "row")
     first = F.min(F.struct((-F.col("chars")).alias("less"), F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row"))
-    groups = repeated.groupBy("digest").agg(first.alias("first"), F.count("*").alias("group_size"))
+    # Stored, so that the join below has a shuffle of its own, whose largest groups Spark can split.
+    groups = stored(repeated.groupBy("digest").agg(first.alias("first"), F.count("*").alias("group_size")), "text-groups")
     return single.unionByName(
         repeated.join(groups, "digest").select(
             "doc_id", F.col("first.doc_id").alias("keep_id"), "group_size", (F.col("row") == F.col("first.row")).alias("kept"), "digest"
