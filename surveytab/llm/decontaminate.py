@@ -184,11 +184,12 @@ def _search(texts: list[str | None], space: Space) -> list[list[tuple]]:
             owner, half = owners[first + window]
             start = max(0, (half - 1) * HALF)
             near, wanted = documents[owner][start : (half + 3) * HALF], space.passages[passage]
-            overlap = common_words(wanted, near) / len(wanted)
+            common = common_words(wanted, near)
+            overlap = common / len(wanted)
             item = space.item_ids[passage]
             if overlap >= LEAST_OVERLAP and overlap > found[owner].get(item, (0, 0, 0))[2]:
-                answer = wanted[-ANSWER_WORDS:]
-                if common_words(answer, near) >= LEAST_ANSWER * len(answer):
+                answered = common - common_words(wanted[:-ANSWER_WORDS], near)  # answer words that follow the rest
+                if answered >= LEAST_ANSWER * ANSWER_WORDS:
                     found[owner][item] = (item, float(cosines[window, passage]), overlap, int(start))
     return [list(leaks.values()) for leaks in found]
 
