@@ -21,9 +21,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Words whose ids a Python worker remembers; the memory is emptied when it is full.
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 500_000
 #: Tasks that number the pieces of one length side by side.
-SLICES = 16
+SLICES = 64
 #: Parts of a text that are tokenised alone: letters before common punctuation, or all up to white space.
 _WORD = re.compile(r"[A-Za-zÀ-ÖØ-öø-ÿ]+(?=[.,!?;:#$%&*\s])|[^ \t\n\r]+")
 
@@ -191,8 +191,8 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     kept = [c for c in pieces.columns if c not in ("sequence_id", "offset")]
     numbered = pieces.select(*kept, F.pmod(F.xxhash64("doc_id", "piece"), F.lit(SLICES)).cast("int").alias("_slice"))
     table = np.zeros((capacity + 1, SLICES), dtype=np.int64)
-    for length, part, count in numbered.groupBy("length", "_slice").count().collect():
-        table[length, part] = count
+    counts = numbered.groupBy("length", "_slice").count().toPandas()
+    table[counts["length"], counts["_slice"]] = counts["count"]
     starts = table.cumsum(axis=1) - table
     plan = plan_packing(table.sum(axis=1), capacity)
     plan = plan[np.lexsort((plan[:, 1], plan[:, 0]))]
