@@ -52,8 +52,8 @@ def test_planted_passages_and_nothing_else(spark, monkeypatch):
 
 
 def test_a_passage_without_its_answer_is_no_leak(spark):
-    item = words(40, 1)
-    docs = documents(spark, [(1, " ".join(item[:34] + words(60, 2))), (2, " ".join(item + words(60, 2)))] + [(i, prose(80, i)) for i in range(3, 60)])
+    item, other = words(40, 1), [f"other{i}" for i in range(60)]
+    docs = documents(spark, [(1, " ".join(item[:34] + other)), (2, " ".join(item + other))] + [(i, prose(80, i)) for i in range(3, 60)])
     assert found(docs, spark.createDataFrame([(7, " ".join(item))], ITEMS)) == [(2, 7)]
 
 
