@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from surveytab import DEFAULT_QUARTER, DEFAULT_YEAR
 from surveytab.functions.recode import occupation_group, sector_of
 from surveytab.operators.design import Design
 from surveytab.operators.estimate import (
-    stratum_variance,
     post_stratification,
     replicate_estimate,
     replicate_long,
@@ -184,6 +183,48 @@ def formal_contract_rate_se(
     return est.select("uf", "benefit", "rate", "rate_se")
 
 
+def _change_variance(rows: DataFrame, counted: Column) -> DataFrame:
+    """``UF, _var``: variance of each state's difference between the quarters' totals of ``counted`` rows.
+
+    Per stratum and quarter it is m / (m - 1) times the squared deviations of the
+    m unit totals from their mean, where units without counted rows have total
+    0; a single unit deviates from 0.  The products of a unit's two deviations
+    are subtracted twice for units in both quarters.  Everything is written in
+    sums over units with counted rows and in unit counts per stratum.
+    """
+    after, stratum = F.col("_after"), ["Estrato"]
+    units = rows.groupBy("Estrato", "UPA").agg(F.max(after.cast("int")).alias("_a"), F.max((~after).cast("int")).alias("_b"))
+    sizes = units.groupBy(stratum).agg(
+        F.sum("_a").alias("_ma"), F.sum("_b").alias("_mb"), F.sum(F.col("_a") * F.col("_b")).alias("_mab")
+    )
+    totals = rows.groupBy("UF", "Estrato", "UPA").agg(
+        *[F.coalesce(F.sum(F.when(counted & side, F.col("V1028"))), F.lit(0.0)).alias(name) for name, side in (("_za", after), ("_zb", ~after))],
+        F.count_if(after).alias("_ra"), F.count_if(~after).alias("_rb"), F.count_if(counted).alias("_e"),
+    ).where(F.col("_e") > 0)
+    both = (F.col("_ra") > 0) & (F.col("_rb") > 0)
+    sums = totals.groupBy("UF", "Estrato").agg(
+        F.sum("_za").alias("_sa"), F.sum("_zb").alias("_sb"),
+        F.sum(F.col("_za") ** 2).alias("_qa"), F.sum(F.col("_zb") ** 2).alias("_qb"),
+        F.sum(F.when(both, F.col("_za") * F.col("_zb")).otherwise(0.0)).alias("_qab"),
+        F.sum(F.when(both, F.col("_za")).otherwise(0.0)).alias("_ca"),
+        F.sum(F.when(both, F.col("_zb")).otherwise(0.0)).alias("_cb"),
+    )
+
+    def mean(side: str) -> Column:
+        return F.when(F.col(f"_m{side}") > 1, F.col(f"_s{side}") / F.col(f"_m{side}")).otherwise(F.lit(0.0))
+
+    def scale(side: str) -> Column:
+        m = F.col(f"_m{side}")
+        return F.when(m > 1, m / (m - 1)).otherwise(F.lit(1.0))
+
+    def own(side: str) -> Column:
+        return scale(side) * (F.col(f"_q{side}") - F.col(f"_m{side}") * mean(side) ** 2)
+
+    shared = F.col("_qab") - mean("a") * F.col("_cb") - mean("b") * F.col("_ca") + F.col("_mab") * mean("a") * mean("b")
+    variance = own("a") + own("b") - 2 * F.sqrt(scale("a") * scale("b")) * shared
+    return join_null_safe(sums, sizes, stratum).groupBy("UF").agg(F.sum(variance).alias("_var"))
+
+
 def quarter_change_se(
     spark: SparkSession,
     root: str,
@@ -196,13 +237,12 @@ def quarter_change_se(
 ) -> DataFrame:
     """Change in the employed population of each state between two quarters, with its standard error.
 
-    Each sampling unit's total is differenced between the quarters before the
-    linearised variance is taken, so units (and the households in them)
-    interviewed in both quarters contribute the covariance that makes the
-    change more precise than either level; a unit seen in one quarter only
-    contributes its own total.  ``shared_households`` counts the households of
-    the state interviewed in both quarters (same sampling unit, household
-    number and rotation panel).
+    The linearised variance of each quarter is taken around that quarter's own
+    mean unit total in the stratum, over the units interviewed in it.  Units in
+    both quarters add the covariance that makes the change more precise than
+    either level.  ``shared_households`` counts the households of the state
+    interviewed in both quarters (same sampling unit, household number and
+    rotation panel).
     """
     if previous_year is None or previous_quarter is None:
         idx = year * 4 + quarter - 2
@@ -216,14 +256,7 @@ def quarter_change_se(
     # Employment is a condition inside the sums, not a filter, so every branch
     # below reads the same distinct rows and the quarters are scanned once.
     employed = F.col("V4010").isNotNull()
-    signed = F.when(F.col("_after"), F.col("V1028")).otherwise(-F.col("V1028"))
-    cell_units = (
-        rows.groupBy("UF", "Estrato", "UPA")
-        .agg(F.sum(F.when(employed, signed)).alias("_z"), F.count_if(employed).alias("_e"))
-        .where(F.col("_e") > 0)
-        .drop("_e")
-    )
-    var = stratum_variance(cell_units, ["UF"], d, "adjust")
+    var = _change_variance(rows, employed)
     levels = (
         rows.groupBy("UF")
         .agg(
@@ -247,7 +280,7 @@ def quarter_change_se(
         F.lit(year * 10 + quarter).alias("after"),
         F.coalesce(F.col("n_before"), F.lit(0.0)).alias("n_before"),
         F.coalesce(F.col("n_after"), F.lit(0.0)).alias("n_after"),
-        F.col("_zsum").alias("change"),
+        (F.coalesce(F.col("n_after"), F.lit(0.0)) - F.coalesce(F.col("n_before"), F.lit(0.0))).alias("change"),
         F.sqrt(F.greatest(F.col("_var"), F.lit(0.0))).alias("change_se"),
         F.coalesce(F.col("shared_households"), F.lit(0)).cast("bigint").alias("shared_households"),
     )

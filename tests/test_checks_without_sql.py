@@ -42,20 +42,18 @@ def _brute_change(root: str, year: int, quarter: int, py: int, pq_: int) -> dict
     df = df.drop_duplicates()
     df = df[((df.Ano == year) & (df.Trimestre == quarter)) | ((df.Ano == py) & (df.Trimestre == pq_))].copy()
     df["after"] = (df.Ano == year) & (df.Trimestre == quarter)
-    units = df.groupby("Estrato").UPA.nunique()
     out = {}
     for uf in df.UF.unique():
-        y = np.where(df.V4010.notna() & (df.UF == uf), df.V1028, 0.0) * np.where(df.after, 1.0, -1.0)
-        z = pd.Series(y, index=df.index).groupby([df.Estrato, df.UPA]).sum()
-        var = 0.0
-        for h, zh in z.groupby(level=0):
-            m = units[h]
-            if m > 1:
-                var += m / (m - 1) * ((zh - zh.sum() / m) ** 2).sum()
-            else:
-                var += zh.sum() ** 2
+        y = pd.Series(np.where(df.V4010.notna() & (df.UF == uf), df.V1028, 0.0), index=df.index)
+        deviations, totals = [], []
+        for side in (df.after, ~df.after):
+            z = y[side].groupby([df.Estrato[side], df.UPA[side]]).sum()
+            m = z.groupby(level=0).transform("size")
+            mean = z.groupby(level=0).transform("mean").where(m > 1, 0.0)
+            deviations.append((z - mean) * np.sqrt((m / (m - 1).clip(lower=1)).where(m > 1, 1.0)))
+            totals.append(z.sum())
         if (df.V4010.notna() & (df.UF == uf)).any():
-            out[uf] = (z.sum(), math.sqrt(var))
+            out[uf] = (totals[0] - totals[1], math.sqrt((deviations[0].sub(deviations[1], fill_value=0.0) ** 2).sum()))
     return out
 
 
