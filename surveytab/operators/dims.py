@@ -1,4 +1,4 @@
-"""Dimensions: state names by code, and size-checked broadcasting of lookup tables."""
+"""Dimensions: state names by code."""
 
 from __future__ import annotations
 
@@ -12,26 +12,12 @@ def state_names(spark: SparkSession, root: str) -> DataFrame:
     """One row per state code: ``(uf, state)``.
 
     Municipalities repeat their state's name; one name per code is kept.  The
-    result has at most one row per two-digit state code, so joins broadcast it.
+    result has at most one row per two-digit state code, so Spark broadcasts it in joins.
     """
     mun = read_table(spark, root, "municipalities")
     return mun.groupBy(F.col("UF").alias("uf")).agg(F.min("Nome_UF").alias("state"))
 
 
-LOOKUP_ROWS = 10_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = LOOKUP_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when it holds at most ``max_rows`` rows, else ``df`` as it is.
-
-    The check counts at most ``max_rows + 1`` rows of the lookup.  Beyond the
-    bound the join stays a shuffle join, which adaptive execution may still
-    turn into a broadcast from the sizes it measures at run time.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def with_state_name(df: DataFrame, names: DataFrame, uf: str = "uf") -> DataFrame:
     """Left join of the state name on the state code (a state without a name gets null)."""
-    return df.join(broadcast_if_small(names.withColumnRenamed("uf", uf)), uf, "left")
+    return df.join(names.withColumnRenamed("uf", uf), uf, "left")

@@ -20,7 +20,7 @@ from surveytab.functions.recode import (
     age_band,
     label_codes,
 )
-from surveytab.operators.dims import broadcast_if_small, state_names, with_state_name
+from surveytab.operators.dims import state_names, with_state_name
 from surveytab.operators.estimate import replicate_estimate, replicate_long, tally_linearized_se, tally_replicate_se
 from surveytab.operators.tables import share_of_total, share_within
 from surveytab.plans.common import discouraged, period_design
@@ -171,7 +171,7 @@ def _profile_pairs(rows: DataFrame, *carry: str) -> DataFrame:
 
 def _with_profile_category(spark: SparkSession, root: str, cells: DataFrame) -> DataFrame:
     """``category``: reason codes and state codes labelled after aggregation, other keys as they are."""
-    names = broadcast_if_small(state_names(spark, root))
+    names = state_names(spark, root)
     named = cells.join(names, (F.col("dimension") == F.lit("state")) & (F.col("key") == F.col("uf")), "left")
     category = (
         F.when(F.col("dimension") == "reason", label_codes(F.col("key"), DISCOURAGEMENT_REASONS))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from surveytab import DEFAULT_QUARTER, DEFAULT_YEAR
 from surveytab.functions.recode import BENEFIT_LEVELS, SEARCH_METHOD_MERGES
-from surveytab.operators.dims import broadcast_if_small, state_names, with_state_name
+from surveytab.operators.dims import state_names, with_state_name
 from surveytab.operators.estimate import replicate_estimate, replicate_long
 from surveytab.operators.tables import reader_order, share_within, stacked_offsets, widen
 from surveytab.plans.common import period_design, with_benefit
@@ -38,7 +38,7 @@ def _method_cells(spark: SparkSession, root: str, design, keys: dict) -> DataFra
     keys = list(keys)
     by_code = rows.groupBy(*keys, "V4072A").agg(F.sum("V1028").alias("n"))
     labelled = by_code.join(
-        broadcast_if_small(search_codebook(spark, root)), by_code["V4072A"] == F.col("code"), "left"
+        search_codebook(spark, root), by_code["V4072A"] == F.col("code"), "left"
     ).withColumn("method", search_method(F.col("V4072A"), F.col("label")))
     return labelled.groupBy(*keys, "method").agg(F.sum("n").alias("n"))
 
@@ -82,7 +82,7 @@ def job_search_methods_se(
     r = d.replicate_count
     rows = d.rows([F.col("UF").alias("uf"), "benefit", "V4072A", d.weight, d.replicates])
     by_code = replicate_long(rows, ["uf", "benefit", "V4072A"], F.col(d.weight), F.col(d.replicates), r, {"_t": None})
-    book = broadcast_if_small(search_codebook(spark, root))
+    book = search_codebook(spark, root)
     labelled = by_code.join(book, by_code["V4072A"] == F.col("code"), "left")
     cells = labelled.groupBy(
         "uf", "benefit", search_method(F.col("V4072A"), F.col("label")).alias("method"), "_r"

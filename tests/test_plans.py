@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import inspect
+import re
 import tempfile
 
 import pytest
@@ -42,24 +43,14 @@ def test_store_backed_tabulation_reads_no_replicates(spark, small_root):
     df = occupation_mix(spark, small_root, respondents=rows, distinct=True)
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "V1028_reps" not in plan
-    assert "Ano" in plan and "PartitionFilters" in plan
+    assert re.search(r"PartitionFilters: \[[^]]*Ano", plan)
 
 
-def test_lookup_beyond_its_bound_is_not_broadcast(spark):
-    from surveytab.operators.dims import broadcast_if_small
-
-    big = spark.range(50).withColumnRenamed("id", "k")
-    lookup = spark.range(20).withColumnRenamed("id", "k")
-    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        small = big.join(broadcast_if_small(lookup, max_rows=20), "k")
-        large = big.join(broadcast_if_small(lookup, max_rows=19), "k")
-        assert "BroadcastHashJoin" in _plan(small)
-        assert "BroadcastHashJoin" not in _plan(large)
-        assert small.count() == large.count() == 20
-    finally:
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+@pytest.mark.parametrize("name,fn", ANALYSES, ids=[n for n, _ in ANALYSES])
+def test_building_a_plan_computes_nothing(spark, small_root, monkeypatch, name, fn):
+    for action in ("count", "collect", "first", "head", "take", "toPandas", "isEmpty"):
+        monkeypatch.setattr(type(spark.range(0)), action, lambda *_: pytest.fail("a job ran while the plan was built"))
+    fn(spark, small_root)
 
 
 def _static_plan(spark, df) -> str:
