@@ -95,7 +95,8 @@ def run(
         return out
     df = fn(spark, root, **kwargs)
     if one_quarter:
-        return write_result(df, out, kwargs["year"], kwargs["quarter"])
+        write_result(df, out, kwargs["year"], kwargs["quarter"])
+        return f"{out}/parquet"
     df.write.mode("overwrite").parquet(out)
     return out
 

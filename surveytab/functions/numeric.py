@@ -6,10 +6,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def sentinel_to_null(col: Column, sentinel: str) -> Column:
-    return F.nullif(col, F.lit(sentinel))
-
-
 def lenient_number(col: Column, to: str = "double") -> Column:
     """Text to a number, null when the text is not a number (such as '...' or '-')."""
     return F.trim(col).try_cast(to)

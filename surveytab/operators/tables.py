@@ -84,11 +84,6 @@ def unpivot_long(df: DataFrame, ids: Sequence[str], values: Sequence[str], name:
     return df.unpivot(list(ids), list(values), name, value)
 
 
-def slice_rows(df: DataFrame, order: Sequence[Column], first: int, last: int) -> DataFrame:
-    """Rows ``first`` to ``last`` (1-based, inclusive) in the given order."""
-    return df.orderBy(*order).offset(first - 1).limit(last - first + 1)
-
-
 def columns_matching(
     columns: Sequence[str],
     prefixes: Sequence[str] = (),

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from surveytab import DEFAULT_QUARTER, DEFAULT_YEAR
+from surveytab.operators.tables import columns_matching
 from surveytab.plans.digital import digital_inclusion, internet_frequency
 from surveytab.plans.employment import formal_contract_rate, occupation_mix, sector_mix
 from surveytab.plans.job_search import job_search_methods
 from surveytab.session import new_run_dir
-from surveytab.sources.respondents import load_period
+from surveytab.sources.respondents import PERIOD, distinct_rows, in_period, read_respondents
 from surveytab.sources.sinks import write_result
 
 REPORT_TABLES = {
@@ -21,6 +22,8 @@ REPORT_TABLES = {
     "job_search_methods": job_search_methods,
     "formal_contract_rate": formal_contract_rate,
 }
+TABULATED_COLUMNS = [*PERIOD, "UF", "V1028", "VI5002A", "V4010", "V4013", "V4029", "V4072A"]
+INTERNET_ITEMS = ["S07"]  # prefix of the internet and digital-inclusion items
 
 
 def publish_report_tables(
@@ -28,21 +31,23 @@ def publish_report_tables(
 ) -> DataFrame:
     """Write each tabulation of the quarter as Parquet and as CSV with a header.
 
-    The quarter's distinct person rows are written once under ``out`` and all
-    six tabulations read them, so the raw table is scanned and de-duplicated
-    once.  Output lives under ``out/<table>/{parquet,csv}/Ano=<year>/Trimestre=<quarter>``;
-    a rerun replaces that quarter's folders and leaves other quarters alone.
-    Returns one row per table with the number of rows written, read back from
-    the written Parquet.
+    The quarter's distinct person rows are written once under ``out``, with only
+    the columns that the six tabulations read, so the raw table is scanned and
+    de-duplicated once.  Output lives under
+    ``out/<table>/{parquet,csv}/Ano=<year>/Trimestre=<quarter>``; a rerun replaces
+    that quarter's folders and leaves other quarters alone.  Returns one row per
+    table with the number of rows written, read back from the written Parquet;
+    it is 0 for a table whose questions were not asked in the quarter.
     """
     out = out or new_run_dir(spark, "reports")
-    staged = f"{out}/_quarter_rows"
-    load_period(spark, root, year, quarter).write.mode("overwrite").parquet(staged)
-    rows = spark.read.parquet(staged)
+    delivered = in_period(read_respondents(spark, root), year, quarter)
+    read = columns_matching(delivered.columns, prefixes=INTERNET_ITEMS, names=TABULATED_COLUMNS)
+    rows = distinct_rows(delivered, read)
+    rows.write.mode("overwrite").parquet(f"{out}/_quarter_rows")
+    rows = spark.read.schema(rows.schema).parquet(f"{out}/_quarter_rows")
     counts = None
     for name, build in REPORT_TABLES.items():
-        path = write_result(build(spark, root, year, quarter, rows, distinct=True), f"{out}/{name}", year, quarter)
-        written = spark.read.parquet(path).where((F.col("Ano") == year) & (F.col("Trimestre") == quarter))
+        written = write_result(build(spark, root, year, quarter, rows, distinct=True), f"{out}/{name}", year, quarter)
         n = written.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table"), "rows")
         counts = n if counts is None else counts.unionByName(n)
     return counts

@@ -12,8 +12,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from surveytab.operators.dims import broadcast_if_small
 from surveytab.operators.tables import one_row_per
 from surveytab.session import new_run_dir
 from surveytab.sources.tables import read_table
@@ -38,6 +38,9 @@ PARSED_FIELDS = [
 ]
 CARRIAGE_RETURN = "0D"
 
+RECORDS = "line_no long, release string, " + ", ".join(f"{name} {kind}" for name, kind in PARSED_FIELDS)
+QUARANTINE = "line_no long, release string, length int"
+
 
 def layouts_by_release(layout_fields: DataFrame, fields=PARSED_FIELDS) -> DataFrame:
     """One row per release: ``_w`` (the layout's total width) and a ``(start, width)`` struct per field."""
@@ -59,12 +62,8 @@ def _field(record: Column, spec: Column, kind: str) -> Column:
 
 
 def with_layouts(records: DataFrame, layouts: DataFrame) -> DataFrame:
-    """Records with their release's layout and ``_rec``, the record without a trailing carriage return.
-
-    Layouts are one row per release, a small table, so they are broadcast once
-    their row count is checked.
-    """
-    joined = records.join(broadcast_if_small(layouts), "release", "left")
+    """Records with their release's layout and ``_rec``, the record without a trailing carriage return."""
+    joined = records.join(layouts, "release", "left")
     return joined.withColumn("_rec", _without_trailing_cr(F.col("record")))
 
 
@@ -90,8 +89,9 @@ def short_records(records: DataFrame, layouts: DataFrame) -> DataFrame:
 def write_parsed(parsed: DataFrame, quarantine: DataFrame, out: str) -> None:
     """Parsed records under ``out/records`` and short records under ``out/quarantine``, by release.
 
-    Partitions are overwritten dynamically, so a rerun replaces the releases it
-    parses and leaves no duplicates.
+    A rerun replaces the releases it parses and leaves no duplicates.  Spark
+    replaces only partitions that get rows, so a release without short records
+    is written as an empty partition over whatever an earlier run left there.
     """
     for df, name in ((parsed, "records"), (quarantine, "quarantine")):
         (
@@ -100,13 +100,17 @@ def write_parsed(parsed: DataFrame, quarantine: DataFrame, out: str) -> None:
             .partitionBy("release")
             .parquet(f"{out}/{name}")
         )
+    spark = parsed.sparkSession
+    complete = parsed.select("release").distinct().join(quarantine.select("release").distinct(), "release", "left_anti")
+    for (release,) in complete.collect():  # a few names
+        none = spark.createDataFrame([], QUARANTINE).drop("release")
+        none.write.mode("overwrite").parquet(f"{out}/quarantine/release={release}")
 
 
 def read_parsed(spark: SparkSession, out: str, name: str = "records") -> DataFrame:
-    df = spark.read.parquet(f"{out}/{name}")
-    if name == "records":
-        return df.select("line_no", "release", *[n for n, _ in PARSED_FIELDS])
-    return df.select("line_no", "release", "length")
+    """Records or quarantine as written, also when there are none."""
+    schema = StructType.fromDDL(RECORDS if name == "records" else QUARANTINE)
+    return spark.read.schema(schema).parquet(f"{out}/{name}").select(*schema.names)
 
 
 def parse_microdata_release(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

@@ -6,27 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def write_result(df: DataFrame, path: str, year: int, quarter: int) -> str:
+def write_result(df: DataFrame, path: str, year: int, quarter: int) -> DataFrame:
     """Write a result table of one quarter as Parquet and as CSV with a header.
 
-    Both are partitioned by ``Ano`` and ``Trimestre`` with dynamic overwrite, so
-    writing the same quarter again replaces it instead of appending.  Binary
-    columns are written to CSV as hex text.  Returns the Parquet path.
+    The files go to ``path/{parquet,csv}/Ano=<year>/Trimestre=<quarter>`` and replace
+    what is there, also when the result has no rows; other quarters are left
+    alone.  Binary columns are written to CSV as hex text.  Returns the rows
+    read back from the Parquet files.
     """
-    tagged = df.select("*", F.lit(year).alias("Ano"), F.lit(quarter).alias("Trimestre"))
-    parquet, csv = f"{path}/parquet", f"{path}/csv"
-    (
-        tagged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy("Ano", "Trimestre").parquet(parquet)
-    )
-    written = df.sparkSession.read.parquet(parquet).where(
-        (F.col("Ano") == F.lit(year)) & (F.col("Trimestre") == F.lit(quarter))
-    )
-    text = written.select(
-        *[F.hex(c).alias(c) if t == "binary" else F.col(c) for c, t in written.dtypes]
-    )
-    (
-        text.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .option("header", True).partitionBy("Ano", "Trimestre").csv(csv)
-    )
-    return parquet
+    folder = f"Ano={year}/Trimestre={quarter}"
+    df.write.mode("overwrite").parquet(f"{path}/parquet/{folder}")
+    written = df.sparkSession.read.schema(df.schema).parquet(f"{path}/parquet/{folder}")
+    text = written.select(*[F.hex(c).alias(c) if t == "binary" else F.col(c) for c, t in written.dtypes])
+    text.write.mode("overwrite").option("header", True).csv(f"{path}/csv/{folder}")
+    return written
