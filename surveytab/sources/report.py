@@ -30,9 +30,19 @@ def report_lines(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "report_lines").select("source", "line_no", "text")
 
 
-def parse_series_lines(lines: DataFrame, preamble: int = PREAMBLE_LINES, data_lines: int = DATA_LINES) -> DataFrame:
-    """Data lines of each source split into their fields, text kept as written."""
-    data = lines.where(F.col("line_no").between(preamble + 1, preamble + data_lines))
+def parse_series_lines(lines: DataFrame, preamble: int = PREAMBLE_LINES, data_lines: int | None = DATA_LINES) -> DataFrame:
+    """Data lines of each source split into their fields, text kept as written.
+
+    ``data_lines`` lines follow the preamble; with None the data go on until
+    the first blank line, so a series may grow by a quarter.
+    """
+    data = lines.where(F.col("line_no") > preamble)
+    if data_lines is None:
+        blank = F.when(F.trim("text") == "", F.col("line_no"))
+        ends = data.groupBy("source").agg(F.min(blank).alias("_end"))
+        data = data.join(ends, "source").where(F.col("_end").isNull() | (F.col("line_no") < F.col("_end")))
+    else:
+        data = data.where(F.col("line_no") <= preamble + data_lines)
     parts = F.split(F.col("text"), ";", -1)
     return data.select(
         "source",
