@@ -82,17 +82,6 @@ def distinct_rows(df: DataFrame, keep: Iterable[str | Column]) -> DataFrame:
     return fingerprinted.distinct().drop(*_FP)
 
 
-def period_rows(
-    spark: SparkSession,
-    root: str,
-    keep: Iterable[str | Column],
-    year: int | None = DEFAULT_YEAR,
-    quarter: int | None = DEFAULT_QUARTER,
-) -> DataFrame:
-    """Distinct person rows of one quarter (all quarters when year and quarter are None)."""
-    return distinct_rows(in_period(read_respondents(spark, root), year, quarter), keep)
-
-
 def load_period(
     spark: SparkSession, root: str, year: int = DEFAULT_YEAR, quarter: int = DEFAULT_QUARTER
 ) -> DataFrame:

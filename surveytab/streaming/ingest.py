@@ -7,64 +7,49 @@ after a failure adds nothing.  The store is the state of both jobs: it grows
 with the data in a partitioned table instead of in executor memory, and no
 quarter is ever closed, so late rows land in their own quarter.
 
-Running tallies are recomputed from the store for the quarters a batch
-touched and written over those quarters' partitions of the tally table; the
-recompute reads four narrow columns and makes the upsert idempotent.
+Running tallies are kept as one small table of sums per micro-batch, taken from
+the rows that the batch added to the store, and are added up when read.  Work
+per batch follows the new rows, and writing a batch's sums again is harmless.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from surveytab.session import new_run_dir
-from surveytab.sources.respondents import PERIOD, read_respondents
-from surveytab.sources.store import append_new_rows, quarters_filter, read_store, touched_quarters
-from surveytab.sources.tables import table_file
-
-
-def _has_data(spark: SparkSession, path: str) -> bool:
-    """Whether the store at ``path`` holds any Parquet data yet (reading it finds its files)."""
-    try:
-        spark.read.parquet(path)
-    except AnalysisException:
-        return False
-    return True
-
-
-def stream_files(spark: SparkSession, folder: str, schema, pattern: str | None = None, max_files: int | None = None) -> DataFrame:
-    """New Parquet files under ``folder`` as a stream (optionally only names matching ``pattern``)."""
-    reader = spark.readStream.schema(schema)
-    if pattern:
-        reader = reader.option("pathGlobFilter", pattern)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
-
-
-def tally_quarters(spark: SparkSession, store: str, quarters: list[tuple[int, int]], tallies: str) -> None:
-    """Rows and estimated population per (quarter, state) for ``quarters``, replacing their partitions."""
-    rows = spark.read.parquet(store).where(quarters_filter(quarters)).select(*PERIOD, "UF", "V1028")
-    agg = rows.groupBy(
-        F.col("Ano").alias("ano"), F.col("Trimestre").alias("trimestre"), F.col("UF").alias("uf")
-    ).agg(F.count(F.lit(1)).alias("rows"), F.sum("V1028").alias("n"))
-    (
-        agg.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("ano", "trimestre")
-        .parquet(tallies)
+from surveytab.sources.respondents import read_respondents
+from surveytab.sources.store import BATCH, append_new_rows, quarters_filter, read_store, touched_quarters
+from surveytab.sources.tables import stream_table
+
+
+def tally_batch(spark: SparkSession, store: str, quarters: list[tuple[int, int]], tallies: str, batch_id: int) -> None:
+    """Rows and estimated population per quarter and state that one batch added to the store.
+
+    They are summed from the stored rows of the batch and replace what an
+    earlier try of the same batch wrote, so a replay does not count twice.
+    """
+    rows = spark.read.parquet(store).where(quarters_filter(quarters) & (F.col(BATCH) == batch_id))
+    added = rows.groupBy(F.col("Ano").alias("ano"), F.col("Trimestre").alias("trimestre"), F.col("UF").alias("uf")).agg(
+        F.count(F.lit(1)).alias("rows"), F.sum("V1028").alias("n")
     )
+    added.write.mode("overwrite").parquet(f"{tallies}/batch={batch_id}")
+
 
+def read_tallies(spark: SparkSession, tallies: str) -> DataFrame:
+    """Rows and estimated population per quarter and state over all batches so far."""
+    added = spark.read.schema("ano int, trimestre int, uf string, rows long, n double").parquet(tallies)
+    return added.groupBy("ano", "trimestre", "uf").agg(F.sum("rows").alias("rows"), F.sum("n").alias("n"))
 
-def ingest_batch(spark: SparkSession, batch: DataFrame, store: str, tallies: str | None = None) -> None:
-    """One micro-batch: append new distinct rows, then refresh the tallies of the quarters touched."""
+
+def ingest_batch(spark: SparkSession, batch: DataFrame, batch_id: int, store: str, tallies: str | None = None) -> None:
+    """One micro-batch: append new distinct rows, then sum them."""
     quarters = touched_quarters(batch)
     if not quarters:
         return
-    append_new_rows(spark, batch, store, _has_data(spark, store), quarters)
+    append_new_rows(spark, batch, store, quarters, batch_id)
     if tallies:
-        tally_quarters(spark, store, quarters, tallies)
+        tally_batch(spark, store, quarters, tallies, batch_id)
 
 
 def start_ingest(
@@ -80,7 +65,7 @@ def start_ingest(
     def each(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            ingest_batch(spark, batch, store, tallies)
+            ingest_batch(spark, batch, batch_id, store, tallies)
         finally:
             batch.unpersist()
 
@@ -89,15 +74,10 @@ def start_ingest(
     return writer.start()
 
 
-def _respondent_stream(spark: SparkSession, root: str) -> DataFrame:
-    schema = read_respondents(spark, root).schema
-    return stream_files(spark, root.rstrip("/"), schema, pattern=table_file("respondents"))
-
-
 def stream_release_ingest(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Ingest person rows as they arrive; the finished store equals the batch-built store."""
     out = out or new_run_dir(spark, "stream-ingest")
-    query = start_ingest(spark, _respondent_stream(spark, root), f"{out}/rows", f"{out}/checkpoint")
+    query = start_ingest(spark, stream_table(spark, root, "respondents"), f"{out}/rows", f"{out}/checkpoint")
     query.awaitTermination()
     return read_store(spark, f"{out}/rows", read_respondents(spark, root).columns)
 
@@ -106,7 +86,7 @@ def stream_state_tallies(spark: SparkSession, root: str, out: str | None = None)
     """Running rows and estimated population per quarter and state as person rows stream in."""
     out = out or new_run_dir(spark, "stream-tallies")
     query = start_ingest(
-        spark, _respondent_stream(spark, root), f"{out}/rows", f"{out}/checkpoint", tallies=f"{out}/tallies"
+        spark, stream_table(spark, root, "respondents"), f"{out}/rows", f"{out}/checkpoint", tallies=f"{out}/tallies"
     )
     query.awaitTermination()
-    return spark.read.parquet(f"{out}/tallies").select("ano", "trimestre", "uf", "rows", "n")
+    return read_tallies(spark, f"{out}/tallies")

@@ -12,8 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from surveytab.session import new_run_dir
 from surveytab.sources.fixed_width import cut_records, layouts_by_release, read_parsed, short_records
-from surveytab.sources.tables import read_table, table_file
-from surveytab.streaming.ingest import stream_files
+from surveytab.sources.tables import read_table, stream_table
 
 
 def start_parse(
@@ -36,8 +35,7 @@ def start_parse(
 def stream_parse_records(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Parse raw records as a stream; returns the parsed records once all available files are done."""
     out = out or new_run_dir(spark, "stream-parse")
-    schema = read_table(spark, root, "microdata_lines").schema
-    records = stream_files(spark, root.rstrip("/"), schema, pattern=table_file("microdata_lines"))
+    records = stream_table(spark, root, "microdata_lines")
     layouts = layouts_by_release(read_table(spark, root, "layout_fields"))
     for q in start_parse(spark, records, layouts, out):
         q.awaitTermination()

@@ -19,7 +19,11 @@ from surveytab.sources.fixed_width import (
     short_records,
 )
 from surveytab.sources.report import parse_series_lines, read_report_files
-from surveytab.sources.store import build_person_store, merge_delivery, read_store
+from surveytab.sources import store as person_store
+from surveytab.sources.sinks import write_result
+from surveytab.sources.store import (
+    apply_delivery, build_person_store, latest_deliveries, merge_late_deliveries, read_latest, skewed_joins_split,
+)
 from tests.conftest import data_dir
 
 NUMERIC = {name: kind for name, kind in PARSED_FIELDS if kind != "string"}
@@ -134,25 +138,75 @@ def test_person_store_collapses_copies_and_reruns_cleanly(spark, root):
     assert report == raw.count() - first
 
 
+def _same_rows(a, b) -> bool:
+    return a.count() == b.count() and a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
 def test_merge_is_independent_of_batching_and_replay(spark, root):
     raw = spark.read.parquet(os.path.join(root, "respondents.parquet"))
-    columns = raw.columns
-    once = tempfile.mkdtemp(prefix="merge-once-") + "/rows"
-    merge_delivery(spark, raw, once, store_exists=False)
-    batched = tempfile.mkdtemp(prefix="merge-batched-") + "/rows"
-    cuts = ["2020-07-01", "2022-07-01"]
+    expected = latest_deliveries(raw)
+    store, cuts = tempfile.mkdtemp(prefix="merge-"), ["2020-07-01", "2022-07-01"]
     parts = [
         raw.where(F.col("published_at") < cuts[0]),
         raw.where((F.col("published_at") >= cuts[0]) & (F.col("published_at") < cuts[1])),
         raw.where(F.col("published_at") >= cuts[1]),
     ]
-    for i, part in enumerate(parts):
-        merge_delivery(spark, part, batched, store_exists=i > 0)
-    merge_delivery(spark, parts[1], batched, store_exists=True)
-    a = read_store(spark, once, columns)
-    b = read_store(spark, batched, columns)
-    assert a.count() == b.count()
-    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    for part in (*parts, parts[1], parts[0].where("false")):
+        apply_delivery(spark, part, store)
+    assert _same_rows(read_latest(spark, store, raw.schema), expected)
+
+
+def test_merge_goes_on_after_a_stop_and_takes_up_new_deliveries(spark, root, monkeypatch):
+    raw = spark.read.parquet(os.path.join(root, "respondents.parquet"))
+    work = tempfile.mkdtemp(prefix="merge-stop-")
+    raw.where("published_at < '2023-01-01'").write.parquet(f"{work}/respondents.parquet")
+    write, calls = person_store._write, []
+
+    def stops(df, path, mode):
+        calls.append(path)
+        if len(calls) == 3:  # some files of the third delivery are there, its record is not
+            write(df.limit(10), path, mode)
+            raise RuntimeError("stopped")
+        write(df, path, mode)
+
+    monkeypatch.setattr(person_store, "_write", stops)
+    with pytest.raises(RuntimeError):
+        merge_late_deliveries(spark, work, f"{work}/out")
+    assert _same_rows(
+        read_latest(spark, f"{work}/out", raw.schema), latest_deliveries(raw.where("published_at < '2021-01-01'"))
+    )
+    merged = merge_late_deliveries(spark, work, f"{work}/out")
+    assert calls[2] == calls[3] and len(set(calls)) == len(calls) - 1  # only the stopped delivery was written again
+    assert _same_rows(merged, latest_deliveries(raw.where("published_at < '2023-01-01'")))
+    raw.where("published_at >= '2023-01-01'").write.mode("append").parquet(f"{work}/respondents.parquet")
+    assert _same_rows(merge_late_deliveries(spark, work, f"{work}/out"), latest_deliveries(raw))
+
+
+def test_copies_of_one_row_are_split_in_the_merge(spark, root):
+    """A third of the rows are copies of one row, made up for this test."""
+    conf = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k", "spark.sql.files.openCostInBytes": "16m",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k", "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+    }
+    previous = {k: spark.conf.get(k, None) for k in conf}
+    raw = spark.read.parquet(f"{root}/respondents.parquet").limit(2000)
+    copies = raw.limit(1).crossJoin(spark.range(1000)).drop("id")
+    folder = tempfile.mkdtemp(prefix="copies-") + "/rows"
+    raw.union(copies).repartition(16).write.parquet(folder)
+    rows = spark.read.parquet(folder)
+    try:
+        for k, v in conf.items():
+            spark.conf.set(k, v)
+        with skewed_joins_split(spark):
+            latest = latest_deliveries(rows)
+            found = latest.collect()
+            plan = latest._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in previous.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+    assert "skew=true" in plan
+    assert len(found) == latest_deliveries(raw).count()
 
 
 def test_publish_replaces_the_quarter(spark, root):
@@ -166,6 +220,50 @@ def test_publish_replaces_the_quarter(spark, root):
         assert first[name] == REPORT_TABLES[name](spark, root).count()
 
 
+def test_publish_a_quarter_whose_internet_items_were_not_asked(spark, root):
+    out = tempfile.mkdtemp(prefix="publish-q3-")
+    rows = {r["table"]: r["rows"] for r in publish_report_tables(spark, root, 2022, 3, out).collect()}
+    assert rows["internet_frequency"] == 0 and rows["occupation_mix"] > 0
+    for name, build in REPORT_TABLES.items():
+        assert rows[name] == build(spark, root, 2022, 3).count()
+    staged = spark.read.parquet(f"{out}/_quarter_rows")
+    assert "V1028_reps" not in staged.columns
+
+
+def test_an_empty_result_replaces_the_rows_of_its_quarter_only(spark):
+    out, df = tempfile.mkdtemp(prefix="empty-"), spark.createDataFrame([("a", 1.5, bytearray(b"x"))], "k string, v double, b binary")
+    for quarter in (1, 2):
+        assert write_result(df, out, 2022, quarter).count() == 1
+    assert write_result(df.where("false"), out, 2022, 2).count() == 0
+    assert {(r["k"], r["Trimestre"]) for r in spark.read.parquet(f"{out}/parquet").collect()} == {("a", 1)}
+    csv = spark.read.option("header", True).csv(f"{out}/csv").collect()
+    assert [(r["k"], r["b"], r["Trimestre"]) for r in csv] == [("a", "78", 1)]
+
+
+def test_a_repaired_record_leaves_the_quarantine(spark):
+    """Made-up releases: one record of R1 is short at first and complete in the second delivery."""
+    work = tempfile.mkdtemp(prefix="repair-")
+    layout = [(r, "UF", 1, 2, True) for r in ("R1", "R2")] + [(r, "V2009", 3, 3, False) for r in ("R1", "R2")]
+    spark.createDataFrame(layout, "release string, name string, start int, width int, is_text boolean").write.parquet(f"{work}/layout_fields.parquet")
+    for record, short in ((b"35", {1, 3}), (b"35042", {3})):
+        lines = [(1, "R1", record), (2, "R1", b"11007"), (3, "R2", b"1")]
+        df = spark.createDataFrame(lines, "line_no long, release string, record binary")
+        df.write.mode("overwrite").parquet(f"{work}/microdata_lines.parquet")
+        assert parse_microdata_release(spark, work, f"{work}/out").count() == 3
+        assert {r["line_no"] for r in read_parsed(spark, f"{work}/out", "quarantine").collect()} == short
+
+
+def test_a_longer_series_keeps_its_last_quarter(spark):
+    """48 made-up quarters end at the first blank line; a fixed number of lines cuts the last one."""
+    data = [f"Brasil;{1 + i % 4}º trimestre {2012 + i // 4};{i};1;1;1;1" for i in range(48)]
+    lines = ["title", "region", "variable", "header", *data, "", "Note;1", ""]
+    df = spark.createDataFrame([("a.csv", i, t) for i, t in enumerate(lines, 1)], "source string, line_no int, text string")
+    assert parse_series_lines(df).count() == 47
+    whole = parse_series_lines(df, data_lines=None)
+    assert [r["populacao"] for r in whole.orderBy("line_no").collect()] == [str(i) for i in range(48)]
+    assert parse_series_lines(df.where("text <> ''"), data_lines=None).count() == 49
+
+
 def test_tabulation_on_the_store_equals_the_raw_table(spark, root):
     from surveytab.plans.digital import digital_inclusion
     from surveytab.plans.employment import occupation_mix

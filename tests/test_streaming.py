@@ -8,10 +8,15 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from surveytab.sources.fixed_width import cut_records, layouts_by_release, read_parsed
-from surveytab.sources.store import read_store
-from surveytab.streaming.ingest import start_ingest, stream_files
-from surveytab.streaming.parse import start_parse
+from surveytab.sources.fixed_width import (
+    cut_records, layouts_by_release, parse_microdata_release, read_parsed, short_records,
+)
+from surveytab.sources.store import append_new_rows, read_store, touched_quarters
+from surveytab.sources.tables import stream_table
+from surveytab.streaming.ingest import (
+    ingest_batch, read_tallies, start_ingest, stream_release_ingest, stream_state_tallies,
+)
+from surveytab.streaming.parse import start_parse, stream_parse_records
 
 
 def _deliveries(df, folder: str, key, cuts) -> list:
@@ -28,10 +33,17 @@ def _deliveries(df, folder: str, key, cuts) -> list:
     return parts
 
 
-def _write_delivery(part, folder: str, i: int) -> None:
-    part.coalesce(1).write.mode("overwrite").parquet(f"{folder}/staging-{i}")
-    files = [f for f in os.listdir(f"{folder}/staging-{i}") if f.endswith(".parquet")]
-    os.rename(f"{folder}/staging-{i}/{files[0]}", f"{folder}/incoming/delivery-{i:03d}.parquet")
+def _deliver(part, folder: str, table: str) -> None:
+    """Add one part file to a table stored as a folder."""
+    part.coalesce(1).write.mode("append").parquet(f"{folder}/{table}.parquet")
+
+
+def _assert_same_tallies(got, want) -> None:
+    g = {(r.ano, r.trimestre, r.uf): (r.rows, r.n) for r in got.collect()}
+    w = {(r.ano, r.trimestre, r.uf): (r.rows, r.n) for r in want.collect()}
+    assert g.keys() == w.keys()
+    for k in w:
+        assert g[k][0] == w[k][0] and abs(g[k][1] - w[k][1]) <= 1e-6 * abs(w[k][1])
 
 
 @pytest.fixture(scope="module")
@@ -41,18 +53,17 @@ def respondents(spark, root):
 
 def test_ingest_equals_distinct_rows_across_batches_and_restart(spark, respondents):
     work = tempfile.mkdtemp(prefix="ingest-")
-    os.makedirs(f"{work}/incoming")
     parts = _deliveries(respondents, work, F.col("published_at"), ["2020-07-01", "2022-01-01", "2023-07-01"])
     # Re-deliver one earlier part in a later file: its rows are exact copies.
     parts.append(parts[1])
     store, checkpoint, tallies = f"{work}/rows", f"{work}/checkpoint", f"{work}/tallies"
-    for i, part in enumerate(parts[:2]):
-        _write_delivery(part, work, i)
-    source = stream_files(spark, f"{work}/incoming", respondents.schema, max_files=1)
+    for part in parts[:2]:
+        _deliver(part, work, "respondents")
+    source = stream_table(spark, work, "respondents", max_files=1)
     start_ingest(spark, source, store, checkpoint, tallies=tallies).awaitTermination()
-    for i, part in enumerate(parts[2:], start=2):
-        _write_delivery(part, work, i)
-    source = stream_files(spark, f"{work}/incoming", respondents.schema, max_files=1)
+    for part in parts[2:]:
+        _deliver(part, work, "respondents")
+    source = stream_table(spark, work, "respondents", max_files=1)
     start_ingest(spark, source, store, checkpoint, tallies=tallies).awaitTermination()
 
     stored = read_store(spark, store, respondents.columns)
@@ -62,30 +73,59 @@ def test_ingest_equals_distinct_rows_across_batches_and_restart(spark, responden
     want = expected.groupBy(F.col("Ano").alias("ano"), F.col("Trimestre").alias("trimestre"), F.col("UF").alias("uf")).agg(
         F.count(F.lit(1)).alias("rows"), F.sum("V1028").alias("n")
     )
-    got = spark.read.parquet(tallies).select("ano", "trimestre", "uf", "rows", "n")
-    g = {(r.ano, r.trimestre, r.uf): (r.rows, r.n) for r in got.collect()}
-    w = {(r.ano, r.trimestre, r.uf): (r.rows, r.n) for r in want.collect()}
-    assert g.keys() == w.keys()
-    for k in w:
-        assert g[k][0] == w[k][0] and abs(g[k][1] - w[k][1]) <= 1e-6 * abs(w[k][1])
+    _assert_same_tallies(read_tallies(spark, tallies), want)
 
 
 def test_stream_parse_equals_batch_parse_after_restart(spark, root):
     work = tempfile.mkdtemp(prefix="parse-stream-")
-    os.makedirs(f"{work}/incoming")
     lines = spark.read.parquet(os.path.join(root, "microdata_lines.parquet"))
     layouts = layouts_by_release(spark.read.parquet(os.path.join(root, "layout_fields.parquet")))
     parts = _deliveries(lines, work, F.col("line_no"), [100, 250, 400])
     out = f"{work}/out"
-    for i, part in enumerate(parts[:2]):
-        _write_delivery(part, work, i)
-    for q in start_parse(spark, stream_files(spark, f"{work}/incoming", lines.schema, max_files=1), layouts, out):
+    for part in parts[:2]:
+        _deliver(part, work, "microdata_lines")
+    for q in start_parse(spark, stream_table(spark, work, "microdata_lines", max_files=1), layouts, out):
         q.awaitTermination()
-    for i, part in enumerate(parts[2:], start=2):
-        _write_delivery(part, work, i)
-    for q in start_parse(spark, stream_files(spark, f"{work}/incoming", lines.schema, max_files=1), layouts, out):
+    for part in parts[2:]:
+        _deliver(part, work, "microdata_lines")
+    for q in start_parse(spark, stream_table(spark, work, "microdata_lines", max_files=1), layouts, out):
         q.awaitTermination()
     streamed = read_parsed(spark, out)
     batch = cut_records(lines, layouts)
+    short = short_records(lines, layouts)
+    quarantine = read_parsed(spark, out, "quarantine").select(*short.columns)
+    assert quarantine.count() == short.count() > 0 and quarantine.exceptAll(short).count() == 0
     assert streamed.count() == lines.count()
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+
+
+def test_jobs_stream_a_table_stored_as_a_folder_and_take_up_new_files(spark, root, respondents):
+    work = tempfile.mkdtemp(prefix="folder-")
+    lines = spark.read.parquet(os.path.join(root, "microdata_lines.parquet"))
+    spark.read.parquet(os.path.join(root, "layout_fields.parquet")).write.parquet(f"{work}/layout_fields.parquet")
+    early = F.col("published_at") < "2022-01-01"
+    for rows, records in ((respondents.where(early), lines.where("line_no < 200")), (respondents.where(~early), lines.where("line_no >= 200"))):
+        _deliver(rows, work, "respondents")
+        _deliver(records, work, "microdata_lines")
+        expected = spark.read.parquet(f"{work}/respondents.parquet").distinct()
+        stored = stream_release_ingest(spark, work, f"{work}/ingest")
+        assert stored.count() == expected.count() and stored.exceptAll(expected).count() == 0
+        want = expected.groupBy(F.col("Ano").alias("ano"), F.col("Trimestre").alias("trimestre"), F.col("UF").alias("uf"))
+        _assert_same_tallies(stream_state_tallies(spark, work, f"{work}/tally"), want.agg(F.count("*").alias("rows"), F.sum("V1028").alias("n")))
+        batch = parse_microdata_release(spark, work, f"{work}/batch")
+        parsed = stream_parse_records(spark, work, f"{work}/parse")
+        assert parsed.count() == batch.count() and parsed.exceptAll(batch).count() == 0
+
+
+def test_replayed_batch_adds_nothing_even_after_a_stop_between_rows_and_sums(spark, respondents):
+    work = tempfile.mkdtemp(prefix="replay-")
+    store, tallies = f"{work}/rows", f"{work}/tallies"
+    batches = [respondents.where("Ano <= 2021"), respondents.where("Ano >= 2021 and Trimestre < 3")]
+    ingest_batch(spark, batches[0], 0, store, tallies)
+    append_new_rows(spark, batches[1], store, touched_quarters(batches[1]), 1)  # stopped before the sums were written
+    for _ in range(2):
+        ingest_batch(spark, batches[1], 1, store, tallies)
+    expected = batches[0].union(batches[1]).distinct()
+    assert read_store(spark, store, respondents.columns).count() == expected.count()
+    want = expected.groupBy(F.col("Ano").alias("ano"), F.col("Trimestre").alias("trimestre"), F.col("UF").alias("uf"))
+    _assert_same_tallies(read_tallies(spark, tallies), want.agg(F.count("*").alias("rows"), F.sum("V1028").alias("n")))
