@@ -10,7 +10,7 @@ import duckdb
 import pandas as pd
 
 TABLES = [
-    "respondents", "microdata_lines", "layout_fields", "municipalities",
+    "respondents", "panel_respondents", "microdata_lines", "layout_fields", "municipalities",
     "state_shapes", "report_lines", "search_codebook",
 ]
 

@@ -8,13 +8,13 @@ import tempfile
 
 import pytest
 
-from surveytab.plans import audits, design_checks, digital, discouraged, employment, job_search, labour, population
+from surveytab.plans import audits, design_checks, digital, discouraged, employment, job_search, labour, panel, population
 from surveytab.plans.employment import occupation_mix
 from surveytab.sources.store import build_person_store
 
 ANALYSES = [
     (m.__name__.rsplit(".", 1)[1] + "." + name, fn)
-    for m in (audits, design_checks, digital, discouraged, employment, job_search, labour, population)
+    for m in (audits, design_checks, digital, discouraged, employment, job_search, labour, panel, population)
     for name, fn in inspect.getmembers(m, inspect.isfunction)
     if fn.__module__ == m.__name__ and not name.startswith("_")
     and list(inspect.signature(fn).parameters)[:2] == ["spark", "root"]
