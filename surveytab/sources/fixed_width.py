@@ -10,6 +10,8 @@ bytes and are cut by byte position before decoding.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -38,6 +40,10 @@ PARSED_FIELDS = [
 ]
 CARRIAGE_RETURN = "0D"
 
+# Conditions on the columns of ``with_layouts``.
+HAS_NO_LAYOUT = "_w IS NULL"
+IS_SHORT = "length(_rec) < _w"
+
 RECORDS = "line_no long, release string, " + ", ".join(f"{name} {kind}" for name, kind in PARSED_FIELDS)
 QUARANTINE = "line_no long, release string, length int"
 
@@ -67,13 +73,17 @@ def with_layouts(records: DataFrame, layouts: DataFrame) -> DataFrame:
     return joined.withColumn("_rec", _without_trailing_cr(F.col("record")))
 
 
-def cut_records(records: DataFrame, layouts: DataFrame, fields=PARSED_FIELDS) -> DataFrame:
-    """Every record cut into the parsed columns; empty fields and fields past the end are null."""
+def cut_records(records: DataFrame, layouts: DataFrame, fields=PARSED_FIELDS, also: Sequence[Column] = ()) -> DataFrame:
+    """Every record cut into the parsed columns; empty fields and fields past the end are null.
+
+    ``also`` adds columns made from those of :func:`with_layouts`.
+    """
     laid = with_layouts(records, layouts)
     return laid.select(
         F.col("line_no").cast("bigint").alias("line_no"),
         "release",
         *[_field(F.col("_rec"), F.col(f"_f_{name}"), kind).alias(name) for name, kind in fields],
+        *also,
     )
 
 
@@ -81,7 +91,7 @@ def short_records(records: DataFrame, layouts: DataFrame) -> DataFrame:
     """Records shorter than their layout's total width: ``(line_no, release, length)``."""
     laid = with_layouts(records, layouts)
     length = F.length(F.col("_rec"))
-    return laid.where(length < F.col("_w")).select(
+    return laid.where(IS_SHORT).select(
         F.col("line_no").cast("bigint").alias("line_no"), "release", length.cast("int").alias("length")
     )
 
