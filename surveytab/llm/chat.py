@@ -40,8 +40,8 @@ def format_conversations(turns: DataFrame, trained_role: str = "assistant") -> D
 
     Returns ``conv_id, formatted, segments``.  ``segments`` cuts ``formatted`` into pieces of
     text, each with its loss mask: true for the texts of ``trained_role``, false for other texts
-    and all marks.  Turns with the same number are ordered by role and text, repeated rows are
-    repeated turns, null roles and texts are empty, a null ``conv_id`` is a conversation of its
+    and all marks.  Turns without a number come first, those with the same number are ordered by
+    role and text, repeated rows are repeated turns, null roles and texts are empty, a null ``conv_id`` is a conversation of its
     own, and other columns are ignored.
     """
     filled = turns.select("conv_id", "turn", *[F.coalesce(c, F.lit("")).alias(c) for c in ("role", "text")])

@@ -20,8 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Words whose ids a Python worker remembers; the memory is emptied when it is full.
-CACHED_WORDS = 500_000
+#: Words whose ids a Python worker remembers, and as many again that were not used lately.
+CACHED_WORDS = 400_000
 #: Tasks that number the pieces of one length side by side.
 SLICES = 64
 #: Parts of a text that are tokenised alone: letters before common punctuation, or all up to white space.
@@ -41,8 +41,20 @@ def _word_ids(definition: str) -> dict[str, bytes]:
         tokenizer = tokenizers.Tokenizer.from_str(definition)
 
         class WordIds(dict):
+            older: dict[str, bytes] = {}
+
             def __missing__(self, word: str) -> bytes:
-                ids = self[word] = np.array(tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+                if len(self) >= CACHED_WORDS:
+                    self.older = dict(self)
+                    self.clear()
+                ids = self.older.get(word)
+                if ids is None:
+                    small = word.lower() if word.isascii() and word.isalpha() else word
+                    if small != word:  # the tokenizer ignores case
+                        ids = self[small]
+                    else:
+                        ids = np.array(tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+                self[word] = ids
                 return ids
 
         tables[definition] = WordIds()
@@ -54,7 +66,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: in
 
     Returns ``doc_id, piece, start, length, ids``; ``ids`` holds unsigned little-endian 32-bit
     integers.  Each document ends with ``end_id``; an empty or null text is that id alone.
-    ``tokenizer_file`` is a tokenizer definition whose tokens never cross white space, so the
+    ``tokenizer_file`` is a definition that ignores case and whose tokens never cross white space, so the
     ids of each word are looked up once.  The driver reads it and sends it to the tasks.
     """
     definition, end = Path(tokenizer_file).read_text(encoding="utf-8"), np.uint32(end_id).astype("<u4").tobytes()
@@ -72,8 +84,6 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: in
                 if held > 1 << 24:
                     yield _pieces(rows, batch.schema.field(0).type)
                     rows, held = [], 0
-                if len(known) > CACHED_WORDS:
-                    known.clear()
             yield _pieces(rows, batch.schema.field(0).type)
 
     id_type = docs.schema["doc_id"].dataType.simpleString()

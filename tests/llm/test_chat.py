@@ -16,7 +16,7 @@ def check(spark, turns):
     read = formatted.select("conv_id", "formatted", "segments", read_turns(F.col("formatted")).alias("turns"), trained_text(F.col("segments")).alias("trained"))
     expected = {}
     for conv_id, turn, role, text in turns:
-        expected.setdefault(conv_id, []).append((turn is None, turn, role or "", text or ""))
+        expected.setdefault(conv_id, []).append((turn is not None, turn or 0, role or "", text or ""))
     rows = read.collect()
     assert len(rows) == len(expected)
     for row in rows:
@@ -39,5 +39,5 @@ def test_adjacent_turns_of_a_role_share_a_message(spark):
 
 
 def test_null_ids_repeated_rows_and_a_long_conversation(spark):
-    check(spark, [(None, 0, "user", "x"), (None, 0, "user", "x"), (3, 5, "assistant", None)] + [(9, i, "user", "t" * (i % 7)) for i in range(3000)])
+    check(spark, [(None, 0, "user", "x"), (None, 0, "user", "x"), (None, None, "assistant", "y"), (3, 5, "assistant", None)] + [(9, i, "user", "t" * (i % 7)) for i in range(3000)])
     assert format_conversations(spark.createDataFrame([], TURNS)).count() == 0
