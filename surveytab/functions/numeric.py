@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 
 def lenient_number(col: Column, to: str = "double") -> Column:
-    """Text to a number, null when the text is not a number (such as '...' or '-')."""
+    """Text to a number, null when the text is not a number (such as '...')."""
     return F.trim(col).try_cast(to)
 
 

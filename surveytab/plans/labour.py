@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from surveytab.functions.dates import quarter_start_date
-from surveytab.functions.numeric import lenient_number, subtract_if_present
+from surveytab.functions.numeric import subtract_if_present
 from surveytab.functions.recode import label_codes
 from surveytab.functions.text import substring_range
 from surveytab.operators.tables import stacked_offsets, unpivot_long
-from surveytab.sources.report import parse_report_series
+from surveytab.sources.report import parse_report_series, series_figure
 
 # Series measures in stacking order, with their display labels.
 SERIES_LABELS = {
@@ -23,10 +23,10 @@ MEASURES = ["ocupadas_formais", "ocupadas_informais", "desocupadas", "fora_forca
 
 
 def _series_values(spark: SparkSession, root: str) -> DataFrame:
-    """One row per data line and measure, in thousands; text that is not a number is null."""
+    """One row per data line and measure, in thousands."""
     lines = parse_report_series(spark, root)
-    employed = lenient_number(F.col("ocupadas"))
-    informal = lenient_number(F.col("ocupadas_informais"))
+    employed = series_figure(F.col("ocupadas"))
+    informal = series_figure(F.col("ocupadas_informais"))
     numeric = lines.select(
         "source",
         "region",
@@ -34,11 +34,11 @@ def _series_values(spark: SparkSession, root: str) -> DataFrame:
             substring_range(F.col("period"), 14, 19).try_cast("int"),
             substring_range(F.col("period"), 1, 1).try_cast("int"),
         ).alias("date"),
-        lenient_number(F.col("populacao")).alias("population"),
+        series_figure(F.col("populacao")).alias("population"),
         subtract_if_present(employed, informal).alias("ocupadas_formais"),
         informal.alias("ocupadas_informais"),
-        lenient_number(F.col("desocupadas")).alias("desocupadas"),
-        lenient_number(F.col("fora_forca")).alias("fora_forca"),
+        series_figure(F.col("desocupadas")).alias("desocupadas"),
+        series_figure(F.col("fora_forca")).alias("fora_forca"),
     )
     return unpivot_long(numeric, ["source", "region", "date", "population"], MEASURES, "name", "value")
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from surveytab.operators.estimate import replicate_estimate, replicate_long
-from surveytab.sources.report import parse_report_series
+from surveytab.sources.report import parse_report_series, series_figure
 from surveytab.sources.respondents import REPLICATE_COUNT, distinct_rows
 from surveytab.sources.tables import read_table
 
@@ -86,14 +86,10 @@ def reconcile_published_series(spark: SparkSession, root: str) -> DataFrame:
         *[(F.sum(F.when(who, F.col("V1028")).otherwise(0.0)) / 1000).alias(name) for name, (_, who) in measures.items()]
     ).unpivot(["ano", "trimestre"], list(measures), "measure", "estimate")
 
-    def figure(field: str) -> Column:
-        text = F.trim(field)
-        return F.when(text == "-", 0.0).otherwise(text.try_cast("double"))
-
     series = parse_report_series(spark, root).where(F.col("region") == NATIONAL).select(
         F.regexp_extract("period", r"(\d{4})\s*$", 1).try_cast("int").alias("ano"),
         F.regexp_extract("period", r"^\s*(\d)", 1).try_cast("int").alias("trimestre"),
-        *[figure(field).alias(name) for name, (field, _) in measures.items()],
+        *[series_figure(F.col(field)).alias(name) for name, (field, _) in measures.items()],
     )
     published = series.unpivot(["ano", "trimestre"], list(measures), "measure", "published")
     return published.join(estimates, ["ano", "trimestre", "measure"]).select(

@@ -7,9 +7,10 @@ content is skipped without being parsed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from surveytab.functions.numeric import lenient_number
 from surveytab.sources.tables import read_table
 
 SERIES_FIELDS = ["region", "period", "populacao", "ocupadas", "ocupadas_informais", "desocupadas", "fora_forca"]
@@ -51,6 +52,11 @@ def parse_series_lines(lines: DataFrame, preamble: int = PREAMBLE_LINES, data_li
     )
 
 
+def series_figure(field: Column) -> Column:
+    """A field's number: '-' stands for zero, and '...' or any other text is null."""
+    return F.when(F.trim(field) == "-", 0.0).otherwise(lenient_number(field))
+
+
 def parse_report_series(spark: SparkSession, root: str) -> DataFrame:
     """The 47 data lines after the 4 preamble lines of every published series file."""
     return parse_series_lines(report_lines(spark, root))
