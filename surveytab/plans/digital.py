@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,18 +37,19 @@ def _item_share(item: str):
 def digital_inclusion(
     spark: SparkSession,
     root: str,
-    year: int = DEFAULT_YEAR,
-    quarter: int = DEFAULT_QUARTER,
+    year: int | None = DEFAULT_YEAR,
+    quarter: int | None = DEFAULT_QUARTER,
     respondents: DataFrame | None = None,
     distinct: bool = False,
+    by: Sequence[str] = (),
 ) -> DataFrame:
-    """Share answering yes to each digital-inclusion item, by state and benefit status."""
+    """Share answering yes to each digital-inclusion item, by ``by``, state and benefit status."""
     d = with_benefit(period_design(spark, root, year, quarter, respondents, distinct))
-    rows = d.rows(["UF", "benefit", *DIGITAL_ITEMS, "V1028"])
-    cells = rows.groupBy(F.col("UF").alias("uf"), "benefit").agg(*_item_aggs(DIGITAL_ITEMS))
-    shares = cells.select("uf", "benefit", *[_item_share(i).alias(i) for i in DIGITAL_ITEMS])
+    rows = d.rows([*by, "UF", "benefit", *DIGITAL_ITEMS, "V1028"])
+    cells = rows.groupBy(*by, F.col("UF").alias("uf"), "benefit").agg(*_item_aggs(DIGITAL_ITEMS))
+    shares = cells.select(*by, "uf", "benefit", *[_item_share(i).alias(i) for i in DIGITAL_ITEMS])
     named = with_state_name(shares, state_names(spark, root)).where(F.col("state").isNotNull())
-    return named.select("uf", "state", "benefit", *DIGITAL_ITEMS)
+    return named.select(*by, "uf", "state", "benefit", *DIGITAL_ITEMS)
 
 
 def digital_inclusion_se(
@@ -87,15 +90,16 @@ def digital_inclusion_se(
 def internet_frequency(
     spark: SparkSession,
     root: str,
-    year: int = DEFAULT_YEAR,
-    quarter: int = DEFAULT_QUARTER,
+    year: int | None = DEFAULT_YEAR,
+    quarter: int | None = DEFAULT_QUARTER,
     respondents: DataFrame | None = None,
     distinct: bool = False,
+    by: Sequence[str] = (),
 ) -> DataFrame:
-    """Share answering 1 (every day) on the internet-use item, per state, one column per benefit status."""
+    """Share answering 1 (every day) on the internet-use item, per ``by`` and state, one column per benefit status."""
     design = period_design(spark, root, year, quarter, respondents, distinct)
     d = with_benefit(design).subset(F.col("S07001A").isNotNull())
-    rows = d.rows(["UF", "benefit", "S07001A", "V1028"])
+    rows = d.rows([*by, "UF", "benefit", "S07001A", "V1028"])
     w = F.col("V1028")
     aggs = []
     for b in BENEFIT_LEVELS:
@@ -104,9 +108,9 @@ def internet_frequency(
             F.sum(F.when(inb & (F.col("S07001A") == "1"), w)).alias(f"_yes_{b}"),
             F.sum(F.when(inb, w)).alias(f"_ans_{b}"),
         ]
-    wide = rows.groupBy(F.col("UF").alias("uf")).agg(*aggs)
-    shares = wide.select("uf", *[_item_share(b).alias(b) for b in BENEFIT_LEVELS])
-    return with_state_name(shares, state_names(spark, root)).select("uf", "state", *BENEFIT_LEVELS)
+    wide = rows.groupBy(*by, F.col("UF").alias("uf")).agg(*aggs)
+    shares = wide.select(*by, "uf", *[_item_share(b).alias(b) for b in BENEFIT_LEVELS])
+    return with_state_name(shares, state_names(spark, root)).select(*by, "uf", "state", *BENEFIT_LEVELS)
 
 
 def internet_frequency_se(

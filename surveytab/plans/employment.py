@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,40 +36,42 @@ def _sector():
     return {"sector": sector_of(F.col("V4013"))}
 
 
-def _mix(spark: SparkSession, root: str, design, column: str, levels) -> DataFrame:
-    wide = tally_wide(design, ["UF"], column, levels, total="_total")
+def _mix(spark: SparkSession, root: str, design, column: str, levels, by: Sequence[str]) -> DataFrame:
+    wide = tally_wide(design, [*by, "UF"], column, levels, total="_total")
     shares = wide.select(
-        F.col("UF").alias("uf"), *[F.try_divide(F.col(g), F.col("_total")).alias(g) for g in levels]
+        *by, F.col("UF").alias("uf"), *[F.try_divide(F.col(g), F.col("_total")).alias(g) for g in levels]
     )
-    return with_state_name(shares, state_names(spark, root)).select("uf", "state", *levels)
+    return with_state_name(shares, state_names(spark, root)).select(*by, "uf", "state", *levels)
 
 
 def occupation_mix(
     spark: SparkSession,
     root: str,
-    year: int = DEFAULT_YEAR,
-    quarter: int = DEFAULT_QUARTER,
+    year: int | None = DEFAULT_YEAR,
+    quarter: int | None = DEFAULT_QUARTER,
     respondents: DataFrame | None = None,
     distinct: bool = False,
+    by: Sequence[str] = (),
 ) -> DataFrame:
-    """Share of each occupation major group among people with an occupation code, per state (wide)."""
+    """Share of each occupation major group among people with an occupation code, per ``by`` and state (wide)."""
     design = period_design(spark, root, year, quarter, respondents, distinct)
     d = design.subset(F.col("V4010").isNotNull()).with_columns(_occ())
-    return _mix(spark, root, d, "grp", OCCUPATION_LEVELS)
+    return _mix(spark, root, d, "grp", OCCUPATION_LEVELS, by)
 
 
 def sector_mix(
     spark: SparkSession,
     root: str,
-    year: int = DEFAULT_YEAR,
-    quarter: int = DEFAULT_QUARTER,
+    year: int | None = DEFAULT_YEAR,
+    quarter: int | None = DEFAULT_QUARTER,
     respondents: DataFrame | None = None,
     distinct: bool = False,
+    by: Sequence[str] = (),
 ) -> DataFrame:
-    """Share of each economic sector among people with a classifiable activity code, per state (wide)."""
+    """Share of each economic sector among people with a classifiable activity code, per ``by`` and state (wide)."""
     d = period_design(spark, root, year, quarter, respondents, distinct).with_columns(_sector())
     d = d.subset(F.col("sector").isNotNull())
-    return _mix(spark, root, d, "sector", SECTOR_LEVELS)
+    return _mix(spark, root, d, "sector", SECTOR_LEVELS, by)
 
 
 def _yes_no(value: str, yes: str = "1", no: str = "2"):
@@ -78,17 +82,18 @@ def _yes_no(value: str, yes: str = "1", no: str = "2"):
 def formal_contract_rate(
     spark: SparkSession,
     root: str,
-    year: int = DEFAULT_YEAR,
-    quarter: int = DEFAULT_QUARTER,
+    year: int | None = DEFAULT_YEAR,
+    quarter: int | None = DEFAULT_QUARTER,
     respondents: DataFrame | None = None,
     distinct: bool = False,
+    by: Sequence[str] = (),
 ) -> DataFrame:
-    """Signed work-card rate yes / (yes + no) per state, one column per benefit status.
+    """Signed work-card rate yes / (yes + no) per ``by`` and state, one column per benefit status.
 
     A rate is null when either answer has no rows in the group.
     """
     d = with_benefit(period_design(spark, root, year, quarter, respondents, distinct))
-    rows = d.rows(["UF", "benefit", "V4029", "V1028"])
+    rows = d.rows([*by, "UF", "benefit", "V4029", "V1028"])
     w = F.col("V1028")
     aggs = []
     for b in BENEFIT_LEVELS:
@@ -97,12 +102,12 @@ def formal_contract_rate(
             F.sum(F.when(inb & (F.col("V4029") == "1"), w)).alias(f"_y_{b}"),
             F.sum(F.when(inb & (F.col("V4029") == "2"), w)).alias(f"_n_{b}"),
         ]
-    wide = rows.groupBy(F.col("UF").alias("uf")).agg(*aggs)
+    wide = rows.groupBy(*by, F.col("UF").alias("uf")).agg(*aggs)
     rates = wide.select(
-        "uf",
+        *by, "uf",
         *[F.try_divide(F.col(f"_y_{b}"), F.col(f"_y_{b}") + F.col(f"_n_{b}")).alias(b) for b in BENEFIT_LEVELS],
     )
-    return with_state_name(rates, state_names(spark, root)).select("uf", "state", *BENEFIT_LEVELS)
+    return with_state_name(rates, state_names(spark, root)).select(*by, "uf", "state", *BENEFIT_LEVELS)
 
 
 def formal_contract_rate_long(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -43,24 +45,25 @@ def _method_cells(spark: SparkSession, root: str, design, keys: dict) -> DataFra
     return labelled.groupBy(*keys, "method").agg(F.sum("n").alias("n"))
 
 
-def _state_benefit_shares(spark, root, year, quarter, respondents=None, distinct=False) -> DataFrame:
+def _state_benefit_shares(spark, root, year, quarter, respondents=None, distinct=False, by=()) -> DataFrame:
     d = with_benefit(period_design(spark, root, year, quarter, respondents, distinct))
-    cells = _method_cells(spark, root, d, {"uf": F.col("UF"), "benefit": F.col("benefit")})
-    return share_within(cells, "n", ["uf", "benefit"])
+    cells = _method_cells(spark, root, d, {name: F.col(name) for name in by} | {"uf": F.col("UF"), "benefit": F.col("benefit")})
+    return share_within(cells, "n", [*by, "uf", "benefit"])
 
 
 def job_search_methods(
     spark: SparkSession,
     root: str,
-    year: int = DEFAULT_YEAR,
-    quarter: int = DEFAULT_QUARTER,
+    year: int | None = DEFAULT_YEAR,
+    quarter: int | None = DEFAULT_QUARTER,
     respondents: DataFrame | None = None,
     distinct: bool = False,
+    by: Sequence[str] = (),
 ) -> DataFrame:
-    """Share of each merged search method within state and benefit status, rounded to 3 places, zero-filled."""
-    shares = _state_benefit_shares(spark, root, year, quarter, respondents, distinct).withColumn("share", F.bround("share", 3))
-    wide = widen(shares, ["uf", "method"], "benefit", "share", BENEFIT_LEVELS, fill=0.0)
-    return with_state_name(wide, state_names(spark, root)).select("uf", "state", "method", *BENEFIT_LEVELS)
+    """Share of each merged search method within ``by``, state and benefit status, rounded to 3 places, zero-filled."""
+    shares = _state_benefit_shares(spark, root, year, quarter, respondents, distinct, by).withColumn("share", F.bround("share", 3))
+    wide = widen(shares, [*by, "uf", "method"], "benefit", "share", BENEFIT_LEVELS, fill=0.0)
+    return with_state_name(wide, state_names(spark, root)).select(*by, "uf", "state", "method", *BENEFIT_LEVELS)
 
 
 def job_search_methods_se(

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from surveytab.sources.respondents import PERIOD
+
 
 def write_result(df: DataFrame, path: str, year: int, quarter: int) -> DataFrame:
     """Write a result table of one quarter as Parquet and as CSV with a header.
@@ -20,3 +22,22 @@ def write_result(df: DataFrame, path: str, year: int, quarter: int) -> DataFrame
     text = written.select(*[F.hex(c).alias(c) if t == "binary" else F.col(c) for c, t in written.dtypes])
     text.write.mode("overwrite").option("header", True).csv(f"{path}/csv/{folder}")
     return written
+
+
+def write_results(df: DataFrame, path: str, quarters: list[tuple[int, int]]) -> DataFrame:
+    """Write a result table that covers many ``quarters``, laid out as :func:`write_result` does.
+
+    The columns ``Ano`` and ``Trimestre`` of ``df`` become folders.  Quarters with rows are
+    written at once; each of the others gets a table without rows, which replaces what was there.
+    Returns the rows read back from the Parquet files, other quarters included.
+    """
+    df.write.mode("overwrite").parquet(f"{path}/_all")
+    results = df.sparkSession.read.schema(df.schema).parquet(f"{path}/_all")
+    options = {"partitionOverwriteMode": "dynamic", "header": True}
+    for kind in ("parquet", "csv"):
+        writer = results.repartition(*PERIOD).write.mode("overwrite").options(**options)
+        writer.partitionBy(*PERIOD).format(kind).save(f"{path}/{kind}")
+    filled = {tuple(row) for row in results.select(*PERIOD).distinct().collect()}
+    for year, quarter in set(quarters) - filled:
+        write_result(results.drop(*PERIOD).where(F.lit(False)), path, year, quarter)
+    return df.sparkSession.read.schema(df.schema).parquet(f"{path}/parquet")

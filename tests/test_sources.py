@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from surveytab.plans.publish import REPORT_TABLES, publish_report_tables
+from surveytab.plans.publish import REPORT_TABLES, publish_report_archive, publish_report_tables
 from surveytab.sources.fixed_width import (
     PARSED_FIELDS,
     cut_records,
@@ -18,12 +18,13 @@ from surveytab.sources.fixed_width import (
     read_parsed,
     short_records,
 )
-from surveytab.sources.report import parse_series_lines, read_report_files
+from surveytab.sources.report import parse_series_lines, read_report_files, series_figure
 from surveytab.sources import store as person_store
 from surveytab.sources.sinks import write_result
 from surveytab.sources.store import (
     apply_delivery, build_person_store, latest_deliveries, merge_late_deliveries, read_latest, skewed_joins_split,
 )
+from tests.compare import assert_same_rows, rows_of_spark
 from tests.conftest import data_dir
 
 NUMERIC = {name: kind for name, kind in PARSED_FIELDS if kind != "string"}
@@ -230,6 +231,27 @@ def test_publish_a_quarter_whose_internet_items_were_not_asked(spark, root):
     assert "V1028_reps" not in staged.columns
 
 
+def test_the_archive_holds_what_each_quarter_gives_alone(spark, root):
+    """A rerun after the internet answers of 2022 were taken out (an alteration made up for this test) empties them."""
+    work, out = tempfile.mkdtemp(prefix="archive-"), tempfile.mkdtemp(prefix="archive-out-")
+    for name in ("municipalities", "search_codebook"):
+        spark.read.parquet(f"{root}/{name}.parquet").write.parquet(f"{work}/{name}.parquet")
+    raw = spark.read.parquet(f"{root}/respondents.parquet").where("Ano = 2022 and Trimestre > 2")
+    raw.write.parquet(f"{work}/respondents.parquet")
+    first = {(r["trimestre"], r["table"]): r["rows"] for r in publish_report_archive(spark, work, out).collect()}
+    assert len(first) == 12 and first[3, "internet_frequency"] == 0 and first[4, "internet_frequency"] > 0
+    for name, build in REPORT_TABLES.items():
+        table = spark.read.parquet(f"{out}/{name}/parquet")
+        for quarter in (3, 4):
+            alone = build(spark, work, 2022, quarter)
+            assert_same_rows(rows_of_spark(table.where(F.col("Trimestre") == quarter).select(*alone.columns)), rows_of_spark(alone))
+        assert spark.read.option("header", True).csv(f"{out}/{name}/csv").count() == first[3, name] + first[4, name]
+    no_answer = F.lit(None).cast("string")
+    raw.withColumn("S07001A", no_answer).write.mode("overwrite").parquet(f"{work}/respondents.parquet")
+    again = {(r["trimestre"], r["table"]): r["rows"] for r in publish_report_archive(spark, work, out).collect()}
+    assert again == first | {(4, "internet_frequency"): 0}
+
+
 def test_an_empty_result_replaces_the_rows_of_its_quarter_only(spark):
     out, df = tempfile.mkdtemp(prefix="empty-"), spark.createDataFrame([("a", 1.5, bytearray(b"x"))], "k string, v double, b binary")
     for quarter in (1, 2):
@@ -253,6 +275,11 @@ def test_a_repaired_record_leaves_the_quarantine(spark):
         assert {r["line_no"] for r in read_parsed(spark, f"{work}/out", "quarantine").collect()} == short
 
 
+def test_a_dash_in_a_series_is_zero(spark):
+    df = spark.createDataFrame([("-",), (" - ",), ("...",), ("12",), (None,)], "figure string")
+    assert [r[0] for r in df.select(series_figure(F.col("figure"))).collect()] == [0.0, 0.0, None, 12.0, None]
+
+
 def test_a_longer_series_keeps_its_last_quarter(spark):
     """48 made-up quarters end at the first blank line; a fixed number of lines cuts the last one."""
     data = [f"Brasil;{1 + i % 4}º trimestre {2012 + i // 4};{i};1;1;1;1" for i in range(48)]
