@@ -33,12 +33,20 @@ _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _SECTIONS = frozenset("address article aside blockquote body dd details div dl dt fieldset figure footer form header li main nav ol p pre section table td th tr ul".split()) | _HEADINGS
 _ASIDE = frozenset("aside button canvas dialog footer form head header iframe menu nav noscript object optgroup option select svg template".split())
 _ASIDE_NAME = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisements?|advertising|adsbygoogle|banners?|breadcrumbs?|comments?|commentlist|consent|cookies?|copyright|"
+    r"(?:^|[\s_-])(?:ads?|adverts?|advertisements?|advertising|adsbygoogle|banners?|breadcrumbs?|comments?|commentlist|consent|cookie\w*|copyright|"
     r"discussion|disqus|footers?|gdpr|hidden|login|masthead|menus?|modal|nav|navbar|navigation|newsletter|notices?|pagination|pager|"
     r"popup|promos?|recommended|related|replies|respond|share|sharing|sidebars?|signup|social|sponsored|sponsor|subscribe|tags|"
     r"toolbar|trending|widgets?)(?=$|[\s_\d-])|(?:^|\s)(?:header|site-header|page-header)(?=$|\s)",
     re.I,
 )
+#: Class names that tell how a page is laid out or filed, not what an element is.
+_LAYOUT_NAME = re.compile(
+    r"(?:^|(?<=\s))(?:(?:\S*-)?(?:has|with|without)-\S+|(?:\S*-)?no-sidebar|(?:tag|category)-\S+|\S+-(?:open|closed))(?=$|\s)", re.I
+)
+_COMMENT_NAME = re.compile(r"(?:^|\s)(?:comment|reply|user-comment|comment-body)(?=$|\s)", re.I)
+_MAIN_MARK = re.compile(r"""\brole\s*=\s*["']?main\b|\bitemprop\s*=\s*["']?articleBody\b""", re.I)
+#: Elements that show that a form around them holds the whole page.
+_PAGE_PARTS = frozenset("article h1 main nav".split())
 _ASIDE_ROLE = frozenset("alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search".split())
 _NAMES = re.compile(r"""\b(class|id|role|style)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 _HIDDEN = re.compile(r"""(?:^|\s)hidden(?=$|[\s=/])|display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.I)
@@ -58,21 +66,23 @@ class Block:
 def _is_aside(tag: str, attributes: str, in_article: bool) -> bool:
     if tag in _ASIDE and not (tag == "header" and in_article):
         return True
-    if not attributes or tag in ("body", "html", "article", "main"):
+    if not attributes or tag in ("body", "html", "main"):
         return False
     for name, value in _NAMES.findall(attributes):
         value = value.strip("\"'")
         if name.lower() == "role" and value.lower() in _ASIDE_ROLE:
             return True
-        if name.lower() in ("class", "id") and _ASIDE_NAME.search(re.sub(r"([a-z])([A-Z])", r"\1-\2", value)):
-            return True
-    return bool(_HIDDEN.search(attributes))
+        if name.lower() in ("class", "id"):
+            value = _LAYOUT_NAME.sub("", re.sub(r"([a-z])([A-Z])", r"\1-\2", value))
+            if (_COMMENT_NAME if tag == "article" else _ASIDE_NAME).search(value):
+                return True
+    return tag != "article" and bool(_HIDDEN.search(attributes))
 
 
 def text_blocks(page: str) -> list[Block]:
     """The non-empty text blocks of a page in order, with white space and references resolved."""
     blocks: list[Block] = []
-    open_tags: list[tuple[str, int]] = []  # tag, place inside it
+    open_tags: list[tuple[str, int]] = []  # tag, place inside it; -2 in a form that may hold the whole page
     pieces: list[str] = []
     linked, in_link, place, at = 0, False, 0, 0
 
@@ -81,7 +91,7 @@ def text_blocks(page: str) -> list[Block]:
         words = "".join(pieces).split()
         if words:
             heading = any(tag in _HEADINGS for tag, _ in open_tags[-2:])
-            blocks.append(Block(" ".join(words), len(words), min(1.0, linked / len(words)), place, heading))
+            blocks.append(Block(" ".join(words), len(words), min(1.0, linked / len(words)), max(place, -1), heading))
         pieces.clear()
         linked = 0
 
@@ -120,7 +130,15 @@ def text_blocks(page: str) -> list[Block]:
             if tag in ("li", "dt", "dd", "tr", "td", "th", "option") and open_tags and open_tags[-1][0] == tag:
                 open_tags.pop()
             outer = open_tags[-1][1] if open_tags else 0
-            inner = -1 if aside or outer == -1 else 1 if tag in ("article", "main") else outer
+            if outer == -2 and tag in _PAGE_PARTS:
+                open_tags = [(t, 0 if p == -2 else p) for t, p in open_tags]
+                outer = 0
+            if tag == "form" and outer == 0 and not _is_aside("div", attributes, False):
+                inner = -2
+            elif aside or outer == -1:
+                inner = -1
+            else:
+                inner = 1 if tag in ("article", "main") or _MAIN_MARK.search(attributes) else outer
             open_tags.append((tag, inner))
             in_link = in_link or tag == "a"
         place = open_tags[-1][1] if open_tags else 0
@@ -159,6 +177,10 @@ EXAMPLES = [
     (25, 0.0, 50, 0.0, 2, 1.0, 0, 0, 1), (8, 0.0, 50, 0.0, 60, 0.0, 0, 0, 1), (5, 0.0, 80, 0.0, 45, 0.0, 0, 0, 1),
     (7, 0.0, 1, 1.0, 70, 0.0, 0, 1, 1), (3, 0.0, 60, 0.0, 55, 0.0, 0, 1, 1), (30, 0.2, 30, 0.0, 5, 1.0, 0, 0, 1),
     (22, 0.0, 6, 0.0, 35, 0.0, 0, 0, 1), (9, 0.0, 0, 0.0, 40, 0.0, 0, 1, 1), (18, 0.0, 25, 0.0, 22, 0.0, 0, 0, 1),
+    (3, 0.0, 2, 1.0, 17, 0.0, 0, 1, 1), (5, 0.0, 1, 1.0, 30, 0.0, 0, 1, 1), (2, 0.0, 3, 1.0, 22, 0.0, 0, 1, 1), (8, 0.0, 4, 1.0, 18, 0.0, 0, 1, 1),
+    # and so is a page's only block
+    (1, 0.0, 0, 0.0, 0, 0.0, 0, 0, 1), (4, 0.0, 0, 0.0, 0, 0.0, 0, 0, 1), (14, 0.0, 0, 0.0, 0, 0.0, 0, 0, 1), (2, 0.0, 0, 0.0, 0, 0.0, 0, 1, 1),
+    # menus and other short or linked blocks are not
     (1, 1.0, 1, 1.0, 1, 1.0, 0, 0, 0), (3, 1.0, 2, 1.0, 60, 0.0, 0, 0, 0), (12, 0.9, 50, 0.0, 14, 0.9, 0, 0, 0),
     (4, 0.0, 3, 1.0, 2, 1.0, 0, 0, 0), (6, 0.2, 2, 1.0, 0, 0.0, 0, 0, 0), (40, 0.95, 3, 1.0, 30, 0.9, 0, 0, 0),
     (5, 0.0, 2, 1.0, 4, 0.5, 0, 1, 0), (2, 0.0, 3, 0.0, 3, 0.0, 0, 0, 0), (15, 0.6, 40, 0.0, 50, 0.0, 0, 0, 0),

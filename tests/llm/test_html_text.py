@@ -1,5 +1,6 @@
 """Main text of made-up pages."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from surveytab.llm.html_text import extract_text, fit_block_tree, main_text
@@ -27,6 +28,30 @@ def test_blocks_decide_where_no_element_tells():
     assert extract_text(page, TREE) == f"{long}\n\nYes.\n\n{other}"
 
 
+@pytest.mark.parametrize("opening", [
+    '<form id="page"><nav><a href="/">Home</a></nav><div>', '<div class="site has-sidebar comments-open">',
+    '<div class="post category-share tag-news">', '<div role="main">', '<form><main>', '<div itemprop="articleBody">',
+])
+def test_an_article_is_found_inside_what_surrounds_the_whole_page(opening):
+    long, other = prose(30, 5), prose(25, 6)
+    page = f"<body>{opening}<h1>Head line</h1><p>{long}</p><p>{other}</p><div class='sidebar'><p>{other}</p></div>"
+    assert extract_text(page, TREE) == f"Head line\n\n{long}\n\n{other}"
+
+
+@pytest.mark.parametrize("around", [
+    "<form class='newsletter'><h1>Join</h1><p>{}</p></form>", "<form><label>{}</label></form>", "<div id='CookieBar'><p>{}</p></div>",
+    "<article class='comment'><p>{}</p></article>", "<div class='widget'><p>{}</p></div>",
+])
+def test_long_text_around_the_article_is_left_out(around):
+    long, other = prose(30, 7), prose(40, 8)
+    assert extract_text(f"<article><p>{long}</p></article>{around.format(other)}", TREE) == long
+
+
+def test_the_only_block_of_a_page_is_its_text():
+    assert extract_text("<html><body><p>Hello there.</p></body></html>", TREE) == "Hello there."
+    assert extract_text("<nav>Hello there.</nav>", TREE) == ""
+
+
 def test_odd_pages(spark):
     long = "<article>" + "<p>word</p>" * 20_000
     pages = [None, "", " ", "<", "<script>", "<!--", "<p class='", "<article>x < y", "</div></p>", long, "<article><p>a</article></article>b"]
