@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from surveytab.llm.storage import stored
 
-#: A line goes when more than this share of its site's pages have it ...
-BOILERPLATE_RATIO = 0.1
+#: A line goes when more than this share of its site's pages have it: few templates cover a whole site ...
+BOILERPLATE_RATIO = 0.01
 #: ... and at least this many do, so that the lines of a small site are not all boilerplate.
 LEAST_PAGES = 10
 

@@ -6,7 +6,7 @@ l AS (
 ),
 b AS (
   SELECT l.source, list(line) AS lines FROM l JOIN n ON l.source IS NOT DISTINCT FROM n.source
-  WHERE with_line >= 10 AND with_line > 0.1 * pages GROUP BY l.source
+  WHERE with_line >= 10 AND with_line > 0.01 * pages GROUP BY l.source
 )
 SELECT doc_id, d.source,
   CASE WHEN lines IS NULL THEN text

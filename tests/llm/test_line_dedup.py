@@ -41,5 +41,11 @@ def test_copies_of_a_page_do_not_make_its_lines_boilerplate(spark):
     assert sorted((r.doc_id, r.text) for r in got.collect()) == texts
 
 
+def test_lines_of_a_few_hundredths_of_a_large_site_go(spark):
+    pages = [[prose(9, i)] + ["Read our terms"] * (i % 50 == 0) + ["Send us a letter"] * (i % 20 == 1) for i in range(1000)]
+    got = drop_boilerplate(documents(spark, [(i, "\n".join(lines)) for i, lines in enumerate(pages)]), F.col("source"))
+    assert sorted((r.doc_id, r.text) for r in got.collect()) == [(i, lines[0]) for i, lines in enumerate(pages)]
+
+
 def test_empty_table(spark):
     assert drop_boilerplate(documents(spark, []), F.col("source")).count() == 0
