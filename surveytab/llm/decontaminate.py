@@ -1,9 +1,10 @@
 """Finding benchmark passages in documents, reworded ones included, by latent semantic retrieval.
 
 Benchmark passages become TF-IDF vectors, with word counts from all documents, and a distributed
-randomised SVD finds the space they span.  Windows of each document are projected into that space
-and compared by cosine; only words that matter for some passage count there.  Close windows are
-then checked word by word: most of the passage must appear in order, its answer included.
+randomised SVD finds the space that a block of them spans.  Windows of each document are projected
+into that space.  One is close to a passage by its cosine, or because the text around it holds most
+of the passage's vector, which other words there cannot hide.  Close windows are then checked word
+by word: most of the passage must appear in order, its answer included.
 """
 
 from __future__ import annotations
@@ -18,13 +19,12 @@ from itertools import repeat
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: Benchmark items that one search takes at once; more are searched in several blocks.
-ITEMS_PER_BLOCK = 2000
-#: Dimensions of the latent space at most.
-DIMENSIONS = 256
+#: Benchmark items, or parts of long ones, that share a latent space.  It has as many dimensions, so
+#: each keeps its whole vector however many items the benchmark has.
+ITEMS_PER_BLOCK = 256
 #: Words of half a window; a window overlaps the next one by half.
 HALF = 32
 #: Passages with fewer words cannot be told from chance.
@@ -33,6 +33,8 @@ LEAST_WORDS = 8
 ANSWER_WORDS = 6
 
 LEAST_COSINE = 0.6
+#: Share of a passage's vector that the four halves around a window's middle hold; a copy has all of it.
+LEAST_HELD = 0.6
 LEAST_OVERLAP = 0.7
 LEAST_ANSWER = 0.5
 
@@ -58,15 +60,24 @@ def common_words(a: list[str], b: list[str]) -> int:
 
 @dataclass(frozen=True)
 class Space:
-    """Passages of one block: their words, latent vectors, and the latent vector of each word."""
+    """Passages of one block: their words, latent vectors of length 1, and the lengths these had."""
 
     item_ids: list
     passages: list[list[str]]
     vectors: np.ndarray
-    terms: dict[str, int]
+    lengths: np.ndarray
+    rows: np.ndarray  #: row of each benchmark word in ``term_vectors``; 0 if no passage here has it
     term_vectors: np.ndarray
 
 
+@dataclass(frozen=True)
+class Index:
+    """All benchmark words, numbered from 1, and the blocks of passages."""
+
+    terms: dict[str, int]
+    spaces: list[Space]
+
+
 def passages_of(text: str | None) -> list[list[str]]:
     """The words of an item in passages of a window's length; a short rest joins the one before."""
     words = words_of(text)
@@ -129,68 +140,87 @@ def randomised_basis(rows: DataFrame, width: int, dimensions: int, seed: int = 7
     return basis
 
 
-def fit_space(items: DataFrame, docs: DataFrame) -> Space:
-    """The latent space of one block of benchmark ``items`` (``item_id, text``)."""
-    texts = sorted(((row["item_id"], row["text"]) for row in items.select("item_id", "text").collect()), key=str)
+def fit_space(spark: SparkSession, named: list[tuple], terms: dict[str, int], weight: np.ndarray) -> Space:
+    """The latent space of one block of passages (``item_id, words``), given the weight of each term."""
+    own = [Counter(terms[w] for w in words) for _, words in named]
+    used = np.array([0, *sorted(set().union(*own))])
+    rows = np.zeros(len(weight), dtype=np.int32)
+    rows[used] = np.arange(len(used))
+    sparse, lengths = [], []
+    for counts in own:
+        vector = np.array(list(counts.values())) * weight[list(counts)]
+        lengths.append(np.linalg.norm(vector))
+        sparse.append((rows[list(counts)].tolist(), (vector / lengths[-1]).tolist()))
+    basis = randomised_basis(spark.createDataFrame(sparse, "terms array<int>, weights array<double>"), len(used), len(sparse))
+    vectors = np.array([np.array(w) @ basis[t] for t, w in sparse])
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True).clip(1e-9)
+    term_vectors = (basis * weight[used, None]).astype(np.float32)
+    return Space([i for i, _ in named], [w for _, w in named], vectors.astype(np.float32), np.array(lengths, np.float32), rows, term_vectors)
+
+
+def fit_index(benchmark: DataFrame, docs: DataFrame) -> Index:
+    """Latent spaces of all benchmark items (``item_id, text``), with word counts from one pass over ``docs``."""
+    texts = sorted(((row["item_id"], row["text"]) for row in benchmark.select("item_id", "text").collect()), key=str)
     named = [(item_id, words) for item_id, text in texts for words in passages_of(text)]
+    if not named:
+        return Index({}, [])
     terms = {term: i for i, term in enumerate(sorted({w for _, words in named for w in words}), 1)}
     counts, total = _document_counts(docs, terms)
     weight = np.log((total + 1) / (counts + 0.5)).clip(1e-3)
     weight[0] = 0
-    sparse = []
-    for _, words in named:
-        own = Counter(terms[w] for w in words)
-        vector = np.array(list(own.values())) * weight[list(own)]
-        sparse.append((list(own), (vector / np.linalg.norm(vector)).tolist()))
-    if not sparse:
-        return Space([], [], np.zeros((0, 1), np.float32), terms, np.zeros((1, 1), np.float32))
-    rows = items.sparkSession.createDataFrame(sparse, "terms array<int>, weights array<double>")
-    basis = randomised_basis(rows, len(weight), min(DIMENSIONS, len(sparse)))
-    vectors = np.array([np.array(w) @ basis[t] for t, w in sparse])
-    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True).clip(1e-9)
-    return Space(
-        [i for i, _ in named], [w for _, w in named], vectors.astype(np.float32), terms, (basis * weight[:, None]).astype(np.float32)
-    )
+    blocks = [named[i : i + ITEMS_PER_BLOCK] for i in range(0, len(named), ITEMS_PER_BLOCK)]
+    return Index(terms, [fit_space(benchmark.sparkSession, block, terms, weight) for block in blocks])
 
 
-def _window_vectors(ids: np.ndarray, halves: np.ndarray, count: int, space: Space) -> np.ndarray:
-    """Latent vector of each window: the sum over its two halves, of length 1."""
-    sums = np.zeros((count + 1, space.term_vectors.shape[1]), dtype=np.float32)
-    known = np.flatnonzero(ids)
+def _half_vectors(ids: np.ndarray, halves: np.ndarray, count: int, space: Space) -> np.ndarray:
+    """Latent vector of each half window: the sum over its words.  One empty half comes first and two last."""
+    sums = np.zeros((count + 3, space.term_vectors.shape[1]), dtype=np.float32)
+    rows = space.rows[ids]
+    known = np.flatnonzero(rows)
     for part in np.array_split(known, len(known) // 4096 + 1):
         if len(part):
             starts = np.flatnonzero(np.diff(halves[part], prepend=-1))
-            sums[halves[part][starts]] += np.add.reduceat(space.term_vectors[ids[part]], starts, axis=0)
-    sums = sums[:-1] + sums[1:]
-    return sums / np.linalg.norm(sums, axis=1, keepdims=True).clip(1e-9)
+            sums[halves[part][starts] + 1] += np.add.reduceat(space.term_vectors[rows[part]], starts, axis=0)
+    return sums
 
 
-def _search(texts: list[str | None], space: Space) -> list[list[tuple]]:
+def _close_windows(halves: np.ndarray, space: Space) -> Iterator[tuple[int, int, float]]:
+    """Windows close to a passage: number of the window, number of the passage, cosine."""
+    for first in range(0, len(halves) - 3, 4096):
+        part = halves[first : first + 4096 + 3]
+        norms = np.linalg.norm(part[1:-2] + part[2:-1], axis=1, keepdims=True).clip(1e-9)
+        shared = part @ space.vectors.T
+        cosines = shared[1:-2] + shared[2:-1]
+        held = cosines + shared[:-3] + shared[3:]
+        cosines /= norms
+        windows, passages = np.nonzero((cosines >= LEAST_COSINE) | (held >= LEAST_HELD * space.lengths))
+        yield from zip((first + windows).tolist(), passages.tolist(), cosines[windows, passages].tolist())
+
+
+def _search(texts: list[str | None], index: Index) -> list[list[tuple]]:
     """Leaks of each text: the best place of every item found in it."""
     documents = [words_of(text) for text in texts]
     ids, halves, owners, at = [], [], [], 0
     for owner, words in enumerate(documents):
         size = len(words) // HALF + 2  # an empty half keeps the last window inside its document
-        ids.append(np.fromiter(map(space.terms.get, words, repeat(0)), np.int32, len(words)))
+        ids.append(np.fromiter(map(index.terms.get, words, repeat(0)), np.int32, len(words)))
         halves.append(at + np.arange(len(words)) // HALF)
         owners.append(np.stack([np.full(size, owner), np.arange(size)], axis=1))
         at += size
-    owners = np.concatenate(owners)
-    windows = _window_vectors(np.concatenate(ids), np.concatenate(halves), at, space)
+    ids, halves, owners = np.concatenate(ids), np.concatenate(halves), np.concatenate(owners)
     found: list[dict] = [{} for _ in texts]
-    for first in range(0, at, 4096):
-        cosines = windows[first : first + 4096] @ space.vectors.T
-        for window, passage in zip(*np.nonzero(cosines >= LEAST_COSINE)):
-            owner, half = owners[first + window]
+    for space in index.spaces:
+        for window, passage, cosine in _close_windows(_half_vectors(ids, halves, at, space), space):
+            owner, half = owners[window].tolist()
             start = max(0, (half - 1) * HALF)
             near, wanted = documents[owner][start : (half + 3) * HALF], space.passages[passage]
             common = common_words(wanted, near)
             overlap = common / len(wanted)
             item = space.item_ids[passage]
-            if overlap >= LEAST_OVERLAP and overlap > found[owner].get(item, (0, 0, 0))[2]:
+            if overlap >= LEAST_OVERLAP and (overlap, cosine) > found[owner].get(item, (0, 0, 0))[2:0:-1]:
                 answered = common - common_words(wanted[:-ANSWER_WORDS], near)  # answer words that follow the rest
                 if answered >= LEAST_ANSWER * ANSWER_WORDS:
-                    found[owner][item] = (item, float(cosines[window, passage]), overlap, int(start))
+                    found[owner][item] = (item, cosine, overlap, start)
     return [list(leaks.values()) for leaks in found]
 
 
@@ -203,18 +233,12 @@ def leak_finder(benchmark: DataFrame, docs: DataFrame) -> Callable[[Column], Col
     leaks, and items of fewer than :data:`LEAST_WORDS` words, null ones included, are never found.
     """
     item_type = benchmark.schema["item_id"].dataType.simpleString()
-    blocks = max(1, -(-benchmark.count() // ITEMS_PER_BLOCK))
-    part = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
-    spaces = [fit_space(benchmark.where(part == b), docs) for b in range(blocks)]
-
-    def finder(space: Space) -> Callable:
-        def leaks(texts: pd.Series) -> pd.Series:
-            found, texts = [], list(texts)
-            for first in range(0, len(texts), 256):
-                found += _search(texts[first : first + 256], space)
-            return pd.Series([[dict(zip(("item_id", "cosine", "overlap", "word"), leak)) for leak in row] for row in found], dtype=object)
+    index = fit_index(benchmark, docs)
 
-        return F.pandas_udf(leaks, LEAKS.format(id=item_type))
+    def leaks(texts: pd.Series) -> pd.Series:
+        found, texts = [], list(texts)
+        for first in range(0, len(texts), 256):
+            found += _search(texts[first : first + 256], index)
+        return pd.Series([[dict(zip(("item_id", "cosine", "overlap", "word"), leak)) for leak in row] for row in found], dtype=object)
 
-    finders = [finder(space) for space in spaces]
-    return lambda text: F.flatten(F.array(*[find(text) for find in finders]))
+    return F.pandas_udf(leaks, LEAKS.format(id=item_type))

@@ -51,6 +51,12 @@ def test_planted_passages_and_nothing_else(spark, monkeypatch):
     assert found(docs, benchmark) == sorted(planted)
 
 
+def test_copies_are_found_in_a_large_benchmark(spark):
+    items = [(i, prose(15 + i % 11, 20_000 + i)) for i in range(2000)]
+    planted = [(i, " ".join([*words(i % 70, 40_000 + i), items[i][1], *words(90, 50_000 + i)])) for i in range(0, 2000, 5)]
+    assert found(documents(spark, planted), spark.createDataFrame(items, ITEMS)) == [(i, i) for i, _ in planted]
+
+
 def test_a_passage_without_its_answer_is_no_leak(spark):
     item, other = words(40, 1), [f"other{i}" for i in range(60)]
     docs = documents(spark, [(1, " ".join(item[:34] + other)), (2, " ".join(item + other))] + [(i, prose(80, i)) for i in range(3, 60)])
