@@ -4,7 +4,8 @@ Benchmark passages become TF-IDF vectors, with word counts from all documents, a
 randomised SVD finds the space that a block of them spans.  Windows of each document are projected
 into that space.  One is close to a passage by its cosine, or because the text around it holds most
 of the passage's vector, which other words there cannot hide.  Close windows are then checked word
-by word: most of the passage must appear in order, its answer included.
+by word: most of the passage must appear in order, its answer included.  Very short items are
+found where all their words follow one another.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ from pyspark.sql import functions as F
 ITEMS_PER_BLOCK = 256
 #: Words of half a window; a window overlaps the next one by half.
 HALF = 32
-#: Passages with fewer words cannot be told from chance.
+#: Items with fewer words are found unchanged only; reworded ones cannot be told from chance.
 LEAST_WORDS = 8
 #: Words at the end of a passage that are taken as its answer.
 ANSWER_WORDS = 6
@@ -72,9 +73,10 @@ class Space:
 
 @dataclass(frozen=True)
 class Index:
-    """All benchmark words, numbered from 1, and the blocks of passages."""
+    """All benchmark words, numbered from 1, the short items by their rarest word, and the blocks of passages."""
 
     terms: dict[str, int]
+    short: dict[int, list[tuple]]  #: item_id, words, and where the rarest one stands among them
     spaces: list[Space]
 
 
@@ -162,14 +164,19 @@ def fit_index(benchmark: DataFrame, docs: DataFrame) -> Index:
     """Latent spaces of all benchmark items (``item_id, text``), with word counts from one pass over ``docs``."""
     texts = sorted(((row["item_id"], row["text"]) for row in benchmark.select("item_id", "text").collect()), key=str)
     named = [(item_id, words) for item_id, text in texts for words in passages_of(text)]
-    if not named:
-        return Index({}, [])
-    terms = {term: i for i, term in enumerate(sorted({w for _, words in named for w in words}), 1)}
+    brief = [(item_id, words) for item_id, text in texts if 0 < len(words := words_of(text)) < LEAST_WORDS]
+    if not named and not brief:
+        return Index({}, {}, [])
+    terms = {term: i for i, term in enumerate(sorted({w for _, words in named + brief for w in words}), 1)}
     counts, total = _document_counts(docs, terms)
     weight = np.log((total + 1) / (counts + 0.5)).clip(1e-3)
     weight[0] = 0
+    short: dict[int, list[tuple]] = {}
+    for item_id, words in brief:
+        at = min(range(len(words)), key=lambda i: counts[terms[words[i]]])
+        short.setdefault(terms[words[at]], []).append((item_id, words, at))
     blocks = [named[i : i + ITEMS_PER_BLOCK] for i in range(0, len(named), ITEMS_PER_BLOCK)]
-    return Index(terms, [fit_space(benchmark.sparkSession, block, terms, weight) for block in blocks])
+    return Index(terms, short, [fit_space(benchmark.sparkSession, block, terms, weight) for block in blocks])
 
 
 def _half_vectors(ids: np.ndarray, halves: np.ndarray, count: int, space: Space) -> np.ndarray:
@@ -197,6 +204,19 @@ def _close_windows(halves: np.ndarray, space: Space) -> Iterator[tuple[int, int,
         yield from zip((first + windows).tolist(), passages.tolist(), cosines[windows, passages].tolist())
 
 
+def _short_items(documents: list[list[str]], ids: np.ndarray, index: Index) -> Iterator[tuple]:
+    """Number of the document, item and first word of every place where a short item stands unchanged."""
+    ends = np.cumsum([len(words) for words in documents])
+    places = np.flatnonzero(np.isin(ids, list(index.short))) if index.short else np.zeros(0, np.int64)
+    owners = np.searchsorted(ends, places, side="right")
+    for place, owner in zip(places.tolist(), owners.tolist()):
+        words = documents[owner]
+        for item, wanted, at in index.short[int(ids[place])]:
+            start = place - int(ends[owner]) + len(words) - at
+            if start >= 0 and words[start : start + len(wanted)] == wanted:
+                yield owner, item, start
+
+
 def _search(texts: list[str | None], index: Index) -> list[list[tuple]]:
     """Leaks of each text: the best place of every item found in it."""
     documents = [words_of(text) for text in texts]
@@ -209,6 +229,8 @@ def _search(texts: list[str | None], index: Index) -> list[list[tuple]]:
         at += size
     ids, halves, owners = np.concatenate(ids), np.concatenate(halves), np.concatenate(owners)
     found: list[dict] = [{} for _ in texts]
+    for owner, item, start in _short_items(documents, ids, index):
+        found[owner].setdefault(item, (item, 1.0, 1.0, start))
     for space in index.spaces:
         for window, passage, cosine in _close_windows(_half_vectors(ids, halves, at, space), space):
             owner, half = owners[window].tolist()
@@ -229,8 +251,9 @@ def leak_finder(benchmark: DataFrame, docs: DataFrame) -> Callable[[Column], Col
 
     ``benchmark`` has ``item_id, text``; word counts come from all of ``docs``.  A leak says which
     item was found, how close it is, which share of its words appears in order, and near which
-    word.  Each item is named once per text, at its best place.  Null or empty texts have no
-    leaks, and items of fewer than :data:`LEAST_WORDS` words, null ones included, are never found.
+    word.  Each item is named once per text, at its best place.  Items of fewer than
+    :data:`LEAST_WORDS` words are found unchanged only.  Null or empty texts have no leaks, and
+    items without words are never found.
     """
     item_type = benchmark.schema["item_id"].dataType.simpleString()
     index = fit_index(benchmark, docs)

@@ -63,6 +63,13 @@ def test_a_passage_without_its_answer_is_no_leak(spark):
     assert found(docs, spark.createDataFrame([(7, " ".join(item))], ITEMS)) == [(2, 7)]
 
 
+def test_short_items_are_found_word_for_word(spark):
+    texts = ["So, who wrote the red book?", "Who wrote the  RED book", "who wrote the big red book", "the red", "book who wrote the red", "Mars", "marsh", ""]
+    items = [(1, "Who wrote the red book?"), (2, "Mars!"), (3, "?"), (4, None), (5, "red")]
+    got = found(documents(spark, list(enumerate(texts))), spark.createDataFrame(items, ITEMS))
+    assert got == [(0, 1), (0, 5), (1, 1), (1, 5), (2, 5), (3, 5), (4, 5), (5, 2)]
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], ITEMS)
     assert found(documents(spark, ODD), none) == []
