@@ -47,6 +47,8 @@ _COMMENT_NAME = re.compile(r"(?:^|\s)(?:comment|reply|user-comment|comment-body)
 _MAIN_MARK = re.compile(r"""\brole\s*=\s*["']?main\b|\bitemprop\s*=\s*["']?articleBody\b""", re.I)
 #: Elements that show that a form around them holds the whole page.
 _PAGE_PARTS = frozenset("article h1 main nav".split())
+#: Elements that show that something around them, named like a sidebar or a widget, may hold the article.
+_ARTICLE_PARTS = frozenset("article h1 main".split())
 _ASIDE_ROLE = frozenset("alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search".split())
 _NAMES = re.compile(r"""\b(class|id|role|style)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 _HIDDEN = re.compile(r"""(?:^|\s)hidden(?=$|[\s=/])|display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.I)
@@ -63,7 +65,18 @@ class Block:
     heading: bool
 
 
-def _is_aside(tag: str, attributes: str, in_article: bool) -> bool:
+@dataclass
+class Wrapper:
+    """An element that only its class or id marks as something around an article."""
+
+    outer: int  #: place of the next one around it, or -1
+    words: int = 0
+    main: bool = False  #: holds a <main>
+    part: bool = False  #: holds an <article>, <h1> or <main>
+
+
+def _is_aside(tag: str, attributes: str, in_article: bool, by_name: bool = True) -> bool:
+    """Whether an element surrounds an article; without ``by_name``, its class and id do not count."""
     if tag in _ASIDE and not (tag == "header" and in_article):
         return True
     if not attributes or tag in ("body", "html", "main"):
@@ -72,7 +85,7 @@ def _is_aside(tag: str, attributes: str, in_article: bool) -> bool:
         value = value.strip("\"'")
         if name.lower() == "role" and value.lower() in _ASIDE_ROLE:
             return True
-        if name.lower() in ("class", "id"):
+        if by_name and name.lower() in ("class", "id"):
             value = _LAYOUT_NAME.sub("", re.sub(r"([a-z])([A-Z])", r"\1-\2", value))
             if (_COMMENT_NAME if tag == "article" else _ASIDE_NAME).search(value):
                 return True
@@ -80,16 +93,38 @@ def _is_aside(tag: str, attributes: str, in_article: bool) -> bool:
 
 
 def text_blocks(page: str) -> list[Block]:
-    """The non-empty text blocks of a page in order, with white space and references resolved."""
+    """The non-empty text blocks of a page in order, with white space and references resolved.
+
+    An element named like a sidebar or a widget counts as an ordinary one if it holds the page's
+    <main>, or, on a page without an article elsewhere, an <article> or <h1> and most of the words.
+    """
+    blocks, wrappers, words = _read_blocks(page, frozenset())
+    elsewhere = any(b.place == 1 for b in blocks)
+    opened = frozenset(at for at, w in wrappers.items() if w.main or (w.part and not elsewhere and 2 * w.words > words))
+    return _read_blocks(page, opened)[0] if opened else blocks
+
+
+def _read_blocks(page: str, opened: frozenset[int]) -> tuple[list[Block], dict[int, Wrapper], int]:
+    """Text blocks, the wrappers by their place in the page, and the words that are in no other kind of aside.
+
+    Wrappers in ``opened`` count as ordinary elements.
+    """
     blocks: list[Block] = []
+    wrappers: dict[int, Wrapper] = {}
+    total = 0
     open_tags: list[tuple[str, int]] = []  # tag, place inside it; -2 in a form that may hold the whole page
+    around: list[int | None] = []  # for each open tag the innermost wrapper around its text or -1; None in other asides
     pieces: list[str] = []
     linked, in_link, place, at = 0, False, 0, 0
 
     def close_block() -> None:
-        nonlocal linked
+        nonlocal linked, total
         words = "".join(pieces).split()
         if words:
+            inside = around[-1] if around else -1
+            total += len(words) if inside is not None else 0
+            if inside in wrappers:
+                wrappers[inside].words += len(words)
             heading = any(tag in _HEADINGS for tag, _ in open_tags[-2:])
             blocks.append(Block(" ".join(words), len(words), min(1.0, linked / len(words)), max(place, -1), heading))
         pieces.clear()
@@ -113,7 +148,7 @@ def text_blocks(page: str) -> list[Block]:
             in_link = not ends
         if tag == "br":
             pieces.append(" ")
-        aside = not ends and tag not in _VOID and _is_aside(tag, attributes, place == 1)
+        aside = not ends and tag not in _VOID and _is_aside(tag, attributes, place == 1, found.start() not in opened)
         if tag in _INLINE and not aside and not (ends and any(t == tag for t, _ in open_tags[-3:])):
             continue
         close_block()
@@ -122,18 +157,31 @@ def text_blocks(page: str) -> list[Block]:
         if ends:
             depth = next((i for i in range(len(open_tags) - 1, -1, -1) if open_tags[i][0] == tag), None)
             if depth is not None:
-                del open_tags[depth:]
+                del open_tags[depth:], around[depth:]
         else:
             in_link = in_link and tag not in _SECTIONS
             if open_tags and open_tags[-1][0] in ("p", *_HEADINGS) and tag in _SECTIONS:
                 open_tags.pop()  # a new block ends an open paragraph
+                around.pop()
             if tag in ("li", "dt", "dd", "tr", "td", "th", "option") and open_tags and open_tags[-1][0] == tag:
                 open_tags.pop()
+                around.pop()
             outer = open_tags[-1][1] if open_tags else 0
             if outer == -2 and tag in _PAGE_PARTS:
                 open_tags = [(t, 0 if p == -2 else p) for t, p in open_tags]
                 outer = 0
-            if tag == "form" and outer == 0 and not _is_aside("div", attributes, False):
+            inside = around[-1] if around else -1
+            page_form = tag == "form" and not _is_aside("div", attributes, False)
+            if inside is not None and aside and not page_form:
+                by_name = tag != "article" and not _is_aside(tag, attributes, place == 1, by_name=False)
+                if by_name:
+                    wrappers[found.start()] = Wrapper(inside)
+                inside = found.start() if by_name else None
+            elif tag in _ARTICLE_PARTS and inside in wrappers:
+                wrappers[inside].part = True
+                wrappers[inside].main |= tag == "main"
+            around.append(inside)
+            if page_form and outer == 0:
                 inner = -2
             elif aside or outer == -1:
                 inner = -1
@@ -144,7 +192,12 @@ def text_blocks(page: str) -> list[Block]:
         place = open_tags[-1][1] if open_tags else 0
     add_text(page[at:])
     close_block()
-    return blocks
+    for wrapper in reversed(wrappers.values()):
+        if outer := wrappers.get(wrapper.outer):
+            outer.words += wrapper.words
+            outer.main |= wrapper.main
+            outer.part |= wrapper.part
+    return blocks, wrappers, total
 
 
 def block_features(blocks: list[Block]) -> np.ndarray:

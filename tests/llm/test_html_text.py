@@ -47,6 +47,22 @@ def test_long_text_around_the_article_is_left_out(around):
     assert extract_text(f"<article><p>{long}</p></article>{around.format(other)}", TREE) == long
 
 
+@pytest.mark.parametrize("page", [
+    "<div class='content-sidebar-wrap'><main>{}</main></div>", "<div class='elementor-widget'><article>{}</article></div>",
+    "<div id='widget-page'><form><div class='banner-layout navbar'><main>{}</main></div></form></div>", "<div class='widget'><h1>Head line</h1>{}</div>",
+])
+def test_an_article_is_found_inside_a_wrapper_named_like_an_aside(page):
+    long, other = prose(60, 9), prose(20, 10)
+    text = extract_text(f"<nav>Home</nav>{page.format(f'<p>{long}</p>')}<div class='related'><article><p>{other}</p></article></div>", TREE)
+    assert text.removeprefix("Head line\n\n") == long
+
+
+@pytest.mark.parametrize("around", ["<div class='related'><article><p>{}</p></article></div>", "<div class='masthead'><h1>{}</h1></div>"])
+def test_a_smaller_article_or_heading_in_an_aside_is_left_out(around):
+    long, other = prose(60, 11), prose(20, 12)
+    assert extract_text(f"{around.format(other)}<div><p>{long}</p></div>", TREE) == long
+
+
 def test_the_only_block_of_a_page_is_its_text():
     assert extract_text("<html><body><p>Hello there.</p></body></html>", TREE) == "Hello there."
     assert extract_text("<nav>Hello there.</nav>", TREE) == ""
