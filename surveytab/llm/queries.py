@@ -16,9 +16,11 @@ from surveytab.llm.chat import format_conversations, read_turns, trained_text
 from surveytab.llm.decontaminate import leak_finder
 from surveytab.llm.exact_dedup import exact_duplicates
 from surveytab.llm.html_text import main_text
+from surveytab.llm.language_model import fit_language_model, score_texts, word_counts
 from surveytab.llm.line_dedup import drop_boilerplate
 from surveytab.llm.packing import pack, token_pieces
 from surveytab.llm.quality import PASS_SCORE, fit_quality, held_out, quality_score
+from surveytab.llm.search import search
 from surveytab.llm.sharding import order_key, shard_by_bytes
 from surveytab.llm.simhash import near_duplicates
 from surveytab.llm.storage import stored
@@ -123,3 +125,22 @@ def link_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     groups = near_duplicates(read_table(spark, root, "documents"))
     return groups.select("doc_id", F.lower(F.lpad(F.hex("value"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def score_language(spark: SparkSession, root: str) -> DataFrame:
+    """How likely each document's text is, by a model of four fifths of the documents.
+
+    Scores are log10 probabilities; ``base_score`` takes words alone, ``score`` also the word before.
+    """
+    docs = read_table(spark, root, "documents")
+    left_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1, F.lit(False))
+    learned = docs.where(~left_out)
+    counts = stored(word_counts(learned), "word-counts")
+    model = fit_language_model(learned, counts)
+    scores = score_texts(docs, F.struct("doc_id", left_out.alias("held_out")), counts, model)
+    return scores.select("key.*", "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+def rank_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents that share most with each benchmark item, by the weight of their common words."""
+    return search(read_table(spark, root, "benchmark"), read_table(spark, root, "documents"))
