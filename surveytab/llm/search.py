@@ -24,7 +24,7 @@ from surveytab.llm.tokens import ALPHANUMERIC, cut_words
 #: A word belongs to the first stage whose share of the documents it does not exceed.
 STAGES = (0.001, 0.03, 1.0)
 #: Items of a bundle, and documents that a bundle meets in one task.
-BUNDLE_ITEMS, SHARE_DOCUMENTS = 256, 20_000
+BUNDLE_ITEMS, SHARE_DOCUMENTS = 256, 4_000
 #: Slots that say which words occur in items at all; a fixed 2 MB, whatever the number of items.
 WORD_SLOTS = 1 << 24
 #: No word adds more than this times its weight to a score.
