@@ -30,12 +30,14 @@ from surveytab.plans import audits, design_checks, digital, discouraged, employm
 from surveytab.plans.adjusted import formal_contract_adjusted_gap
 from surveytab.plans.publish import publish_report_tables
 from surveytab.plans.releases import report_from_raw_releases
+from surveytab.plans.revisions import revision_history
 from surveytab.sources.fixed_width import parse_microdata_release
+from surveytab.sources.history import merge_late_deliveries
 from surveytab.sources.report import parse_report_series
 from surveytab.sources.respondents import load_period
 from surveytab.sources.shapes import load_state_shapes
 from surveytab.sources.sinks import write_result
-from surveytab.sources.store import FINGERPRINT, build_person_store, merge_late_deliveries
+from surveytab.sources.store import FINGERPRINT, build_person_store
 from surveytab.streaming.ingest import stream_release_ingest, stream_state_tallies
 from surveytab.streaming.parse import stream_parse_records
 
@@ -43,7 +45,7 @@ ANALYSIS_MODULES = (audits, design_checks, digital, discouraged, employment, job
 JOBS = (
     publish_report_tables, parse_microdata_release, parse_report_series, load_period, load_state_shapes,
     build_person_store, merge_late_deliveries, stream_release_ingest, stream_state_tallies, stream_parse_records,
-    formal_contract_adjusted_gap, report_from_raw_releases,
+    formal_contract_adjusted_gap, report_from_raw_releases, revision_history,
 )
 
 

@@ -24,7 +24,9 @@ def has_table(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` holds Parquet data yet (reading it finds its files)."""
     try:
         spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
         return False
     return True
 

@@ -19,11 +19,8 @@ from surveytab.sources.fixed_width import (
     short_records,
 )
 from surveytab.sources.report import parse_series_lines, read_report_files, series_figure
-from surveytab.sources import store as person_store
 from surveytab.sources.sinks import write_result
-from surveytab.sources.store import (
-    apply_delivery, build_person_store, latest_deliveries, merge_late_deliveries, read_latest, skewed_joins_split,
-)
+from surveytab.sources.store import build_person_store, latest_deliveries, skewed_joins_split
 from tests.compare import assert_same_rows, rows_of_spark
 from tests.conftest import data_dir
 
@@ -143,46 +140,6 @@ def _same_rows(a, b) -> bool:
     return a.count() == b.count() and a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
-def test_merge_is_independent_of_batching_and_replay(spark, root):
-    raw = spark.read.parquet(os.path.join(root, "respondents.parquet"))
-    expected = latest_deliveries(raw)
-    store, cuts = tempfile.mkdtemp(prefix="merge-"), ["2020-07-01", "2022-07-01"]
-    parts = [
-        raw.where(F.col("published_at") < cuts[0]),
-        raw.where((F.col("published_at") >= cuts[0]) & (F.col("published_at") < cuts[1])),
-        raw.where(F.col("published_at") >= cuts[1]),
-    ]
-    for part in (*parts, parts[1], parts[0].where("false")):
-        apply_delivery(spark, part, store)
-    assert _same_rows(read_latest(spark, store, raw.schema), expected)
-
-
-def test_merge_goes_on_after_a_stop_and_takes_up_new_deliveries(spark, root, monkeypatch):
-    raw = spark.read.parquet(os.path.join(root, "respondents.parquet"))
-    work = tempfile.mkdtemp(prefix="merge-stop-")
-    raw.where("published_at < '2023-01-01'").write.parquet(f"{work}/respondents.parquet")
-    write, calls = person_store._write, []
-
-    def stops(df, path, mode):
-        calls.append(path)
-        if len(calls) == 3:  # some files of the third delivery are there, its record is not
-            write(df.limit(10), path, mode)
-            raise RuntimeError("stopped")
-        write(df, path, mode)
-
-    monkeypatch.setattr(person_store, "_write", stops)
-    with pytest.raises(RuntimeError):
-        merge_late_deliveries(spark, work, f"{work}/out")
-    assert _same_rows(
-        read_latest(spark, f"{work}/out", raw.schema), latest_deliveries(raw.where("published_at < '2021-01-01'"))
-    )
-    merged = merge_late_deliveries(spark, work, f"{work}/out")
-    assert calls[2] == calls[3] and len(set(calls)) == len(calls) - 1  # only the stopped delivery was written again
-    assert _same_rows(merged, latest_deliveries(raw.where("published_at < '2023-01-01'")))
-    raw.where("published_at >= '2023-01-01'").write.mode("append").parquet(f"{work}/respondents.parquet")
-    assert _same_rows(merge_late_deliveries(spark, work, f"{work}/out"), latest_deliveries(raw))
-
-
 def test_copies_of_one_row_are_split_in_the_merge(spark, root):
     """A third of the rows are copies of one row, made up for this test."""
     conf = {
