@@ -26,11 +26,12 @@ from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
-from surveytab.plans import audits, design_checks, digital, discouraged, employment, job_search, labour, panel, population
+from surveytab.plans import audits, design_checks, digital, discouraged, employment, interviews, job_search, labour, panel, population
 from surveytab.plans.adjusted import formal_contract_adjusted_gap
 from surveytab.plans.publish import publish_report_tables
 from surveytab.plans.releases import report_from_raw_releases
 from surveytab.plans.revisions import revision_history
+from surveytab.plans.weighting import calibrate_to_margins, make_replicate_weights
 from surveytab.sources.fixed_width import parse_microdata_release
 from surveytab.sources.history import merge_late_deliveries
 from surveytab.sources.report import parse_report_series
@@ -41,11 +42,12 @@ from surveytab.sources.store import FINGERPRINT, build_person_store
 from surveytab.streaming.ingest import stream_release_ingest, stream_state_tallies
 from surveytab.streaming.parse import stream_parse_records
 
-ANALYSIS_MODULES = (audits, design_checks, digital, discouraged, employment, job_search, labour, panel, population)
+ANALYSIS_MODULES = (audits, design_checks, digital, discouraged, employment, interviews, job_search, labour, panel, population)
 JOBS = (
     publish_report_tables, parse_microdata_release, parse_report_series, load_period, load_state_shapes,
     build_person_store, merge_late_deliveries, stream_release_ingest, stream_state_tallies, stream_parse_records,
     formal_contract_adjusted_gap, report_from_raw_releases, revision_history,
+    calibrate_to_margins, make_replicate_weights,
 )
 
 

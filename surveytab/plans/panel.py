@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from surveytab.functions.recode import age_band
 from surveytab.operators.estimate import replicate_estimate, replicate_long
 from surveytab.sources.report import parse_report_series, series_figure
 from surveytab.sources.respondents import REPLICATE_COUNT, distinct_rows
@@ -41,8 +42,13 @@ def _status() -> Column:
     )
 
 
-def labour_status_flows(spark: SparkSession, root: str) -> DataFrame:
-    """People by labour status in one quarter and in the next, as counts, weights and shares.
+def survey_quarter() -> Column:
+    """Number of the survey quarter; consecutive quarters have consecutive numbers."""
+    return F.col("Ano") * 4 + F.col("Trimestre")
+
+
+def people_by_quarter(spark: SparkSession, root: str) -> DataFrame:
+    """Labour status and weight of every recognisable person in each quarter (``time``).
 
     A person is recognised by household, sex and full birth date.  People whom
     another member of the household equals in all of these are left out,
@@ -52,11 +58,15 @@ def labour_status_flows(spark: SparkSession, root: str) -> DataFrame:
     for name, unknown in UNKNOWN_BIRTH.items():
         known = known & F.col(name).isNotNull() & (F.col(name) != unknown)
     panel = read_table(spark, root, "panel_respondents").where(known)
-    time = (F.col("Ano") * 4 + F.col("Trimestre")).alias("time")
-    rows = distinct_rows(panel, [*PERSON, time, _status().alias("status"), "V1028"])
-    people = rows.groupBy(*PERSON, "time").agg(
+    rows = distinct_rows(panel, [*PERSON, survey_quarter().alias("time"), _status().alias("status"), "V1028"])
+    return rows.groupBy(*PERSON, "time").agg(
         F.count("*").alias("alike"), F.first("status").alias("status"), F.first("V1028").alias("V1028")
     ).where("alike = 1")
+
+
+def labour_status_flows(spark: SparkSession, root: str) -> DataFrame:
+    """People by labour status in one quarter and in the next, as counts, weights and shares."""
+    people = people_by_quarter(spark, root)
     visits = Window.partitionBy(*PERSON).orderBy("time")  # a person has at most a few interviews
     pairs = people.withColumns({"before": F.lag("time").over(visits), "from_status": F.lag("status").over(visits)})
     flows = (
@@ -72,6 +82,25 @@ def labour_status_flows(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def labour_indicator_cube(spark: SparkSession, root: str) -> DataFrame:
+    """Labour-force counts and unemployment rates per quarter for every combination of state, sex, race and age band.
+
+    The rows are summed once into the finest cells, and only those are expanded into the 16 combinations.
+    """
+    dims = {"uf": F.col("UF"), "sex": F.col("V2007"), "race": F.col("V2010"), "age_band": age_band(F.col("V2009"))}
+    period = [F.col("Ano").alias("ano"), F.col("Trimestre").alias("trimestre")]
+    rows = distinct_rows(read_table(spark, root, "panel_respondents"), [*period, *[c.alias(n) for n, c in dims.items()], "VD4001", "VD4002", "V1028"])
+    statuses = {"employed": F.col("VD4002") == "1", "unemployed": F.col("VD4002") == "2", "outside": F.col("VD4001") == "2"}
+    cells = rows.groupBy("ano", "trimestre", *dims).agg(
+        F.count("*").alias("people"), *[F.sum(F.when(who, F.col("V1028")).otherwise(0.0)).alias(s) for s, who in statuses.items()]
+    )
+    sets = [["ano", "trimestre", *[d for i, d in enumerate(dims) if chosen >> i & 1]] for chosen in range(1 << len(dims))]
+    named = F.concat_ws(",", *[F.when(F.grouping(d) == 0, d) for d in dims])
+    cube = cells.groupingSets(sets, "ano", "trimestre", *dims).agg(named.alias("dims"), *[F.sum(c).alias(c) for c in ("people", *statuses)])
+    rate = F.try_divide(F.col("unemployed"), F.col("employed") + F.col("unemployed"))
+    return cube.select("ano", "trimestre", "dims", *dims, "people", *statuses, rate.alias("rate"))
+
+
 def reconcile_published_series(spark: SparkSession, root: str) -> DataFrame:
     """National estimates from person records next to the published series, per quarter and measure."""
     panel = read_table(spark, root, "panel_respondents")
