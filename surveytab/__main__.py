@@ -26,7 +26,7 @@ from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
-from surveytab.plans import audits, design_checks, digital, discouraged, employment, interviews, job_search, labour, panel, population
+from surveytab.plans import audits, design_checks, digital, discouraged, employment, interviews, job_search, labour, panel, places, population, smoothing
 from surveytab.plans.adjusted import formal_contract_adjusted_gap
 from surveytab.plans.publish import publish_report_tables
 from surveytab.plans.releases import report_from_raw_releases
@@ -42,7 +42,7 @@ from surveytab.sources.store import FINGERPRINT, build_person_store
 from surveytab.streaming.ingest import stream_release_ingest, stream_state_tallies
 from surveytab.streaming.parse import stream_parse_records
 
-ANALYSIS_MODULES = (audits, design_checks, digital, discouraged, employment, interviews, job_search, labour, panel, population)
+ANALYSIS_MODULES = (audits, design_checks, digital, discouraged, employment, interviews, job_search, labour, panel, places, population, smoothing)
 JOBS = (
     publish_report_tables, parse_microdata_release, parse_report_series, load_period, load_state_shapes,
     build_person_store, merge_late_deliveries, stream_release_ingest, stream_state_tallies, stream_parse_records,

@@ -180,6 +180,11 @@ def age_band(age: Column) -> Column:
     return bins(age, AGE_BREAKS)
 
 
+def whole_age_band(age: Column) -> Column:
+    """Like :func:`age_band`, with a band for children of up to 14 years."""
+    return bins(age, [0, *AGE_BREAKS], include_lowest=True)
+
+
 def label_codes(col: Column, labels: Mapping[str, str], keep_unknown: bool = True) -> Column:
     """Display label of a code; an unlisted code shows as itself (or null), null stays null."""
     expr = F.when(col.isNull(), F.lit(None).cast("string"))

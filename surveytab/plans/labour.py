@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from surveytab.functions.dates import quarter_start_date
@@ -22,6 +22,13 @@ SERIES_LABELS = {
 MEASURES = ["ocupadas_formais", "ocupadas_informais", "desocupadas", "fora_forca"]
 
 
+def series_date() -> Column:
+    """First day of the quarter that a data line of a published series is about."""
+    return quarter_start_date(
+        substring_range(F.col("period"), 14, 19).try_cast("int"), substring_range(F.col("period"), 1, 1).try_cast("int")
+    )
+
+
 def _series_values(spark: SparkSession, root: str) -> DataFrame:
     """One row per data line and measure, in thousands."""
     lines = parse_report_series(spark, root)
@@ -30,10 +37,7 @@ def _series_values(spark: SparkSession, root: str) -> DataFrame:
     numeric = lines.select(
         "source",
         "region",
-        quarter_start_date(
-            substring_range(F.col("period"), 14, 19).try_cast("int"),
-            substring_range(F.col("period"), 1, 1).try_cast("int"),
-        ).alias("date"),
+        series_date().alias("date"),
         series_figure(F.col("populacao")).alias("population"),
         subtract_if_present(employed, informal).alias("ocupadas_formais"),
         informal.alias("ocupadas_informais"),

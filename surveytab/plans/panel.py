@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from surveytab.functions.recode import age_band
+from surveytab.functions.recode import whole_age_band
 from surveytab.operators.estimate import replicate_estimate, replicate_long
 from surveytab.sources.report import parse_report_series, series_figure
 from surveytab.sources.respondents import REPLICATE_COUNT, distinct_rows
@@ -87,7 +87,7 @@ def labour_indicator_cube(spark: SparkSession, root: str) -> DataFrame:
 
     The rows are summed once into the finest cells, and only those are expanded into the 16 combinations.
     """
-    dims = {"uf": F.col("UF"), "sex": F.col("V2007"), "race": F.col("V2010"), "age_band": age_band(F.col("V2009"))}
+    dims = {"uf": F.col("UF"), "sex": F.col("V2007"), "race": F.col("V2010"), "age_band": whole_age_band(F.col("V2009"))}
     period = [F.col("Ano").alias("ano"), F.col("Trimestre").alias("trimestre")]
     rows = distinct_rows(read_table(spark, root, "panel_respondents"), [*period, *[c.alias(n) for n, c in dims.items()], "VD4001", "VD4002", "V1028"])
     statuses = {"employed": F.col("VD4002") == "1", "unemployed": F.col("VD4002") == "2", "outside": F.col("VD4001") == "2"}

@@ -2,19 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from surveytab import DEFAULT_QUARTER, DEFAULT_YEAR
-from surveytab.functions.recode import AGE_BREAKS, bins
+from surveytab.functions.recode import occupation_group, whole_age_band
 from surveytab.operators.dims import state_names, with_state_name
-from surveytab.operators.estimate import tally
+from surveytab.operators.estimate import replicate_long, tally
 from surveytab.operators.tables import share_of_total, share_within
 from surveytab.plans.common import period_design
 
-# Population-pyramid bands: [0,14] then the working-age bands.
-PYRAMID_BREAKS = [0, *AGE_BREAKS]
-
 
 def age_sex_structure(
     spark: SparkSession,
@@ -26,7 +23,7 @@ def age_sex_structure(
 ) -> DataFrame:
     """Population by age band and sex as shares of the total, for a population pyramid."""
     d = period_design(spark, root, year, quarter, respondents, distinct).with_columns(
-        {"age_band": bins(F.col("V2009"), PYRAMID_BREAKS, include_lowest=True), "sex": F.col("V2007")}
+        {"age_band": whole_age_band(F.col("V2009")), "sex": F.col("V2007")}
     )
     cells = tally(d, ["age_band", "sex"])
     return share_of_total(cells, "n", "share").select("age_band", "sex", "n", "share")
@@ -84,3 +81,35 @@ def benefit_receipt_by_quarter(
         F.coalesce(F.sum(F.when(F.col("VI5002A") == "2", w)), F.lit(0.0)).alias("no"),
     )
     return cells.withColumn("share", F.try_divide(F.col("yes"), F.col("yes") + F.col("no")))
+
+
+def workforce_age_quartiles(
+    spark: SparkSession, root: str, respondents: DataFrame | None = None, distinct: bool = False
+) -> DataFrame:
+    """Age quartiles of each occupation group per quarter, with limits that hold in 95 of 100 replicates.
+
+    Weights are first summed by age, so a group has no more than a hundred rows for each replicate
+    before its ages are put in order.
+    """
+    design = period_design(spark, root, None, None, respondents, distinct).subset(F.col("V4010").isNotNull() & F.col("V2009").isNotNull())
+    group = ["ano", "trimestre", "grp"]
+    rows = design.rows([
+        F.col("Ano").alias("ano"), F.col("Trimestre").alias("trimestre"), occupation_group(F.col("V4010")).alias("grp"),
+        F.col("V2009").alias("age"), design.weight, design.replicates,
+    ])
+    sums = replicate_long(rows, [*group, "age"], F.col(design.weight), F.col(design.replicates), design.replicate_count, {"w": None})
+    replicate = Window.partitionBy(*group, "_r")
+    ranked = sums.select(*group, "_r", "age", F.sum("w").over(replicate.orderBy("age")).alias("below"), F.sum("w").over(replicate).alias("total"))
+    reached = ranked.where("total > 0").withColumn("quantile", F.explode(F.array(*map(F.lit, (0.25, 0.5, 0.75))))).where(
+        F.col("below") >= (F.col("quantile") - 1e-9) * F.col("total")
+    )
+    ages = reached.groupBy(*group, "quantile", "_r").agg(F.min("age").alias("age"))
+    found = ages.groupBy(*group, "quantile").agg(
+        F.max(F.when(F.col("_r") == 0, F.col("age"))).alias("age"),
+        F.sort_array(F.collect_list(F.when(F.col("_r") > 0, F.col("age")))).alias("all"),
+    )
+    complete = F.size("all") == design.replicate_count
+    outside = round(0.03 * design.replicate_count)  # the sixth of 200 from either end
+    limits = [F.when(complete, F.element_at("all", at)).alias(name) for name, at in (("lower", outside), ("upper", -outside))]
+    every = sums.select(*group).distinct().withColumn("quantile", F.explode(F.array(*map(F.lit, (0.25, 0.5, 0.75)))))
+    return every.join(found, [*group, "quantile"], "left").select(*group, "quantile", "age", *limits)

@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 
 import surveytab.plans as plans_pkg
-from surveytab.plans import audits, design_checks, digital, discouraged, employment, interviews, job_search, labour, panel, population, publish, revisions
+from surveytab.plans import audits, design_checks, digital, discouraged, employment, interviews, job_search, labour, panel, places, population, publish, revisions
 from surveytab.sources import fixed_width, history, report, respondents, shapes, store
 from surveytab.streaming import ingest, parse
 from tests.compare import assert_same_rows, duckdb_over, rows_of_duckdb, rows_of_spark
@@ -15,7 +15,7 @@ from tests.compare import assert_same_rows, duckdb_over, rows_of_duckdb, rows_of
 PACKAGE = Path(plans_pkg.__file__).parent.parent
 SQL_DIRS = [PACKAGE / "plans" / "sql", PACKAGE / "sources" / "sql", PACKAGE / "streaming" / "sql"]
 MODULES = [
-    audits, design_checks, digital, discouraged, employment, interviews, job_search, labour, panel, population, publish, revisions,
+    audits, design_checks, digital, discouraged, employment, interviews, job_search, labour, panel, places, population, publish, revisions,
     fixed_width, history, report, respondents, shapes, store, ingest, parse,
 ]
 SQL_FILES = sorted((p for d in SQL_DIRS for p in d.glob("*.sql")), key=lambda p: p.stem)
