@@ -3,11 +3,15 @@
 Rows are ordered by a key made from their text.  The boundaries between shards are found by
 counting the exact bytes below candidate keys over all partitions, and looking closer only where
 a boundary is not yet good enough.  The rows themselves then move once.
+
+Texts that alone would fill a noticeable part of a shard are placed first, the largest where
+most room is, and the boundaries then share out the room that is left.
 """
 
 from __future__ import annotations
 
 from functools import reduce
+from itertools import accumulate
 from operator import add
 
 from pyspark.sql import Column, DataFrame, Window
@@ -31,15 +35,41 @@ def order_key(text: Column, row_id: Column) -> Column:
     return high.bitwiseOR(F.xxhash64(row_id).bitwiseAND(F.lit(low)))
 
 
-def find_splitters(keys: DataFrame, shards: int, tolerance: float) -> list[int]:
+def text_part(key: Column) -> Column:
+    """What the keys of equal texts have in common."""
+    return F.shiftright(key, ID_BITS)
+
+
+def place_large(keys: DataFrame, shards: int, tolerance: float) -> tuple[dict[int, int], list[float]]:
+    """Shards of the texts whose rows together exceed ``tolerance`` of a shard, and the room left in each shard.
+
+    There are fewer than ``shards / tolerance`` such texts.  Equal ones go together, unless they
+    would fill more than a shard; those are left to the boundaries, which can divide them.
+    """
+    total = keys.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0]
+    each = total / shards
+    texts = keys.groupBy(text_part(F.col("key")).alias("text")).agg(F.sum("size").alias("size"))
+    large = texts.where(F.col("size") > tolerance * each)
+    placed, room = {}, [each] * shards
+    for row in sorted(large.where(F.col("size") <= each).collect(), key=lambda r: (-r["size"], r["text"])):
+        shard = max(range(shards), key=room.__getitem__)
+        placed[row["text"]] = shard
+        room[shard] -= row["size"]
+    return placed, [max(r, 0.0) for r in room]
+
+
+def find_splitters(keys: DataFrame, room: list[float], tolerance: float) -> list[int]:
     """Keys at which shards 1, 2, ... begin, for rows with ``key`` and ``size``.
 
+    Shards get bytes in proportion to their ``room``.
+
     Each round counts the exact bytes below 512 candidates inside the range of every open
     boundary, at most ``512 x (shards - 1)`` sums, and closes a boundary whose nearest candidate
     is within ``tolerance`` of a shard's size.  Coarse candidates come first; they do not part
     equal texts.  Once no bits are left the nearest candidate is taken.
     """
-    total, found = None, {}
+    total, found, shards = None, {}, len(room)
+    parts = [below / (sum(room) or 1) for below in accumulate(room)]
     ranges = {boundary: (0, 0) for boundary in range(1, shards)}  # boundary -> key prefix, bytes below it
     for depth in range(0, KEY_BITS, STEP_BITS):
         fine, coarse = KEY_BITS - depth - STEP_BITS, KEY_BITS - depth
@@ -48,7 +78,7 @@ def find_splitters(keys: DataFrame, shards: int, tolerance: float) -> list[int]:
         cells = sorted((row["cell"], row["bytes"]) for row in sums)
         total = sum(size for _, size in cells) if total is None else total
         for boundary, (prefix, below) in list(ranges.items()):
-            target, inner = total * boundary / shards, (prefix << STEP_BITS, below)
+            target, inner = total * parts[boundary - 1], (prefix << STEP_BITS, below)
             nearest = inner
             for cell, size in cells:
                 if cell >> STEP_BITS != prefix:
@@ -57,7 +87,7 @@ def find_splitters(keys: DataFrame, shards: int, tolerance: float) -> list[int]:
                     inner = (cell, below)
                 nearest = min(nearest, (cell, below), (cell + 1, below + size), key=lambda c: abs(c[1] - target))
                 below += size
-            if abs(nearest[1] - target) <= tolerance * total / shards or not fine:
+            if abs(nearest[1] - target) <= tolerance * sum(room) / shards or not fine:
                 found[boundary] = nearest[0] << fine
                 del ranges[boundary]
             else:
@@ -77,10 +107,17 @@ def shard_by_bytes(df: DataFrame, size: Column, key: Column, shards: int, tolera
     kept = [name for name in df.columns if name.lower() not in ("shard", "slot")]
     rows = df.select(key.alias("key"), size.cast("long").alias("size"), F.struct(*kept).alias("row"))
     keys = stored(rows.select("key", "size"), "shard-keys")
-    splitters = find_splitters(keys, shards, tolerance)
+    placed, room = place_large(keys, shards, tolerance)
+    places = df.sparkSession.createDataFrame(sorted(placed.items()), "text long, placed int")
+
+    def with_place(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("text", text_part(F.col("key"))).join(F.broadcast(places), "text", "left")  # under shards / tolerance rows
+
+    splitters = find_splitters(with_place(keys).where("placed is null"), room, tolerance)
+    keys, rows = with_place(keys), with_place(rows)
 
-    shard = reduce(add, [(F.col("key") >= F.lit(s)).cast("int") for s in splitters], F.lit(0))
-    place = [shard.alias("shard"), F.pmod("key", F.lit(SLICES)).cast("int").alias("slice")]
+    between = reduce(add, [(F.col("key") >= F.lit(s)).cast("int") for s in splitters], F.lit(0))
+    place = [F.coalesce("placed", between).alias("shard"), F.pmod("key", F.lit(SLICES)).cast("int").alias("slice")]
     before = Window.partitionBy("shard").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     starts = keys.select(*place).groupBy("shard", "slice").count().select(
         "shard", "slice", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("start")

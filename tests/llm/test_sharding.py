@@ -1,8 +1,10 @@
+import random
+from bisect import bisect_left
 from collections import defaultdict
 
 from pyspark.sql import functions as F
 
-from surveytab.llm.sharding import order_key, shard_by_bytes
+from surveytab.llm.sharding import find_splitters, order_key, shard_by_bytes
 from tests.llm.rows import ODD, documents, prose
 
 
@@ -42,6 +44,30 @@ def test_equal_texts_stay_together_where_sizes_allow(spark):
     assert all(len(p) == 1 for p in places.values())
 
 
+def test_rows_that_are_large_against_a_shard(spark):
+    texts = [(i, prose(3000 if i % 50 == 0 else 30, i % 380)) for i in range(400)]
+    rows = shards(documents(spark, texts), 5).collect()
+    size, places = sizes_and_slots(rows), defaultdict(set)
+    for r in rows:
+        places[r.text].add(r.shard)
+    assert len(size) == 5 and max(size.values()) < 1.01 * min(size.values())
+    assert all(len(p) == 1 for p in places.values())
+
+
+def test_splitters_equal_those_of_a_full_sort(spark):
+    dice = random.Random(2)
+    rows = [(dice.randrange(1 << 63), dice.randrange(1, 40)) for _ in range(3000)]
+    room, below, expected = [2.0, 1.0, 3.0], 0, []
+    total = sum(size for _, size in rows)
+    for key, size in sorted(rows):
+        if len(expected) < 2 and below + size / 2 > total * (2, 3)[len(expected)] / 6:
+            expected.append(key)
+        below += size
+    found = find_splitters(spark.createDataFrame(rows, "key long, size long"), room, 0)
+    order = sorted(key for key, _ in rows)
+    assert [bisect_left(order, f) for f in found] == [bisect_left(order, e) for e in expected]
+
+
 def test_odd_rows(spark):
     rows = shards(documents(spark, ODD).withColumns({"slot": F.lit("old"), "row": F.lit(1), "key": F.lit(2)}), 3).collect()
     sizes_and_slots(rows)
