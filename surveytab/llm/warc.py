@@ -31,8 +31,10 @@ from surveytab.session import new_run_dir
 #: Captures per index block at least; blocks grow so that the directory keeps to BLOCKS entries.
 BLOCK_LINES = 1000
 BLOCKS = 1 << 16
+#: Index blocks that one task looks keys up in.
+TASK_BLOCKS = 16
 #: Records that lie within this many bytes of an archive are read by one task, in order.
-SPAN = 1 << 24
+SPAN = 1 << 22
 
 _CAPTURE = "key string, file string, offset long, size long"
 _RECORD = "page_id {id}, url string, record_type string, refers_to {id}, payload_digest string, payload_bytes long, payload binary"
@@ -195,7 +197,7 @@ def find_captures(archive: Archive, urls: DataFrame) -> DataFrame:
 
     ranges = urls.select(block_range("url").alias("r")).select("r.*").where("first <= last").distinct()
     keys = ranges.select(F.explode(F.sequence("first", "last")).alias("block"), "key")
-    return keys.repartition("block").sortWithinPartitions("block").mapInArrow(read, _CAPTURE)
+    return keys.repartition(len(places) // TASK_BLOCKS + 1, "block").sortWithinPartitions("block").mapInArrow(read, _CAPTURE)
 
 
 def _matching(store: fs.FileSystem, path: str, place: tuple[str, int, int], keys: set[str]) -> pa.RecordBatch:
@@ -230,8 +232,10 @@ def read_records(archive: Archive, captures: DataFrame, id_type: str = "long") -
                     rows, held = [], 0
             yield _records(rows)
 
+    # The rows are a few bytes each, so the number of tasks has to come from the bytes they lead to.
+    total = archive.captures.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0]
     span = F.floor(F.col("offset") / SPAN)
-    near = captures.select("file", "offset", "size").repartition("file", span).sortWithinPartitions("file", "offset")
+    near = captures.select("file", "offset", "size").repartition(total // SPAN * 2 + 1, "file", span).sortWithinPartitions("file", "offset")
     return near.mapInArrow(read, _RECORD.format(id="string")).withColumns(
         {c: F.nullif(c, F.lit("")).cast(id_type) for c in ("page_id", "refers_to")}
     )

@@ -61,3 +61,16 @@ def test_keys_sort_by_reversed_host():
 def test_empty_table(spark):
     df = spark.createDataFrame([], PAGES)
     assert read_back(warc.write_archive(df), df) == []
+
+
+def test_tasks_follow_the_bytes_of_the_archive(spark, monkeypatch):
+    monkeypatch.setattr(warc, "SPAN", 1 << 12)
+    monkeypatch.setattr(warc, "BLOCK_LINES", 10)
+    monkeypatch.setattr(warc, "TASK_BLOCKS", 2)
+    df = spark.createDataFrame([(i, f"http://a.example/{i}", prose(60, i)) for i in range(300)], PAGES)
+    archive = warc.write_archive(df)
+    captures = warc.find_captures(archive, df)
+    assert captures.select(F.spark_partition_id()).distinct().count() > 5
+    records = warc.read_records(archive, captures)
+    assert records.select(F.spark_partition_id()).distinct().count() > 10
+    assert records.count() == 300
