@@ -59,30 +59,40 @@ def fingerprints(text: Column, shingle_words: int = 3) -> Column:
 
 
 def near_pairs(values: np.ndarray, radius: int) -> np.ndarray:
-    """Boolean matrix: which of the unsigned 64-bit ``values`` differ in at most ``radius`` bits.
+    """Boolean matrix: which of the distinct unsigned 64-bit ``values`` differ in at most ``radius`` bits."""
+    return _compare(values, radius)[0]
+
+
+def _compare(values: np.ndarray, radius: int) -> tuple[np.ndarray, int]:
+    """The matrix of :func:`near_pairs`, and how many bit planes were read for it.
 
     The values are stored as 64 bit planes with one bit per value.  Each plane is compared with
     every value's own bit, and the differences go into vertical carry-save counters.  A counter
     starts so high that difference ``radius + 1`` overflows it, and the comparison is abandoned
-    once all have overflowed.
+    once all have overflowed.  Planes that part the values most evenly come first, and those in
+    which all values agree are not read.  A value is never compared with itself.
     """
     count, full = len(values), ~np.uint64(0)
     bits = np.zeros((-(-count // 64) * 64, 64), dtype=np.uint8)
     bits[:count] = np.unpackbits(values.astype(">u8").view(np.uint8).reshape(-1, 8), axis=1)
-    planes = np.packbits(np.ascontiguousarray(bits.T), axis=1).view(np.uint64)
-    own = np.where(bits[:count].T == 1, full, np.uint64(0))
+    ones = bits.sum(axis=0, dtype=np.int64)
+    order = [p for p in np.argsort(np.abs(2 * ones - count), kind="stable") if 0 < ones[p] < count]
     width = (radius + 1).bit_length()
     start = (1 << width) - radius - 1
-    digits = [np.full((count, planes.shape[1]), full if start >> i & 1 else 0, np.uint64) for i in range(width)]
-    over = np.zeros_like(digits[0])
-    for done, (plane, side) in enumerate(zip(planes, own), 1):
-        carry = plane[None, :] ^ side[:, None]
+    digits = [np.full((count, len(bits) // 64), full if start >> i & 1 else 0, np.uint64) for i in range(width)]
+    done = np.packbits(np.eye(count, len(bits), dtype=np.uint8) | (np.arange(len(bits)) >= count), axis=1).view(np.uint64)
+    over, read = done.copy(), 0
+    for read, p in enumerate(order, 1):
+        plane = np.packbits(bits[:, p]).view(np.uint64)
+        carry = plane[None, :] ^ np.where(bits[:count, p] == 1, full, np.uint64(0))[:, None]
         for digit in digits:
             carry, digit[:] = digit & carry, digit ^ carry
         over |= carry
-        if done % 16 == 0 and (over == full).all():
+        if read % 4 == 0 and (over == full).all():
             break
-    return np.unpackbits(over.view(np.uint8), axis=1)[:, :count] == 0
+    near = np.unpackbits(over.view(np.uint8), axis=1)[:, :count] == 0
+    np.fill_diagonal(near, True)
+    return near, read
 
 
 def _stars(values: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray]:

@@ -48,6 +48,14 @@ def test_distances_on_bit_planes():
         assert (simhash.near_pairs(values, radius) == np.array(expected)).all()
 
 
+def test_a_tile_without_near_pairs_is_abandoned_early():
+    values = np.random.default_rng(4).integers(0, 1 << 63, 1000, dtype=np.uint64)
+    near, read = simhash._compare(values, 2)
+    assert read < 40 and (near == np.eye(1000, dtype=bool)).all()
+    close = np.unique(values[:500] & np.uint64(0xFFFF))  # values of 16 bits have no more planes to read
+    assert simhash._compare(close, 2)[1] <= 16
+
+
 def test_groups_equal_brute_force(spark):
     dice, texts = random.Random(5), []
     for i in range(120):
