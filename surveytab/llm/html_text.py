@@ -34,9 +34,18 @@ _SECTIONS = frozenset("address article aside blockquote body dd details div dl d
 _ASIDE = frozenset("aside button canvas dialog footer form head header iframe menu nav noscript object optgroup option select svg template".split())
 _ASIDE_NAME = re.compile(
     r"(?:^|[\s_-])(?:ads?|adverts?|advertisements?|advertising|adsbygoogle|banners?|breadcrumbs?|comments?|commentlist|consent|cookie\w*|copyright|"
-    r"discussion|disqus|footers?|gdpr|hidden|login|masthead|menus?|modal|nav|navbar|navigation|newsletter|notices?|pagination|pager|"
+    r"discussion|disqus|footers?|gdpr|login|masthead|menus?|modal|nav|navbar|navigation|newsletter|notices?|pagination|pager|"
     r"popup|promos?|recommended|related|replies|respond|share|sharing|sidebars?|signup|social|sponsored|sponsor|subscribe|tags|"
-    r"toolbar|trending|widgets?)(?=$|[\s_\d-])|(?:^|\s)(?:header|site-header|page-header)(?=$|\s)",
+    r"toolbar|trending|widgets?)(?=$|[\s_\d-])|(?:^|\s)(?:header|site-header|page-header|hidden)(?=$|\s)",
+    re.I,
+)
+#: The names that leave no doubt inside an article too.  Others stand there for parts of it as often
+#: ("overflow-hidden", "share-price", "banner-quote"), so the words of the block decide.
+_SURE_NAME = re.compile(
+    r"(?:^|[\s_-])(?:ads?|adverts?|advertisements?|advertising|adsbygoogle|comments?|commentlist|consent|cookie\w*|disqus|gdpr|"
+    r"newsletter|popup|recommended|related|replies|respond|sidebars?|signup|sponsored|subscribe)(?=$|[\s_\d-])|"
+    r"(?:^|\s)(?:banners?|breadcrumbs?|copyright|footers?|hidden|login|masthead|menus?|modal|nav|navbar|navigation|notices?|pagination|"
+    r"pager|promos?|share|sharing|social|sponsor|tags|toolbar|trending|widgets?)(?=$|\s)",
     re.I,
 )
 #: Class names that tell how a page is laid out or filed, not what an element is.
@@ -61,7 +70,7 @@ class Block:
     text: str
     words: int
     linked: float  #: share of the words inside links
-    place: int  #: 1 inside an article, -1 inside something that surrounds one, else 0
+    place: int  #: 1 inside an article, 2 if named there like an aside, -1 inside something that surrounds one, else 0
     heading: bool
 
 
@@ -86,12 +95,22 @@ def _is_aside(tag: str, attributes: str, in_article: bool, by_name: bool = True)
         if name.lower() == "role" and value.lower() in _ASIDE_ROLE:
             return True
         if by_name and name.lower() in ("class", "id"):
-            value = _LAYOUT_NAME.sub("", re.sub(r"([a-z])([A-Z])", r"\1-\2", value))
-            if (_COMMENT_NAME if tag == "article" else _ASIDE_NAME).search(value):
+            if (_COMMENT_NAME if tag == "article" else _SURE_NAME if in_article else _ASIDE_NAME).search(_plain_names(value)):
                 return True
     return tag != "article" and bool(_HIDDEN.search(attributes))
 
 
+def _plain_names(value: str) -> str:
+    """Names of a class or id, words parted by hyphens, without those that tell about the layout."""
+    return _LAYOUT_NAME.sub("", re.sub(r"([a-z])([A-Z])", r"\1-\2", value))
+
+
+def _is_doubtful(attributes: str) -> bool:
+    """Whether a part of an article has a name that elsewhere means an aside."""
+    names = (value.strip("\"'") for name, value in _NAMES.findall(attributes) if name.lower() in ("class", "id"))
+    return any(_ASIDE_NAME.search(_plain_names(value)) for value in names)
+
+
 def text_blocks(page: str) -> list[Block]:
     """The non-empty text blocks of a page in order, with white space and references resolved.
 
@@ -99,7 +118,7 @@ def text_blocks(page: str) -> list[Block]:
     <main>, or, on a page without an article elsewhere, an <article> or <h1> and most of the words.
     """
     blocks, wrappers, words = _read_blocks(page, frozenset())
-    elsewhere = any(b.place == 1 for b in blocks)
+    elsewhere = any(b.place > 0 for b in blocks)
     opened = frozenset(at for at, w in wrappers.items() if w.main or (w.part and not elsewhere and 2 * w.words > words))
     return _read_blocks(page, opened)[0] if opened else blocks
 
@@ -148,7 +167,7 @@ def _read_blocks(page: str, opened: frozenset[int]) -> tuple[list[Block], dict[i
             in_link = not ends
         if tag == "br":
             pieces.append(" ")
-        aside = not ends and tag not in _VOID and _is_aside(tag, attributes, place == 1, found.start() not in opened)
+        aside = not ends and tag not in _VOID and _is_aside(tag, attributes, place > 0, found.start() not in opened)
         if tag in _INLINE and not aside and not (ends and any(t == tag for t, _ in open_tags[-3:])):
             continue
         close_block()
@@ -173,7 +192,7 @@ def _read_blocks(page: str, opened: frozenset[int]) -> tuple[list[Block], dict[i
             inside = around[-1] if around else -1
             page_form = tag == "form" and not _is_aside("div", attributes, False)
             if inside is not None and aside and not page_form:
-                by_name = tag != "article" and not _is_aside(tag, attributes, place == 1, by_name=False)
+                by_name = tag != "article" and not _is_aside(tag, attributes, place > 0, by_name=False)
                 if by_name:
                     wrappers[found.start()] = Wrapper(inside)
                 inside = found.start() if by_name else None
@@ -185,8 +204,10 @@ def _read_blocks(page: str, opened: frozenset[int]) -> tuple[list[Block], dict[i
                 inner = -2
             elif aside or outer == -1:
                 inner = -1
+            elif tag in ("article", "main") or _MAIN_MARK.search(attributes):
+                inner = 1
             else:
-                inner = 1 if tag in ("article", "main") or _MAIN_MARK.search(attributes) else outer
+                inner = 2 if outer == 1 and attributes and _is_doubtful(attributes) else outer
             open_tags.append((tag, inner))
             in_link = in_link or tag == "a"
         place = open_tags[-1][1] if open_tags else 0
@@ -209,7 +230,7 @@ def block_features(blocks: list[Block]) -> np.ndarray:
 
 
 #: Labelled blocks, made up after common page layouts: words, link density, the same of the block
-#: before and after, place (1 article, -1 around it, 0 unknown), heading; then 1 for main text.
+#: before and after, place (1 article, 2 doubtful part of one, -1 around it, 0 unknown), heading; then 1 for main text.
 EXAMPLES = [
     # inside an article: everything is text, short or long
     (60, 0.0, 9, 0.0, 45, 0.0, 1, 0, 1), (1, 0.0, 60, 0.0, 80, 0.0, 1, 0, 1), (3, 0.0, 2, 0.0, 4, 0.0, 1, 0, 1),
@@ -220,6 +241,11 @@ EXAMPLES = [
     (1, 1.0, 1, 1.0, 1, 1.0, 1, 0, 1), (3, 0.9, 2, 1.0, 60, 0.0, 1, 0, 1), (6, 0.2, 2, 1.0, 0, 0.0, 1, 0, 1),
     (4, 1.0, 70, 0.0, 65, 0.0, 1, 0, 1), (60, 0.8, 60, 0.0, 55, 0.0, 1, 0, 1), (2, 0.0, 3, 0.0, 3, 0.0, 1, 0, 1),
     (15, 0.6, 40, 0.0, 50, 0.0, 1, 0, 1), (5, 0.0, 2, 1.0, 4, 0.5, 1, 1, 1), (3, 1.0, 9, 1.0, 2, 0.0, 1, 0, 1),
+    # in an article, but named like an aside: text unless it is links or a few words beside links
+    (40, 0.0, 60, 0.0, 45, 0.0, 2, 0, 1), (9, 0.0, 50, 0.0, 60, 0.0, 2, 0, 1), (3, 0.0, 40, 0.0, 35, 0.0, 2, 0, 1), (2, 0.0, 3, 0.0, 3, 0.0, 2, 0, 1),
+    (5, 0.0, 70, 0.0, 20, 0.0, 2, 1, 1), (30, 0.1, 9, 0.0, 6, 1.0, 2, 0, 1), (60, 0.0, 2, 1.0, 3, 1.0, 2, 0, 1), (12, 0.0, 0, 0.0, 0, 0.0, 2, 0, 1),
+    (1, 1.0, 60, 0.0, 1, 1.0, 2, 0, 0), (4, 1.0, 1, 1.0, 40, 0.0, 2, 0, 0), (9, 0.9, 30, 0.0, 8, 1.0, 2, 0, 0), (40, 0.8, 50, 0.0, 45, 0.0, 2, 0, 0),
+    (3, 0.0, 50, 0.0, 1, 1.0, 2, 0, 0), (2, 0.0, 5, 1.0, 2, 1.0, 2, 0, 0), (3, 0.0, 40, 0.0, 1, 1.0, 2, 1, 0), (2, 1.0, 2, 1.0, 0, 0.0, 2, 0, 0),
     # menus, notices, adverts, comments, footers: nothing is text, short or long
     (1, 1.0, 1, 1.0, 1, 1.0, -1, 0, 0), (12, 0.0, 1, 1.0, 9, 0.0, -1, 0, 0), (80, 0.0, 40, 0.0, 60, 0.0, -1, 0, 0),
     (8, 0.1, 90, 0.0, 0, 0.0, -1, 0, 0), (4, 0.0, 0, 0.0, 70, 0.0, -1, 1, 0), (150, 0.0, 0, 0.0, 0, 0.0, -1, 0, 0),

@@ -1,5 +1,7 @@
 """Main text of made-up pages."""
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -63,6 +65,52 @@ def test_a_smaller_article_or_heading_in_an_aside_is_left_out(around):
     assert extract_text(f"{around.format(other)}<div><p>{long}</p></div>", TREE) == long
 
 
+@pytest.mark.parametrize("part", [
+    "<div class='overflow-hidden'><p>{}</p></div>", "<section id='discussion'><p>{}</p></section>",
+    "<p class='share-price'>{}</p>", "<blockquote class='banner-quote'>{}</blockquote>", "<div class='text-widget-body'><p>{}</p></div>",
+])
+def test_parts_of_an_article_stay_whatever_their_class(part):
+    for words in (6, 40):
+        long, other = prose(60, 13), prose(words, 14)
+        assert extract_text(f"<article><p>{long}</p>{part.format(other)}<p>{long}</p></article>", TREE) == f"{long}\n\n{other}\n\n{long}"
+
+
+@pytest.mark.parametrize("part", [
+    "<div class='post-comments'><p>{}</p></div>", "<div class='inline-ad'>{}</div>", "<ul class='share-buttons'><li><a href=x>{}</a></ul>",
+    "<div class='hidden'>{}</div>", "<aside>{}</aside>", "<div class='newsletter-box'><p>{}</p></div>", "<div class='social-links'><a href=x>{}</a></div>",
+])
+def test_comments_and_adverts_inside_an_article_go(part):
+    long, other = prose(60, 15), prose(30, 16)
+    assert extract_text(f"<article><p>{long}</p>{part.format(other)}<p>{long}</p></article>", TREE) == f"{long}\n\n{long}"
+
+
+#: Made-up layouts: what holds the article, and what surrounds it.
+HOLDERS = [
+    "<article>{}</article>", "<main><div class='post'>{}</div></main>", "<div id='content'>{}</div>", "<div role='main'>{}</div>",
+    "<table><tr><td>{}</td></tr></table>", "<div class='entry-content overflow-hidden'>{}</div>", "<section itemprop='articleBody'>{}</section>",
+]
+AROUND = [
+    "<nav><ul><li><a href=/>Home</a><li><a href=/n>News</a></ul></nav>{}<footer><p>All rights kept. {other}</p></footer>",
+    "<div class='menu'><a href=/>Home</a> <a href=/n>News</a></div>{}<div class='sidebar'><p>{other}</p></div>",
+    "<header><h2>The site</h2></header>{}<section class='comments'><h3>Comments</h3><p>{other}</p><p>{other}</p></section>",
+    "<div id='cookieNotice'>{other}</div>{}<ul class='related-posts'><li><a href=a>{other}</a></ul>",
+    "<div><a href=/>Home</a></div><div><a href=/a>About</a></div>{}<form><label>Name</label><textarea>{other}</textarea></form>",
+]
+
+
+def test_words_found_on_pages_of_many_layouts():
+    """Of 35 made-up pages, nearly every word of the articles is found and hardly any other."""
+    found = right = wanted = 0
+    for i, holder in enumerate(HOLDERS):
+        for j, around in enumerate(AROUND):
+            parts = [prose(n, 100 * i + 10 * j + k) for k, n in enumerate((45, 12, 80, 25))]
+            page = around.replace("{}", holder.format("".join(f"<p>{p}</p>" for p in parts))).replace("{other}", prose(35, 9000 + i + j))
+            got, expected = extract_text(f"<html><body>{page}</body></html>", TREE).split(), " ".join(parts).split()
+            common = sum((Counter(got) & Counter(expected)).values())
+            found, right, wanted = found + len(got), right + common, wanted + len(expected)
+    assert right / wanted > 0.99 and right / found > 0.97
+
+
 def test_the_only_block_of_a_page_is_its_text():
     assert extract_text("<html><body><p>Hello there.</p></body></html>", TREE) == "Hello there."
     assert extract_text("<nav>Hello there.</nav>", TREE) == ""
