@@ -28,6 +28,7 @@ from pyspark.sql import SparkSession
 
 from surveytab.plans import audits, design_checks, digital, discouraged, employment, interviews, job_search, labour, panel, places, population, smoothing
 from surveytab.plans.adjusted import formal_contract_adjusted_gap
+from surveytab.plans.neighbours import unemployment_against_neighbours
 from surveytab.plans.publish import publish_report_tables
 from surveytab.plans.releases import report_from_raw_releases
 from surveytab.plans.revisions import revision_history
@@ -47,7 +48,7 @@ JOBS = (
     publish_report_tables, parse_microdata_release, parse_report_series, load_period, load_state_shapes,
     build_person_store, merge_late_deliveries, stream_release_ingest, stream_state_tallies, stream_parse_records,
     formal_contract_adjusted_gap, report_from_raw_releases, revision_history,
-    calibrate_to_margins, make_replicate_weights,
+    calibrate_to_margins, make_replicate_weights, unemployment_against_neighbours,
 )
 
 
