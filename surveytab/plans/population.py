@@ -100,10 +100,10 @@ def workforce_age_quartiles(
     sums = replicate_long(rows, [*group, "age"], F.col(design.weight), F.col(design.replicates), design.replicate_count, {"w": None})
     replicate = Window.partitionBy(*group, "_r")
     ranked = sums.select(*group, "_r", "age", F.sum("w").over(replicate.orderBy("age")).alias("below"), F.sum("w").over(replicate).alias("total"))
-    reached = ranked.where("total > 0").withColumn("quantile", F.explode(F.array(*map(F.lit, (0.25, 0.5, 0.75))))).where(
-        F.col("below") >= (F.col("quantile") - 1e-9) * F.col("total")
+    reached = (F.col("total") > 0) & (F.col("below") >= (F.col("quantile") - 1e-9) * F.col("total"))
+    ages = ranked.withColumn("quantile", F.explode(F.array(*map(F.lit, (0.25, 0.5, 0.75))))).groupBy(*group, "quantile", "_r").agg(
+        F.min(F.when(reached, F.col("age"))).alias("age")
     )
-    ages = reached.groupBy(*group, "quantile", "_r").agg(F.min("age").alias("age"))
     found = ages.groupBy(*group, "quantile").agg(
         F.max(F.when(F.col("_r") == 0, F.col("age"))).alias("age"),
         F.sort_array(F.collect_list(F.when(F.col("_r") > 0, F.col("age")))).alias("all"),
@@ -111,5 +111,4 @@ def workforce_age_quartiles(
     complete = F.size("all") == design.replicate_count
     outside = round(0.03 * design.replicate_count)  # the sixth of 200 from either end
     limits = [F.when(complete, F.element_at("all", at)).alias(name) for name, at in (("lower", outside), ("upper", -outside))]
-    every = sums.select(*group).distinct().withColumn("quantile", F.explode(F.array(*map(F.lit, (0.25, 0.5, 0.75)))))
-    return every.join(found, [*group, "quantile"], "left").select(*group, "quantile", "age", *limits)
+    return found.select(*group, "quantile", "age", *limits)
