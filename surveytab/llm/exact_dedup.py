@@ -1,9 +1,11 @@
 """Exact duplicates of texts, found with a two-pass Bloom filter.
 
-The first pass hashes every text into two filters and notes the cells that were hit more than
-once.  A text can only have a copy when both of its cells were, so the second pass sends just
-those rows through a shuffle; all others keep their place.  A full filter lets more rows
-through to the shuffle but never changes the result.
+The first pass hashes every text into a filter and notes the cells that were hit more than once;
+texts in such cells go into a second filter by another hash.  A text can only have a copy when both
+of its cells were hit again, so the second pass sends just those rows through a shuffle; all others
+keep their place.  The filters grow with the number of texts, and very large tables are divided by
+the digest into slices, so one text in a few hundred is shuffled without need at any size.  A fuller
+filter would let more rows through to the shuffle but never change the result.
 """
 
 from __future__ import annotations
@@ -18,9 +20,11 @@ from surveytab.llm.storage import stored
 #: Space, tab, line feed, vertical tab, form feed, carriage return: ignored when texts are compared.
 WHITE_SPACE = " \t\n\x0b\f\r"
 
-#: Cells of each of the two filters. The repeated cells are broadcast as 64-bit words, so at
-#: most 2 x FILTER_CELLS / 64 rows of 16 bytes (8 MB) travel, whatever the number of texts.
-FILTER_CELLS = 1 << 24
+#: Cells of a filter for each text in it: one in 16 texts shares its cell by chance.
+CELLS_PER_TEXT = 16
+#: Most cells of one filter. The repeated cells are broadcast as 64-bit words, so at most
+#: MOST_CELLS / 64 rows of 16 bytes (256 MB) travel; without copies a tenth of that is filled.
+MOST_CELLS = 1 << 30
 
 
 def text_digest(text: Column) -> Column:
@@ -28,33 +32,43 @@ def text_digest(text: Column) -> Column:
     return F.unhex(F.sha2(F.translate(F.coalesce(text, F.lit("")), WHITE_SPACE, "").cast("binary"), 256))
 
 
-def _cells(digest: Column, cells: int) -> list[Column]:
-    code = F.xxhash64(digest)
-    return [F.pmod(code, F.lit(cells)), F.pmod(F.shiftright(code, 32), F.lit(cells)) + cells]
+def _cell(turn: int, cells: int) -> Column:
+    """A text's cell in the first filter (``turn`` 0) or the second one."""
+    return F.pmod(F.xxhash64("digest", F.lit(turn)), F.lit(cells))
 
 
-def repeated_cells(keys: DataFrame, cells: int) -> DataFrame:
-    """First pass: ``word, bits``, the filter cells hit by two rows or more."""
-    hits = keys.select(F.explode(F.array(*_cells(F.col("digest"), cells))).alias("cell"))
+def repeated_cells(keys: DataFrame, turn: int, cells: int) -> DataFrame:
+    """``word, bits``: the cells of a filter that were hit by two rows or more."""
     return (
-        hits.groupBy("cell").count().where("count > 1")
+        keys.select(_cell(turn, cells).alias("cell")).groupBy("cell").count().where("count > 1")
         .groupBy(F.shiftright("cell", 6).alias("word"))
         .agg(F.bit_or(F.expr("shiftleft(1L, cast(cell % 64 as int))")).alias("bits"))
     )
 
 
-def _maybe_repeated(keys: DataFrame, filter_words: DataFrame, cells: int) -> DataFrame:
-    """Second pass: adds ``maybe``, true where both cells of a row were hit more than once."""
-    marks = []
-    for i, cell in enumerate(_cells(F.col("digest"), cells)):
-        side = F.broadcast(filter_words.select(F.col("word").alias(f"word{i}"), F.col("bits").alias(f"bits{i}")))
-        keys = keys.withColumn(f"cell{i}", cell)
-        keys = keys.join(side, F.shiftright(f"cell{i}", 6) == F.col(f"word{i}"), "left")
-        marks.append(F.coalesce(F.expr(f"bit_get(bits{i}, cast(cell{i} % 64 as int)) = 1"), F.lit(False)))
-    return keys.withColumn("maybe", reduce(Column.__and__, marks))
+def maybe_repeated(keys: DataFrame, cells: int) -> DataFrame:
+    """Adds ``maybe``, true where a row's cells in both filters were hit more than once."""
+    marked = keys.withColumn("maybe", F.lit(True))
+    for turn in range(2):
+        hit = F.broadcast(stored(repeated_cells(marked.where("maybe"), turn, cells), "repeated-cells"))
+        marked = marked.withColumn("cell", _cell(turn, cells)).join(hit, F.shiftright("cell", 6) == F.col("word"), "left")
+        again = F.coalesce(F.expr("bit_get(bits, cast(cell % 64 as int)) = 1"), F.lit(False))
+        marked = marked.select(*keys.columns, (F.col("maybe") & again).alias("maybe"))
+    return marked
 
 
-def exact_duplicates(docs: DataFrame, filter_cells: int = FILTER_CELLS) -> DataFrame:
+def _marked(keys: DataFrame) -> DataFrame:
+    """:func:`maybe_repeated` with filters of the right size, one slice of the texts after another if need be."""
+    cells = max(64, keys.count() * CELLS_PER_TEXT)
+    slices = -(-cells // MOST_CELLS)
+    if slices == 1:
+        return maybe_repeated(keys, cells)
+    sliced = stored(keys.withColumn("slice", F.pmod(F.hash("digest"), F.lit(slices))), "sliced-digests", by=["slice"])
+    parts = (sliced.where(F.col("slice") == i).drop("slice") for i in range(slices))
+    return reduce(DataFrame.unionByName, [stored(maybe_repeated(part, MOST_CELLS), "marked-digests") for part in parts])
+
+
+def exact_duplicates(docs: DataFrame) -> DataFrame:
     """One row per row of ``docs`` (``doc_id, text``), telling which copy of its text stays.
 
     Returns ``doc_id, keep_id, group_size, kept, digest``.  Texts are equal when they are the
@@ -71,7 +85,7 @@ def exact_duplicates(docs: DataFrame, filter_cells: int = FILTER_CELLS) -> DataF
         ),
         "text-digests",
     )
-    marked = _maybe_repeated(keys, stored(repeated_cells(keys, filter_cells), "repeated-cells"), filter_cells)
+    marked = _marked(keys)
     single = marked.where(~F.col("maybe")).select(
         "doc_id", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), F.lit(True).alias("kept"), "digest"
     )

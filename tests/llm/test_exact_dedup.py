@@ -1,7 +1,9 @@
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
+from surveytab.llm import exact_dedup
 from surveytab.llm.exact_dedup import exact_duplicates
 from tests.llm.rows import ODD, documents, prose
 
@@ -10,8 +12,8 @@ def plain(text):
     return re.sub(r"[\x20\x09-\x0D]", "", text or "")
 
 
-def check(spark, rows, **options):
-    got = exact_duplicates(documents(spark, rows), **options).collect()
+def check(spark, rows):
+    got = exact_duplicates(documents(spark, rows)).collect()
     groups = {}
     for doc_id, text in rows:
         groups.setdefault(plain(text), []).append((-len(text or ""), doc_id is None, doc_id))
@@ -29,8 +31,22 @@ def test_equals_grouping_in_python(spark):
     check(spark, texts + ODD)
 
 
-def test_a_full_filter_changes_nothing(spark):
-    check(spark, [(i, prose(5, i % 40)) for i in range(200)] + ODD, filter_cells=64)
+def test_a_full_filter_changes_nothing(spark, monkeypatch):
+    monkeypatch.setattr(exact_dedup, "CELLS_PER_TEXT", 0)
+    check(spark, [(i, prose(5, i % 40)) for i in range(200)] + ODD)
+
+
+def test_slices_change_nothing(spark, monkeypatch):
+    monkeypatch.setattr(exact_dedup, "MOST_CELLS", 1000)
+    check(spark, [(i, prose(5, i % 40)) for i in range(200)] + ODD)
+
+
+@pytest.mark.parametrize("texts", [1000, 300_000])
+def test_few_texts_without_copies_are_shuffled_at_any_size(spark, texts):
+    keys = spark.range(texts).select(F.sha2(F.col("id").cast("string").cast("binary"), 256).alias("digest"))
+    again = keys.limit(100)
+    marked = exact_dedup.maybe_repeated(keys.union(again), texts * exact_dedup.CELLS_PER_TEXT)
+    assert 200 <= marked.where("maybe").count() <= 200 + texts / 100
 
 
 def test_one_text_in_a_third_of_the_rows(spark):
