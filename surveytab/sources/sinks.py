@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from surveytab.sources.respondents import PERIOD
 
+#: Tables without rows that are written at the same time.
+WRITES_AT_ONCE = 16
+
 
 def write_result(df: DataFrame, path: str, year: int, quarter: int) -> DataFrame:
     """Write a result table of one quarter as Parquet and as CSV with a header.
@@ -38,6 +43,7 @@ def write_results(df: DataFrame, path: str, quarters: list[tuple[int, int]]) ->
         writer = results.repartition(*PERIOD).write.mode("overwrite").options(**options)
         writer.partitionBy(*PERIOD).format(kind).save(f"{path}/{kind}")
     filled = {tuple(row) for row in results.select(*PERIOD).distinct().collect()}
-    for year, quarter in set(quarters) - filled:
-        write_result(results.drop(*PERIOD).where(F.lit(False)), path, year, quarter)
+    none = results.drop(*PERIOD).where(F.lit(False))
+    with ThreadPoolExecutor(WRITES_AT_ONCE) as pool:  # each takes no work but some waiting
+        list(pool.map(lambda quarter: write_result(none, path, *quarter), set(quarters) - filled))
     return df.sparkSession.read.schema(df.schema).parquet(f"{path}/parquet")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from surveytab.sources.fixed_width import (
     cut_records, layouts_by_release, parse_microdata_release, read_parsed, short_records,
 )
-from surveytab.sources.store import append_new_rows, read_store, touched_quarters
+from surveytab.sources.store import BATCH, DELIVERED, append_new_rows, held_fingerprints, read_store
 from surveytab.sources.tables import stream_table
 from surveytab.streaming.ingest import (
     ingest_batch, read_tallies, start_ingest, stream_release_ingest, stream_state_tallies,
@@ -122,10 +122,38 @@ def test_replayed_batch_adds_nothing_even_after_a_stop_between_rows_and_sums(spa
     store, tallies = f"{work}/rows", f"{work}/tallies"
     batches = [respondents.where("Ano <= 2021"), respondents.where("Ano >= 2021 and Trimestre < 3")]
     ingest_batch(spark, batches[0], 0, store, tallies)
-    append_new_rows(spark, batches[1], store, touched_quarters(batches[1]), 1)  # stopped before the sums were written
+    append_new_rows(spark, batches[1], store, 1)  # stopped before the sums were written
     for _ in range(2):
         ingest_batch(spark, batches[1], 1, store, tallies)
     expected = batches[0].union(batches[1]).distinct()
     assert read_store(spark, store, respondents.columns).count() == expected.count()
     want = expected.groupBy(F.col("Ano").alias("ano"), F.col("Trimestre").alias("trimestre"), F.col("UF").alias("uf"))
     _assert_same_tallies(read_tallies(spark, tallies), want.agg(F.count("*").alias("rows"), F.sum("V1028").alias("n")))
+
+
+def test_tallies_are_one_row_per_key_after_many_batches_with_pauses_and_replays(spark, respondents):
+    """Batches whose numbers leave gaps, each tried twice, in a table that holds no more than two states."""
+    work = tempfile.mkdtemp(prefix="tally-")
+    parts = [respondents.where(F.col("V2003") % 4 == i) for i in range(4)]
+    for batch_id, part in zip((0, 2, 4, 5), parts):
+        for _ in range(2):
+            ingest_batch(spark, part, batch_id, f"{work}/rows", f"{work}/tallies")
+    got = read_tallies(spark, f"{work}/tallies")
+    assert got.count() == got.select("ano", "trimestre", "uf").distinct().count()
+    assert sorted(name for name in os.listdir(f"{work}/tallies")) == ["side=0", "side=1"]
+    want = respondents.distinct().groupBy(F.col("Ano").alias("ano"), F.col("Trimestre").alias("trimestre"), F.col("UF").alias("uf"))
+    _assert_same_tallies(got, want.agg(F.count("*").alias("rows"), F.sum("V1028").alias("n")))
+
+
+def test_a_batch_is_compared_with_rows_of_its_own_delivery_times_only(spark, respondents):
+    store = tempfile.mkdtemp(prefix="same-times-") + "/rows"
+    parts = _deliveries(respondents, "", F.col("published_at"), ["2021-07-01", "2023-01-01"])
+    for batch_id, part in enumerate(parts):
+        append_new_rows(spark, part, store, batch_id)
+    again = spark.read.parquet(store).where(F.col(BATCH) == 1)
+    held = held_fingerprints(spark, store, again)
+    assert held.count() == again.count() > 0
+    plan = held._jdf.queryExecution().executedPlan().toString()
+    assert f"GreaterThanOrEqual({DELIVERED}," in plan[plan.index("PushedFilters") :]
+    append_new_rows(spark, parts[1], store, 3)
+    assert read_store(spark, store, respondents.columns).count() == respondents.distinct().count()
