@@ -1,6 +1,7 @@
 """The stages of the corpus pipeline on documents that the test makes up."""
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from surveytab.llm.storage import stored
@@ -37,3 +38,15 @@ def test_stages_take_odd_and_empty_tables(spark, folder):
             assert result.columns == docs.columns, name
             assert result.count() <= len(rows)
         corpus_pipeline.STAGES[-1][1](spark, docs, folder).count()
+
+
+def test_further_columns_pass_through_whatever_their_names(spark, folder):
+    """The added columns have the names that the stages use for their own."""
+    names = ["row", "host", "lines", "site", "page", "value", "number", "root", "first", "quality", "score", "item_id", "ids", "length", "size"]
+    docs = documents(spark, ODD).withColumns({name: F.concat(F.lit(name), F.col("doc_id").cast("string")) for name in names})
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        result = stored(stage(spark, docs, folder), "stage")
+        assert result.columns == docs.columns, name
+        assert all(r[c] == (None if r.doc_id is None else f"{c}{r.doc_id}") for r in result.collect() for c in names), name
+    packed = corpus_pipeline.STAGES[-1][1](spark, docs, folder).collect()
+    assert {r.doc_id for r in packed} == {i for i, _ in ODD} and sum(r.piece == 0 for r in packed) == len(ODD)
