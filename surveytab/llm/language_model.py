@@ -10,19 +10,20 @@ takes the count off a discount and gives what is left of the context to the sing
 Words and bigrams are *common* when they make up at least one in ``2 ** resolution`` of all tokens.
 Only common ones are sent to the workers: whatever the size of the corpus, there can be no more
 than ``2 ** resolution`` common words, nor more than that many levels in the filter.  Counts of all
-other words stay in a table that the rare words of the texts are joined with, so every word of every
-text is scored with its exact count.
+other words and bigrams stay in tables that those of the texts are joined with, so a word or bigram
+counts for the score however rare it is, and rare ones with their exact counts.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from surveytab.llm.storage import stored
@@ -36,6 +37,8 @@ LEVEL_BITS, PROBES = 35, 22
 SEGMENTS = 64
 #: Stands for the end of a text, which counts as a token, among the hashes of words.
 END = -1
+#: The sign bit, set in the ids of rare words.
+RARE = -(1 << 63)
 
 
 def _mixed(keys: np.ndarray, salt: int = 0) -> np.ndarray:
@@ -73,6 +76,7 @@ class LanguageModel:
     ``left`` and ``context`` are, per common word and for the start of a text at the end, the share
     of its followers that no bigram takes and the total its bigrams are divided by.
     ``means[level]`` is the mean count of the bigrams at that level; level 0 is a missing one.
+    ``rare`` is the table of all other bigrams with their counts, if there are any.
     """
 
     words: np.ndarray
@@ -85,6 +89,12 @@ class LanguageModel:
     context: np.ndarray | None = None
     segments: np.ndarray | None = None
     segment_bits: int = 0
+    least: float = 1.0
+    rare: DataFrame | None = None
+
+    def sent(self, spark: SparkSession) -> Broadcast:
+        """The part that workers hold."""
+        return spark.sparkContext.broadcast(replace(self, rare=None))
 
     def places(self, hashes: np.ndarray) -> np.ndarray:
         """Where common words stand in ``words``; -1 for all others."""
@@ -92,6 +102,11 @@ class LanguageModel:
         found = np.append(self.words, 0)[at] == hashes
         return np.where(found & (at < len(self.words)), at, -1)
 
+    def ids(self, hashes: np.ndarray) -> np.ndarray:
+        """Places of common words, and for all others their hashes made negative."""
+        places = self.places(hashes)
+        return np.where(places >= 0, places, hashes | np.int64(RARE))
+
     def word_log(self, counts: np.ndarray) -> np.ndarray:
         return np.log10((counts + 0.5) / (self.tokens + 0.5 * (self.distinct + 1)))
 
@@ -129,12 +144,12 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _count_pairs(model, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     model = model.value
-    end = int(model.places(np.array([END]))[0])
     for words in cut_words(batches):
-        token, before, _ = _with_ends(words, model.places(words.hashes), end, len(model.words))
-        both = (token >= 0) & (before >= 0)
-        pairs, counts = np.unique(before[both] << 32 | token[both], return_counts=True)
-        yield pa.RecordBatch.from_pydict({"pair": pairs, "n": counts})
+        end = len(words.hashes)
+        token, before, _ = _with_ends(words, np.arange(end), end, end + 1)
+        ids = np.r_[model.ids(np.r_[words.hashes, END]), len(model.words)]
+        pairs, counts = np.unique(before << 32 | token, return_counts=True)
+        yield pa.RecordBatch.from_pydict({"before": ids[pairs >> 32], "word": ids[pairs & 0xFFFFFFFF], "n": counts})
 
 
 def word_counts(texts: DataFrame) -> DataFrame:
@@ -150,25 +165,29 @@ def fit_language_model(texts: DataFrame, counts: DataFrame, resolution: int = RE
     least = max(1.0, total.tokens / (1 << resolution))
     common = counts.where(F.col("n") >= least).toArrow().sort_by("word")
     words, n = (common.column(c).to_numpy() for c in ("word", "n"))
-    model = LanguageModel(words, n, total.tokens, total.distinct)
-    known = spark.sparkContext.broadcast(model)
-    pairs = texts.select("text").mapInArrow(partial(_count_pairs, known), "pair long, n long")
-    pairs = stored(pairs.groupBy("pair").agg(F.sum("n").alias("n")), "bigrams")
+    model = LanguageModel(words, n, total.tokens, total.distinct, least=least)
+    pairs = texts.select("text").mapInArrow(partial(_count_pairs, model.sent(spark)), "before long, word long, n long")
+    pairs = stored(pairs.groupBy("before", "word").agg(F.sum("n").alias("n")), "bigrams")
+    if least > 1:
+        model.rare = pairs.where(F.col("n") < least)
 
     rare = pairs.agg(*[F.count_if(F.col("n") == i).alias(f"n{i}") for i in (1, 2)]).first()
     model.discount = max(0.5, rare.n1 / (rare.n1 + 2 * rare.n2)) if rare.n1 else 0.5
-    level = (F.floor(F.log2(F.col("n") / F.lit(least))) + 1).cast("int")
-    kept = pairs.where(F.col("n") >= least).withColumn("level", level)
+    level = F.when(F.col("n") >= least, F.floor(F.log2(F.col("n") / F.lit(least))) + 1).otherwise(0).cast("int")
+    pairs = pairs.withColumn("level", level)
+    kept = pairs.where(F.col("n") >= least).select(F.shiftleft("before", 32).bitwiseOR(F.col("word")).alias("pair"), "n", "level")
     means = {r.level: r.mean for r in kept.groupBy("level").agg(F.avg("n").alias("mean")).collect()}
     model.means = np.array([0.0] + [means.get(i, least * 2 ** (i - 1)) for i in range(1, max(means, default=0) + 1)])
-    _set_contexts(model, kept, texts.count())
+    _set_contexts(model, pairs, texts.count())
     _fill_filter(model, kept)
     return model
 
 
-def _set_contexts(model: LanguageModel, kept: DataFrame, texts: int) -> None:
+def _set_contexts(model: LanguageModel, pairs: DataFrame, texts: int) -> None:
     mean = F.element_at(F.lit(model.means.tolist()).cast("array<double>"), F.col("level") + 1)
-    sums = kept.groupBy(F.shiftright("pair", 32).alias("place")).agg(F.sum(mean).alias("taken"), F.count("*").alias("followers"))
+    count = F.when(F.col("level") > 0, mean).otherwise(F.col("n"))
+    common = pairs.where(F.col("before") >= 0)
+    sums = common.groupBy(F.col("before").alias("place")).agg(F.sum(count).alias("taken"), F.count("*").alias("followers"))
     sums = sums.toArrow()
     place, taken, followers = (sums.column(c).to_numpy() for c in ("place", "taken", "followers"))
     model.context = np.r_[model.counts, texts].astype(np.float64)
@@ -201,31 +220,62 @@ def _fill_filter(model: LanguageModel, kept: DataFrame) -> None:
 
 
 def _score(model, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sums per text over its common words; its rare words are listed for later."""
+    """Sums per text over its common words and bigrams; its other ones are listed for later."""
     model = model.value
-    end = int(model.places(np.array([END]))[0])
+    end = int(model.ids(np.array([END]))[0])
     word_log = np.append(model.word_log(model.counts), 0.0)  # place -1: rare, added later
     left, context = np.append(model.left, 1.0), np.append(model.context, 1.0)
     for words in cut_words(batches):
         texts = len(words.starts) - 1
-        token, before, row = _with_ends(words, model.places(words.hashes), end, len(model.words))
+        word_ids, before_ids, row = _with_ends(words, model.ids(words.hashes), end, len(model.words))
+        token, before = np.maximum(word_ids, -1), np.maximum(before_ids, -1)
         common = token >= 0
         score = np.log10(left[before]) + word_log[token]
         both = np.flatnonzero(common & (before >= 0))
         level = model.levels(before[both] << 32 | token[both])
         both, level = both[level > 0], level[level > 0]
+        open_ = np.full(len(token), model.least > 1)
+        open_[both] = False
         share = np.maximum(model.means[level] - model.discount, 0) / context[before[both]]
         score[both] = np.log10(share + 10 ** score[both])
         score, base, known = (np.bincount(row, weights, texts) for weights in (score, word_log[token], common))
         hashes = np.full(len(token), END)
         hashes[np.arange(len(words.codes)) + words.rows()] = words.hashes[words.codes]
-        ends = np.r_[0, np.cumsum(np.bincount(row, ~common, texts).astype(np.int64))]
-        rare = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(hashes[~common]))
-        added = {"score": score, "base": base, "known": known.astype(np.int64), "tokens": np.bincount(row, minlength=texts), "rare": rare}
+        added = {"score": score, "base": base, "known": known.astype(np.int64), "tokens": np.bincount(row, minlength=texts)}
+        for name, values, listed in (("rare", hashes, ~common), ("before", before_ids, open_), ("word", word_ids, open_)):
+            ends = np.r_[0, np.cumsum(np.bincount(row, listed, texts).astype(np.int64))]
+            added[name] = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values[listed]))
         names = [n for n in words.batch.schema.names if n != "text"]
         yield pa.RecordBatch.from_pydict({n: words.batch.column(n) for n in names} | added)
 
 
+def _add_sizes(model, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Adds to bigrams what the filter's words leave to others (``room``) and ``chance``, null for rare words."""
+    model = model.value
+    room, chance = np.append(model.left * model.context, np.nan), np.append(10 ** model.word_log(model.counts), np.nan)
+    for batch in batches:
+        before, word = (np.maximum(batch.column(c).to_numpy(), -1) for c in ("before", "word"))
+        for name, values in (("room", room[before]), ("chance", chance[word])):
+            batch = batch.append_column(name, pa.array(values, from_pandas=True))
+        yield batch
+
+
+def _rare_gains(model: LanguageModel, known: Broadcast, words: DataFrame) -> DataFrame:
+    """``before, word, gain``: what each rare bigram adds to the logarithm of its word's share alone."""
+
+    def sized(pairs: DataFrame) -> DataFrame:
+        return pairs.select("before", "word", "n").mapInArrow(partial(_add_sizes, known), "before long, word long, n long, room double, chance double")
+
+    common = (F.col("before") >= 0) & (F.col("word") >= 0)
+    others = sized(model.rare.where(~common))
+    others = others.join(words.select(F.col("id").alias("before"), "rare_room"), "before", "left")
+    others = others.join(words.select(F.col("id").alias("word"), "rare_chance"), "word", "left").select(
+        "before", "word", "n", F.coalesce("room", "rare_room").alias("room"), F.coalesce("chance", "rare_chance").alias("chance")
+    )
+    gain = F.log10(1 + (F.col("n") - F.lit(model.discount)) / (F.col("room") * F.col("chance")))
+    return sized(model.rare.where(common)).unionByName(others).select("before", "word", gain.alias("gain"))
+
+
 def score_texts(docs: DataFrame, key: Column, counts: DataFrame, model: LanguageModel) -> DataFrame:
     """Log10 probability of every text of ``docs``, one row per row of ``docs``.
 
@@ -233,21 +283,33 @@ def score_texts(docs: DataFrame, key: Column, counts: DataFrame, model: Language
     ``base_score`` (by words alone) and ``score`` (by bigrams).  Null and empty texts consist of
     their end alone; repeated rows are scored each.  Other columns are ignored.
     """
-    known = docs.sparkSession.sparkContext.broadcast(model)
+    known = model.sent(docs.sparkSession)
     rows = docs.select(key.alias("key"), F.monotonically_increasing_id().alias("row"), "text")
-    schema = f"key {rows.schema['key'].dataType.simpleString()}, row long, score double, base double, known long, tokens long, rare array<long>"
+    schema = f"key {rows.schema['key'].dataType.simpleString()}, row long, score double, base double, known long, tokens long, rare array<long>, before array<long>, word array<long>"
     scored = stored(rows.mapInArrow(partial(_score, known), schema), "common-word-scores")
     rare = scored.select("row", F.explode("rare").alias("word")).groupBy("row", "word").agg(F.count("*").alias("times"))
     n = F.coalesce("n", F.lit(0))
-    log = F.log10((n + 0.5) / F.lit(model.tokens + 0.5 * (model.distinct + 1)))
-    sums = rare.join(counts, "word", "left").groupBy("row").agg(
-        F.sum(F.col("times") * log).alias("rare_log"), F.sum(F.when(n > 0, F.col("times")).otherwise(0)).alias("rare_known")
-    )
+    total = F.lit(model.tokens + 0.5 * (model.distinct + 1))
+    log, known_times = F.col("times") * F.log10((n + 0.5) / total), F.when(n > 0, F.col("times")).otherwise(0)
+    if model.rare is None:
+        parts = rare.join(counts, "word", "left").select("row", log.alias("log"), F.lit(0.0).alias("gain"), known_times.alias("known"))
+    else:
+        # All that follows a rare word is a rare bigram, and these leave the discount of each to other words.
+        followers = model.rare.where(F.col("before") < 0).groupBy(F.col("before").alias("id")).agg(F.count("*").alias("followers"))
+        words = counts.where(F.col("n") < model.least).withColumn("id", F.col("word").bitwiseOR(F.lit(RARE))).join(followers, "id", "left")
+        room = F.lit(model.discount) * F.col("followers")
+        words = stored(words.select("id", "word", "n", room.alias("rare_room"), ((F.col("n") + 0.5) / total).alias("rare_chance")), "rare-words")
+        left = F.col("times") * F.coalesce(F.log10(F.col("rare_room") / F.col("n")), F.lit(0.0))
+        parts = rare.join(words, "word", "left").select("row", log.alias("log"), left.alias("gain"), known_times.alias("known"))
+        pairs = scored.select("row", F.explode(F.arrays_zip("before", "word")).alias("pair")).select("row", "pair.*")
+        gains = pairs.join(_rare_gains(model, known, words), ["before", "word"])
+        parts = parts.unionByName(gains.select("row", F.lit(0.0).alias("log"), "gain", F.lit(0).alias("known")))
+    sums = parts.groupBy("row").agg(F.sum("log").alias("rare_log"), F.sum("gain").alias("gain"), F.sum("known").alias("rare_known"))
     rest = F.coalesce("rare_log", F.lit(0.0))
     return scored.join(sums, "row", "left").select(
         "key",
         F.col("tokens").alias("n_tokens"),
         (F.col("known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
         (F.col("base") + rest).alias("base_score"),
-        (F.col("score") + rest).alias("score"),
+        (F.col("score") + rest + F.coalesce("gain", F.lit(0.0))).alias("score"),
     )

@@ -24,16 +24,14 @@ def plain_scores(learned, texts, resolution):
         pairs.update(zip([None, *text], text))
     total, distinct = sum(words.values()), len(words)
     least = max(1, total / 2**resolution)
-    common = {w for w, n in words.items() if n >= least} | {None}
-    pairs = {p: n for p, n in pairs.items() if set(p) <= common}
     once, twice = (sum(n == i for n in pairs.values()) for i in (1, 2))
     discount = max(0.5, once / (once + 2 * twice)) if once else 0.5
-    pairs = {p: n for p, n in pairs.items() if n >= least}
-    level = {p: int(math.log2(n / least)) for p, n in pairs.items()}
-    means = {i: np.mean([n for p, n in pairs.items() if level[p] == i]) for i in set(level.values())}
+    level = {p: int(math.log2(n / least)) for p, n in pairs.items() if n >= least}
+    means = {i: np.mean([pairs[p] for p in level if level[p] == i]) for i in set(level.values())}
+    pairs = {p: means[level[p]] if p in level else n for p, n in pairs.items()}  # rare ones count exactly
     taken, followers = Counter(), Counter()
     for p in pairs:
-        taken[p[0]] += means[level[p]]
+        taken[p[0]] += pairs[p]
         followers[p[0]] += 1
     out = []
     for text in map(tokens, texts):
@@ -42,7 +40,7 @@ def plain_scores(learned, texts, resolution):
         for before, w, p in zip([None, *text], text, base):
             context = max(len(learned) if before is None else words[before], taken[before])
             left = 1 - (taken[before] - discount * followers[before]) / context if followers[before] else 1
-            share = (means[level[before, w]] - discount) / context if (before, w) in pairs else 0
+            share = (pairs[before, w] - discount) / context if (before, w) in pairs else 0
             score += math.log10(share + left * p)
         out.append((len(text), sum(words[w] > 0 for w in text), sum(map(math.log10, base)), score))
     return out
@@ -62,6 +60,16 @@ def test_equals_counts_in_dictionaries(spark, resolution):
     assert [r.score for r in got] == pytest.approx([e[3] for e in expected])
 
 
+def test_bigrams_too_rare_for_the_filter_still_count(spark):
+    corpus = documents(spark, [(i, f"a{i % 150} b{i % 150} c{i % 150}") for i in range(200)])
+    counts = stored(word_counts(corpus), "counts")
+    model = fit_language_model(corpus, counts, resolution=5)
+    texts = documents(spark, [(0, "a1 b1 c1"), (1, "a1 b2 c3")])
+    held, mixed = score_texts(texts, F.col("doc_id"), counts, model).orderBy("key").collect()
+    assert held.base_score == pytest.approx(mixed.base_score)
+    assert held.score > mixed.score + 2
+
+
 def test_filter_holds_every_level_and_little_else():
     keys, levels = np.arange(2000) * 7919, np.arange(2000) % 4 + 1
     size = int(levels.sum()) * LEVEL_BITS
