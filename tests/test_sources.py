@@ -20,7 +20,7 @@ from surveytab.sources.fixed_width import (
 )
 from surveytab.sources.report import parse_series_lines, read_report_files, series_figure
 from surveytab.sources.sinks import write_result
-from surveytab.sources.store import build_person_store, latest_deliveries, skewed_joins_split
+from surveytab.sources.store import build_person_store, latest_deliveries, skewed_joins_split, split_repeated
 from tests.compare import assert_same_rows, rows_of_spark
 from tests.conftest import data_dir
 
@@ -324,3 +324,10 @@ def test_latest_deliveries_with_one_key_holding_a_third_of_the_rows(spark, root)
     want = pdf[pdf["published_at"] == latest].drop_duplicates()
     assert len(got) == len(want)
     assert got == sorted(tuple(r) for r in want.itertuples(index=False, name=None))
+
+
+def test_only_repeated_rows_are_compared_whole(spark):
+    rows = spark.range(1000).withColumn("text", F.lit("x")).union(spark.range(10).withColumn("text", F.lit("y")))
+    single, repeated = split_repeated(rows, ["id"])
+    assert single.count() == 990 and single.where("id < 10").count() == 0
+    assert repeated.count() == 20
