@@ -76,11 +76,8 @@ def start_ingest(
     """Start the ingest stream; returns the running ``StreamingQuery``."""
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            ingest_batch(spark, batch, batch_id, store, tallies)
-        finally:
-            batch.unpersist()
+        # Not cached: unpacked, the replicate weights take about twenty times the room of their files.
+        ingest_batch(spark, batch, batch_id, store, tallies)
 
     writer = source.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -13,6 +13,7 @@ from surveytab.sources.fixed_width import (
 )
 from surveytab.sources.store import BATCH, DELIVERED, append_new_rows, held_fingerprints, read_store
 from surveytab.sources.tables import stream_table
+from surveytab.streaming import ingest
 from surveytab.streaming.ingest import (
     ingest_batch, read_tallies, start_ingest, stream_release_ingest, stream_state_tallies,
 )
@@ -157,3 +158,10 @@ def test_a_batch_is_compared_with_rows_of_its_own_delivery_times_only(spark, res
     assert f"GreaterThanOrEqual({DELIVERED}," in plan[plan.index("PushedFilters") :]
     append_new_rows(spark, parts[1], store, 3)
     assert read_store(spark, store, respondents.columns).count() == respondents.distinct().count()
+
+
+def test_a_micro_batch_is_not_held_in_memory(spark, root, monkeypatch):
+    work, cached = tempfile.mkdtemp(prefix="uncached-"), []
+    monkeypatch.setattr(ingest, "ingest_batch", lambda spark, batch, *rest: cached.append(batch.is_cached))
+    start_ingest(spark, stream_table(spark, root, "respondents"), f"{work}/rows", f"{work}/checkpoint").awaitTermination()
+    assert cached == [False]
