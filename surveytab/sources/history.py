@@ -22,7 +22,7 @@ from pyspark.sql.types import IntegerType, StructField, StructType, TimestampTyp
 from surveytab.operators.tables import join_null_safe
 from surveytab.session import new_run_dir
 from surveytab.sources.respondents import PERIOD, PERSON_KEY, read_respondents
-from surveytab.sources.store import skewed_joins_split
+from surveytab.sources.store import skewed_joins_split, split_repeated, write_folders
 from surveytab.sources.tables import has_table
 
 BUCKETS = 8
@@ -70,8 +70,10 @@ def apply_delivery(spark: SparkSession, delivery: DataFrame, store: str) -> None
     number = 1 + max((r["delivery"] for r in manifest.values()), default=0)
     known = {tuple(r[c] for c in PLACE): manifest.get(tuple(r[c] for c in PLACE)) for r in touched}
     held = _read_places(spark, store, [r for r in known.values() if r], delivery.schema).drop(UNTIL)
+    # People with a single row have no copies and no later version: only the other rows are shuffled.
+    single, repeated = split_repeated(held.unionByName(rows), PERSON_KEY)
     with skewed_joins_split(spark):
-        merged = with_until(held.unionByName(rows).distinct())
+        merged = single.withColumn(UNTIL, F.lit(None).cast("timestamp")).unionByName(with_until(repeated.distinct()))
         _write(merged.select(*delivery.columns, BUCKET, UNTIL), f"{store}/rows/delivery={number}")
     firsts = [(*place, min(r["first"], old["first"]) if old else r["first"]) for r, (place, old) in zip(touched, known.items())]
     record = spark.createDataFrame(firsts, "Ano int, Trimestre int, _bucket int, first timestamp")
@@ -79,7 +81,7 @@ def apply_delivery(spark: SparkSession, delivery: DataFrame, store: str) -> None
 
 
 def _write(merged: DataFrame, path: str) -> None:
-    merged.write.mode("overwrite").partitionBy(*PLACE).parquet(path)
+    write_folders(merged, path, "overwrite", PLACE)
 
 
 def read_versions(spark: SparkSession, store: str, schema: StructType) -> DataFrame:
