@@ -50,10 +50,12 @@ def _cut(batch: pa.RecordBatch, texts: pa.Array) -> Words:
     return Words(batch, before[offsets], np.asarray(coded.indices), np.fromiter(hashes, np.uint64, len(coded.dictionary)).view(np.int64))
 
 
-def cut_words(batches: Iterable[pa.RecordBatch], translation: bytes = LOWER_CASE) -> Iterator[Words]:
+def cut_words(
+    batches: Iterable[pa.RecordBatch], translation: bytes = LOWER_CASE, chunk_bytes: int = CHUNK_BYTES
+) -> Iterator[Words]:
     """Words between ASCII white space of the column ``text``, after ``translation`` of its bytes.
 
-    Null texts have no words.
+    Null texts have no words.  ``chunk_bytes`` of text are cut at once, unless one text alone is longer.
     """
     for batch in batches:
         texts = pc.fill_null(batch.column(batch.schema.get_field_index("text")), "")
@@ -63,6 +65,6 @@ def cut_words(batches: Iterable[pa.RecordBatch], translation: bytes = LOWER_CASE
         ends, at = np.cumsum(np.asarray(pc.binary_length(texts)), dtype=np.int64), 0
         while at < len(texts):
             done = ends[at - 1] if at else 0
-            upto = max(at + 1, int(np.searchsorted(ends, done + CHUNK_BYTES, "right")))
+            upto = max(at + 1, int(np.searchsorted(ends, done + chunk_bytes, "right")))
             yield _cut(batch.slice(at, upto - at), texts.slice(at, upto - at))
             at = upto

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from surveytab.llm import language_model
 from surveytab.llm.language_model import END, LEVEL_BITS, LanguageModel, filter_segment, fit_language_model, score_texts, word_counts
 from surveytab.llm.storage import stored
 from tests.llm.rows import ODD, documents, prose
@@ -46,8 +47,10 @@ def plain_scores(learned, texts, resolution):
     return out
 
 
+@pytest.mark.parametrize("part_tokens", [None, 300])
 @pytest.mark.parametrize("resolution", [23, 9])
-def test_equals_counts_in_dictionaries(spark, resolution):
+def test_equals_counts_in_dictionaries(spark, monkeypatch, resolution, part_tokens):
+    monkeypatch.setattr(language_model, "PART_TOKENS", part_tokens or language_model.PART_TOKENS)
     learned = [prose(60, i % 50) for i in range(80)] + [t for _, t in ODD]
     texts = [prose(60, i) for i in range(40, 70)] + [t for _, t in ODD]
     corpus = documents(spark, list(enumerate(learned)))
@@ -70,6 +73,14 @@ def test_bigrams_too_rare_for_the_filter_still_count(spark):
     assert held.score > mixed.score + 2
 
 
+def test_bigrams_take_little_room_between_tasks(spark):
+    corpus = documents(spark, [(i, " ".join(f"w{i * j % 997}" for j in range(1, 200))) for i in range(300)])
+    model = fit_language_model(corpus, stored(word_counts(corpus), "counts"), resolution=12)
+    room = model.bigrams.agg(F.sum("size").alias("pairs"), F.sum(F.length("packed")).alias("bytes")).first()
+    assert room.pairs > 20_000
+    assert room.bytes < 5 * room.pairs
+
+
 def test_filter_holds_every_level_and_little_else():
     keys, levels = np.arange(2000) * 7919, np.arange(2000) % 4 + 1
     size = int(levels.sum()) * LEVEL_BITS
