@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from surveytab.llm.storage import stored
-from surveytab.llm.tokens import CHUNK_BYTES, Words, cut_words
+from surveytab.llm.tokens import CHUNK_BYTES, Words, cut_words, release_unused
 
 RESOLUTION = 23
 #: Bits of the filter for each level of a bigram, and how many of them are set.  One missing bigram in
@@ -197,7 +197,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _count_pairs(model, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     model = model.value
-    for words in cut_words(batches):
+    for words in cut_words(batches, chunk_bytes=CHUNK_BYTES // 2):
         end = len(words.hashes)
         token, before, _ = _with_ends(words, np.arange(end), end, end + 1)
         ids = np.r_[model.ids(np.r_[words.hashes, END]), len(model.words)]
@@ -345,6 +345,7 @@ def _deal_counts(parts: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
 
 def _rare_sums(model, texts: pa.Table, counts: pa.Table) -> pa.Table:
     """Adds to the rows of texts what the rare words and bigrams of one part give, packed for the parts of their texts."""
+    release_unused()
     model = model.value
     whole = pc.is_null(texts.column("packed"))
     sums = texts.filter(whole)
@@ -389,6 +390,7 @@ def _rare_sums(model, texts: pa.Table, counts: pa.Table) -> pa.Table:
 
 def _total(table: pa.Table) -> pa.Table:
     """One row per text: its sums over common words and bigrams plus those over rare ones."""
+    release_unused()
     whole = pc.is_null(table.column("packed"))
     texts = table.filter(whole).sort_by("row")
     row, score, base, known = _unpacked(table.filter(pc.invert(whole)), 4)

@@ -50,6 +50,21 @@ def _cut(batch: pa.RecordBatch, texts: pa.Array) -> Words:
     return Words(batch, before[offsets], np.asarray(coded.indices), np.fromiter(hashes, np.uint64, len(coded.dictionary)).view(np.int64))
 
 
+def release_unused() -> None:
+    """Give freed memory back to the system: a worker process lives on between tasks and would keep it."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()  # also trims what numpy has freed
+
+
+def _translated(texts: pa.Array, translation: bytes) -> pa.Array:
+    """``texts``, null ones empty, after ``translation`` of their bytes; only these are copied, not the column around them."""
+    texts = pc.fill_null(texts, "")
+    _, offsets, data = texts.buffers()
+    offsets = np.frombuffer(offsets, np.int32)[texts.offset : texts.offset + len(texts) + 1]
+    data = data.slice(offsets[0], offsets[-1] - offsets[0]).to_pybytes().translate(translation) if data else b""
+    return pa.StringArray.from_buffers(len(texts), pa.py_buffer(offsets - offsets[0]), pa.py_buffer(data))
+
+
 def cut_words(
     batches: Iterable[pa.RecordBatch], translation: bytes = LOWER_CASE, chunk_bytes: int = CHUNK_BYTES
 ) -> Iterator[Words]:
@@ -58,13 +73,11 @@ def cut_words(
     Null texts have no words.  ``chunk_bytes`` of text are cut at once, unless one text alone is longer.
     """
     for batch in batches:
-        texts = pc.fill_null(batch.column(batch.schema.get_field_index("text")), "")
-        _, offsets, data = texts.buffers()
-        data = pa.py_buffer(data.to_pybytes().translate(translation) if data else b"")
-        texts = pa.StringArray.from_buffers(len(texts), offsets, data, offset=texts.offset)
-        ends, at = np.cumsum(np.asarray(pc.binary_length(texts)), dtype=np.int64), 0
+        texts = batch.column(batch.schema.get_field_index("text"))
+        ends, at = np.cumsum(np.asarray(pc.fill_null(pc.binary_length(texts), 0)), dtype=np.int64), 0
         while at < len(texts):
             done = ends[at - 1] if at else 0
             upto = max(at + 1, int(np.searchsorted(ends, done + chunk_bytes, "right")))
-            yield _cut(batch.slice(at, upto - at), texts.slice(at, upto - at))
+            yield _cut(batch.slice(at, upto - at), _translated(texts.slice(at, upto - at), translation))
             at = upto
+        release_unused()
